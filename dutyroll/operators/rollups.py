@@ -7,15 +7,18 @@ snapshot with every sign +1; maintenance adds the rollup of the changed rows
 state.  Because all measures are exact sums, the order of batches does not
 matter and a retraction cancels its addition exactly.
 
-Stored state holds the keys, ``rows`` (the signed row count) and, for every
-summed measure, the exact sum ``s_<measure>`` and its count of non-NULL amounts
-``n_<measure>``.  The counts tell when a retraction has emptied a group or
-left it with only NULL amounts.  :func:`publish` turns state into the public
-table: measures, calendar columns and lookup labels.
+Stored state is one table for any set of rollups: ``rollup, created_date,
+dim_id``, ``rows`` (the signed row count) and, per source amount, the exact
+sum ``s_<amount>`` and the count of non-NULL amounts ``n_<amount>``.  The
+counts tell when a retraction has emptied a group or left it with only NULL
+amounts.  Several rollups of one source are computed in one pass over it.
+:func:`publish` turns state into a public table: measures, calendar columns
+and lookup labels.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from dutyroll.functions.calendar import calendar_columns, day_of
 from dutyroll.functions.labels import with_label
-from dutyroll.sources.schemas import MONEY_SUM
+from dutyroll.sources.schemas import MONEY, MONEY_SUM
 
 SIGN = "_sign"
 APPROVED_STATUS = 5
@@ -58,13 +61,6 @@ class RollupSpec:
     def measures(self) -> list[str]:
         return ([self.count] if self.count else []) + [name for name, _ in self.sums]
 
-    @property
-    def state_columns(self) -> list[str]:
-        cols = self.keys + ["rows"]
-        for name, _ in self.sums:
-            cols += [f"s_{name}", f"n_{name}"]
-        return cols
-
     def public_columns(self) -> list[str]:
         cols = ["created_date", "day", "dayname", "quarter", "year"]
         if self.dimension:
@@ -154,66 +150,114 @@ def signed(rows: DataFrame, sign: int | Column = 1) -> DataFrame:
     return rows.withColumn(SIGN, sign_col.cast("int"))
 
 
+# Stored state of any set of rollups, one row per (rollup, created_date, dim_id).
+# Amount sums and their non-NULL counts are kept per source amount.
+AMOUNTS = {"shipping": "total_shipping_amount", "waiver": "actual_waiver_amount"}
+STATE_KEYS = ["rollup", "created_date", "dim_id"]
+STATE_COLUMNS = STATE_KEYS + ["rows"] + [f"{p}_{a}" for a in AMOUNTS for p in ("s", "n")]
+
+
+def _amount_key(column: str) -> str:
+    return next(k for k, v in AMOUNTS.items() if v == column)
+
+
 def _signed_amount(amount: str) -> Column:
     # Negation keeps DECIMAL(18,4); multiplying by the sign would widen it.
     return F.when(F.col(SIGN) > 0, F.col(amount)).otherwise(-F.col(amount))
 
 
-def _partial_measures(spec: RollupSpec, pre_summed: bool) -> list[Column]:
-    """Aggregates of signed rows, or of already aggregated partial state."""
-    if pre_summed:
-        aggs = [F.sum("rows").alias("rows")]
-        for name, _ in spec.sums:
-            aggs += [
-                F.sum(f"s_{name}").cast(MONEY_SUM).alias(f"s_{name}"),
-                F.sum(f"n_{name}").alias(f"n_{name}"),
-            ]
-        return aggs
+def _sum_signed_rows() -> list[Column]:
     aggs = [F.sum(SIGN).cast("bigint").alias("rows")]
-    for name, amount in spec.sums:
+    for key, amount in AMOUNTS.items():
         aggs += [
-            F.sum(_signed_amount(amount)).cast(MONEY_SUM).alias(f"s_{name}"),
+            F.sum(_signed_amount(amount)).cast(MONEY_SUM).alias(f"s_{key}"),
             F.sum(F.when(F.col(amount).isNotNull(), F.col(SIGN)).otherwise(0))
-            .cast("bigint")
-            .alias(f"n_{name}"),
+            .cast("bigint").alias(f"n_{key}"),
         ]
     return aggs
 
 
-def rollup_delta(spec: RollupSpec, signed_rows: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """Aggregate signed source rows into state-shaped rows of ``spec``.
+def _sum_states() -> list[Column]:
+    aggs = [F.sum("rows").cast("bigint").alias("rows")]
+    for key in AMOUNTS:
+        aggs += [
+            F.sum(f"s_{key}").cast(MONEY_SUM).alias(f"s_{key}"),
+            F.sum(f"n_{key}").cast("bigint").alias(f"n_{key}"),
+        ]
+    return aggs
 
-    Only the needed columns are selected, so the scan reads just those.  The
-    status filter of an approved-only rollup is applied to each image on its
+
+def _branch(spec: RollupSpec) -> Column:
+    """The (rollup, key) a source row contributes to under ``spec``, or NULL."""
+    if spec.via_user:
+        key = F.col("user_id")
+    elif spec.dimension:
+        key = F.col(spec.dimension).cast("bigint")
+    else:
+        key = F.lit(None).cast("bigint")
+    branch = F.struct(F.lit(spec.name).alias("rollup"), key.alias("key"))
+    if spec.only_status is not None:
+        return F.when(F.col("status_id") == F.lit(spec.only_status), branch)
+    return branch
+
+
+def rollups_delta(specs: list[RollupSpec], signed_rows: DataFrame,
+                  users: DataFrame | None = None,
+                  stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """State rows of several rollups of one source from one pass over ``signed_rows``.
+
+    Each row fans out to the rollups it belongs to and is summed per
+    (rollup, day, key) in the same stage, so the source is scanned once and
+    only partial aggregates are shuffled, however many rollups there are.
+    The status filter of an approved-only rollup applies to each image on its
     own, which retracts an approval when a row leaves the status.
 
-    For a rollup keyed by the filing user's type, rows are first summed per
-    (day, user) and only then joined to ``users``: the join input shrinks to
-    one row per active user and day, and a user who files a large share of
-    all applications no longer concentrates in one join task.
+    A rollup keyed by the filing user's type is first summed per (day, user)
+    and only then joined to ``users``: the join sees one row per active user
+    and day, so a user with a large share of all filings does not concentrate
+    in one join task.  When rollups of both kinds are asked for, the partial
+    aggregate feeds two branches; ``stage`` (e.g. write and read back) makes
+    it materialize once, otherwise each branch scans the source itself.
     """
-    amounts = [amount for _, amount in spec.sums]
-    rows = signed_rows
-    if spec.only_status is not None:
-        rows = rows.where(F.col("status_id") == F.lit(spec.only_status))
-    date_col = day_of("created_at").alias("created_date")
-    if spec.via_user:
-        if users is None:
-            raise ValueError(f"{spec.name} needs the users table")
-        per_user = rows.select(date_col, "user_id", SIGN, *amounts).groupBy(
-            "created_date", "user_id"
-        ).agg(*_partial_measures(spec, pre_summed=False))
-        types = users.select(F.col("id").alias("_uid"), "user_type_id")
-        joined = per_user.join(types, per_user["user_id"] == types["_uid"], "left")
-        return joined.groupBy("created_date", "user_type_id").agg(
-            *_partial_measures(spec, pre_summed=True)
-        )
-    dims = [spec.dimension] if spec.dimension else []
-    return (
-        rows.select(date_col, *dims, SIGN, *amounts)
-        .groupBy(*spec.keys)
-        .agg(*_partial_measures(spec, pre_summed=False))
+    if not specs:
+        raise ValueError("no rollups given")
+    branches = F.array(*[_branch(spec) for spec in specs])
+    needed = {"status_id", "user_id", "created_at", SIGN, *AMOUNTS.values()}
+    needed |= {spec.dimension for spec in specs if spec.dimension and not spec.via_user}
+    present = [c for c in signed_rows.columns if c in needed]
+    fanned = signed_rows.select(*present).select(
+        day_of("created_at").alias("created_date"),
+        SIGN,
+        *[F.col(a) for a in AMOUNTS.values() if a in present],
+        F.explode(branches).alias("_b"),
+    ).where(F.col("_b").isNotNull())
+    for amount in AMOUNTS.values():
+        if amount not in present:
+            fanned = fanned.withColumn(amount, F.lit(None).cast(MONEY))
+    partial = fanned.groupBy(
+        F.col("_b.rollup").alias("rollup"), "created_date", F.col("_b.key").alias("key")
+    ).agg(*_sum_signed_rows())
+    by_user = [spec.name for spec in specs if spec.via_user]
+    if not by_user:
+        return partial.withColumn("dim_id", F.col("key").cast("int")).select(STATE_COLUMNS)
+    if stage is not None and len(by_user) < len(specs):
+        partial = stage(partial)
+    direct = partial.where(~F.col("rollup").isin(*by_user)).withColumn(
+        "dim_id", F.col("key").cast("int")
     )
+    if users is None:
+        raise ValueError("rollups by user type need the users table")
+    types = users.select(F.col("id").alias("_uid"), F.col("user_type_id").alias("dim_id"))
+    per_user = partial.where(F.col("rollup").isin(*by_user))
+    typed = per_user.join(types, per_user["key"] == types["_uid"], "left").groupBy(
+        *STATE_KEYS
+    ).agg(*_sum_states())
+    return direct.select(STATE_COLUMNS).unionByName(typed.select(STATE_COLUMNS))
+
+
+def rollup_delta(spec: RollupSpec, signed_rows: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """State rows of one rollup from signed source rows."""
+    return rollups_delta([spec], signed_rows, users)
 
 
 def backfill_state(spec: RollupSpec, facts: DataFrame, users: DataFrame | None = None) -> DataFrame:
@@ -221,18 +265,20 @@ def backfill_state(spec: RollupSpec, facts: DataFrame, users: DataFrame | None =
     return rollup_delta(spec, signed(facts, 1), users)
 
 
-def merge_state(spec: RollupSpec, state: DataFrame, delta: DataFrame, keep_empty: bool = False) -> DataFrame:
+def merge_state(spec: RollupSpec | None, state: DataFrame, delta: DataFrame,
+                keep_empty: bool = False) -> DataFrame:
     """Add ``delta`` to ``state`` key by key (an additive upsert).
 
     New keys are created, existing keys are summed.  Under the net policy a
     group whose row count returns to zero is removed (``keep_empty=False``);
-    the original trigger rules keep every key once it exists.
+    the original trigger rules keep every key once it exists.  ``spec`` is
+    unused: states of several rollups merge the same way.
     """
     merged = (
-        state.select(spec.state_columns)
-        .unionByName(delta.select(spec.state_columns))
-        .groupBy(*spec.keys)
-        .agg(*_partial_measures(spec, pre_summed=True))
+        state.select(STATE_COLUMNS)
+        .unionByName(delta.select(STATE_COLUMNS))
+        .groupBy(*STATE_KEYS)
+        .agg(*_sum_states())
     )
     if not keep_empty:
         merged = merged.where(F.col("rows") != 0)
@@ -243,17 +289,25 @@ def measure_columns(spec: RollupSpec) -> list[Column]:
     cols = []
     if spec.count:
         cols.append(F.col("rows").cast("bigint").alias(spec.count))
-    for name, _ in spec.sums:
-        cols.append(
-            F.when(F.col(f"n_{name}") > 0, F.col(f"s_{name}")).cast(MONEY_SUM).alias(name)
-        )
+    for name, amount in spec.sums:
+        key = _amount_key(amount)
+        cols.append(F.when(F.col(f"n_{key}") > 0, F.col(f"s_{key}")).cast(MONEY_SUM).alias(name))
     return cols
 
 
+def spec_state(spec: RollupSpec, state: DataFrame) -> DataFrame:
+    """Rows of ``spec`` in a state of several rollups, keyed by its own columns."""
+    rows = state.where(F.col("rollup") == F.lit(spec.name))
+    if spec.dimension:
+        rows = rows.withColumnRenamed("dim_id", spec.dimension)
+    return rows
+
+
 def publish(spec: RollupSpec, state: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """Public table of a rollup: calendar columns, id, label and measures."""
     dims = [spec.dimension] if spec.dimension else []
-    out = state.select(*calendar_columns("created_date"), *dims, *measure_columns(spec))
+    rows = spec_state(spec, state)
+    out = rows.select(*calendar_columns("created_date"), *dims, *measure_columns(spec))
     if spec.dimension:
         if lookup is None:
             raise ValueError(f"{spec.name} needs the {spec.lookup} lookup")

@@ -18,6 +18,7 @@ from dutyroll.operators.rollups import (
     build,
     measure_columns,
     merge_state,
+    spec_state,
 )
 from dutyroll.plans.context import start_run
 from dutyroll.plans.maintain import RollupMaintainer
@@ -196,8 +197,8 @@ def reconcile_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         spec, backfill_state(spec, snapshot), posted_delta(spec, feed, APPLICATION_COLUMNS),
         keep_empty=True,
     )
-    stored = stored_state.select("created_date", "sector_id", *measure_columns(spec))
-    rebuilt = backfill_state(spec, current_applications(tables)).select(
+    stored = spec_state(spec, stored_state).select("created_date", "sector_id", *measure_columns(spec))
+    rebuilt = spec_state(spec, backfill_state(spec, current_applications(tables))).select(
         "created_date", "sector_id", *measure_columns(spec)
     )
     out = reconcile(stored, rebuilt, ["created_date", "sector_id"], "daily_waiver_value")
@@ -252,9 +253,9 @@ def rerate_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
     posted = merge_state(spec, base, posted_delta(spec, changes, APPLICATION_COLUMNS), keep_empty=True)
 
     def value(state: DataFrame, out: str) -> DataFrame:
-        return state.select(
+        return spec_state(spec, state).select(
             "created_date", "sector_id",
-            F.when(F.col("n_daily_waiver_value") > 0, F.col("s_daily_waiver_value"))
+            F.when(F.col("n_waiver") > 0, F.col("s_waiver"))
             .cast(MONEY_TOTAL).alias(out),
         )
 

@@ -1,50 +1,64 @@
 """Incremental maintenance of the facts and the six rollups.
 
-State lives in a :class:`~dutyroll.plans.store.TableStore`.  Version 0 is the
-backfill of the snapshots; version ``n`` applies one batch of changes to the
-version ``n - 1`` of every table.  Because each version is computed only from
-the previous committed versions, a batch can be re-run after a failure: the
-tables it already committed are skipped, the others are recomputed from the
-same inputs.  The streaming runner calls :meth:`RollupMaintainer.apply_batch`
-with the micro-batch id, so a replayed micro-batch is a no-op.
+State lives in a :class:`~dutyroll.plans.store.TableStore`:
+
+* ``applications_state`` / ``users_state``: current facts with the seq that
+  wrote each row and tombstones for deleted ids.  Version 0 is the source
+  snapshot itself, committed by reference without a copy.
+* ``rollup_state``: the state of all kept rollups in one table, partitioned
+  by rollup, so a batch updates every rollup with one aggregation and one
+  write, and a reader of one rollup prunes to its partition.
+
+Version ``n`` applies one batch of changes to version ``n - 1`` of every
+table.  Each version is computed only from committed earlier versions, so a
+batch can be re-run after a failure: tables it already committed are
+skipped, the others are recomputed from the same inputs.  The streaming
+runner calls :meth:`RollupMaintainer.apply_batch` with the micro-batch id, so
+a replayed micro-batch is a no-op.
 
 Per batch, the only join against the large facts state is the one that builds
-the batch's transition table (:func:`~dutyroll.operators.changes.transition_rows`).
-It is written to the store, which cuts the lineage, and every rollup delta
-and the next facts state are derived from it.
+the batch's transition table; it is written to the store, which cuts the
+lineage, and the rollup delta and the next facts state are derived from it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dutyroll.operators import changes as ch
-from dutyroll.operators.maintenance import net_delta
-from dutyroll.operators.rollups import ROLLUPS, RollupSpec, backfill_state, merge_state, publish
+from dutyroll.operators.rollups import (
+    ROLLUPS,
+    RollupSpec,
+    merge_state,
+    publish,
+    rollups_delta,
+    signed,
+)
 from dutyroll.plans.store import TableStore
-from dutyroll.sources.schemas import APPLICATION_COLUMNS, USER_COLUMNS
+from dutyroll.sources.readers import conform, table_path
+from dutyroll.sources.schemas import APPLICATION_COLUMNS, APPLICATION_SCHEMA, USER_COLUMNS, USER_SCHEMA
 from dutyroll.sources.tables import SourceTables
 
-APPLICATIONS_STATE = "applications_state"
-USERS_STATE = "users_state"
-APPLICATION_TRANSITIONS = "application_transitions"
-USER_TRANSITIONS = "user_transitions"
-APPLICATION_QUARANTINE = "application_changes_quarantine"
-USER_QUARANTINE = "user_changes_quarantine"
+ROLLUP_STATE = "rollup_state"
+FACTS = {
+    "applications": ("applications_state", "application_transitions",
+                     "application_changes_quarantine", APPLICATION_COLUMNS, APPLICATION_SCHEMA),
+    "users": ("users_state", "user_transitions", "user_changes_quarantine", USER_COLUMNS, USER_SCHEMA),
+}
 
 
-def _max_seq(feed: DataFrame | None) -> int | None:
-    if feed is None:
-        return None
-    return feed.agg(F.max("seq")).first()[0]
+def source_delta(specs: list[RollupSpec], old_rows: DataFrame, new_rows: DataFrame,
+                 users: DataFrame | None, stage=None) -> DataFrame:
+    """Net delta of several rollups of one source: retract old rows, add new rows."""
+    rows = signed(old_rows, -1).unionByName(signed(new_rows, 1))
+    return rollups_delta(specs, rows, users, stage)
 
 
 class RollupMaintainer:
     """Keeps current facts and rollup states in a store under the net policy.
 
-    ``user_types`` is the users table the user-type rollup takes types from
-    (the snapshot, as given); registrations follow the user change feed.
+    The user-type rollup takes types from the users table as given (the
+    snapshot); registrations follow the user change feed.
     """
 
     def __init__(self, store: TableStore, tables: SourceTables,
@@ -54,111 +68,104 @@ class RollupMaintainer:
         self.tables = tables
         self.spark: SparkSession = store.spark
         self.specs = list(specs) if specs is not None else list(ROLLUPS.values())
-        # Facts kept current: those the rollups need, or as asked.
         self.sources = set(sources or ()) | {s.source for s in self.specs}
         self.user_types = tables.users
 
-    @property
-    def app_specs(self) -> list[RollupSpec]:
-        return [s for s in self.specs if s.source == "applications"]
+    def _stager(self, version: int, source: str):
+        """Materialize a partial aggregate once, as a table of this version."""
+        table = f"{source}_partial_rollups"
 
-    @property
-    def user_specs(self) -> list[RollupSpec]:
-        return [s for s in self.specs if s.source == "users"]
+        def stage(df: DataFrame) -> DataFrame:
+            if not self.store.is_committed(table, version):
+                self.store.write(table, df, version)
+            return self.store.read(table, version)
+
+        return stage
+
+    def specs_of(self, source: str) -> list[RollupSpec]:
+        return [s for s in self.specs if s.source == source]
+
+    def facts_state(self, source: str, version: int) -> DataFrame:
+        """Facts state of ``source`` at ``version`` (the snapshot is version 0)."""
+        table, _, _, columns, schema = FACTS[source]
+        df = self.store.read(table, version)
+        if ch.APPLIED_SEQ not in df.columns:
+            df = ch.snapshot_state(conform(df, schema, source))
+        return df
 
     def backfill(self) -> None:
-        """Version 0: snapshot facts and the rollups over them."""
-        if "applications" in self.sources and not self.store.is_committed(APPLICATIONS_STATE, 0):
-            self.store.write(
-                APPLICATIONS_STATE, ch.snapshot_state(self.tables.applications), 0,
-                {"position": "snapshot"},
-            )
-        if "users" in self.sources and not self.store.is_committed(USERS_STATE, 0):
-            self.store.write(
-                USERS_STATE, ch.snapshot_state(self.tables.users), 0, {"position": "snapshot"}
-            )
-        for spec in self.specs:
-            if self.store.is_committed(spec.name, 0):
-                continue
-            facts_table = APPLICATIONS_STATE if spec.source == "applications" else USERS_STATE
-            columns = APPLICATION_COLUMNS if spec.source == "applications" else USER_COLUMNS
-            facts = ch.live_rows(self.store.read(facts_table, 0), columns)
-            state = backfill_state(spec, facts, self.user_types)
-            self.store.write(spec.name, state, 0, {"position": "snapshot"})
-
-    def _apply_feed(self, version: int, feed: DataFrame, state_table: str,
-                    transitions_table: str, quarantine_table: str,
-                    columns: list[str], specs: list[RollupSpec]) -> None:
-        if not self.store.is_committed(quarantine_table, version):
-            self.store.write(quarantine_table, ch.quarantine(feed), version)
-        if not self.store.is_committed(transitions_table, version):
-            prior = self.store.read(state_table, version - 1)
-            latest = ch.latest_changes(feed)
+        """Version 0: the snapshots by reference and the rollups over them, in one pass per source."""
+        for source in sorted(self.sources):
+            table = FACTS[source][0]
+            if not self.store.is_committed(table, 0):
+                self.store.link(table, 0, table_path(self.tables.source_dir, source),
+                                {"position": "snapshot"})
+        if self.specs and not self.store.is_committed(ROLLUP_STATE, 0):
+            parts = [
+                rollups_delta(self.specs_of(source), signed(self.tables.read(source), 1),
+                              self.user_types, self._stager(0, source))
+                for source in ("applications", "users") if self.specs_of(source)
+            ]
+            state = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            self.store.write(ROLLUP_STATE, state, 0, {"position": "snapshot"}, partition_by=["rollup"])
+
+    def _transitions(self, version: int, source: str, feed: DataFrame) -> DataFrame:
+        table, transitions, quarantine, columns, _ = FACTS[source]
+        if not self.store.is_committed(quarantine, version):
+            self.store.write(quarantine, ch.quarantine(feed), version)
+        if not self.store.is_committed(transitions, version):
+            prior = self.facts_state(source, version - 1)
             self.store.write(
-                transitions_table, ch.transition_rows(prior, latest, columns), version
+                transitions, ch.transition_rows(prior, ch.latest_changes(feed), columns), version
             )
-        transitions = self.store.read(transitions_table, version)
-        old_rows, new_rows = ch.old_and_new(transitions)
-        position = {"max_seq": _max_seq(transitions)}
-        for spec in specs:
-            if self.store.is_committed(spec.name, version):
-                continue
-            delta = net_delta(spec, old_rows, new_rows, self.user_types)
-            merged = merge_state(spec, self.store.read(spec.name, version - 1), delta)
-            self.store.write(spec.name, merged, version, position)
-        if not self.store.is_committed(state_table, version):
-            prior = self.store.read(state_table, version - 1)
-            self.store.write(state_table, ch.next_state(prior, transitions, columns), version, position)
-
-    def _carry(self, tables: list[str], version: int) -> None:
-        """Commit an unchanged copy-free version: the marker points at the old data."""
-        for table in tables:
-            if not self.store.is_committed(table, version):
-                meta = self.store.metadata(table, version - 1)
-                self.store._commit(table, version, "carried", meta)
+        return self.store.read(transitions, version)
 
     def apply_batch(self, version: int, application_feed: DataFrame | None,
                     user_feed: DataFrame | None) -> None:
         """Apply one batch of both feeds as ``version`` (version >= 1)."""
         if version < 1:
             raise ValueError("version 0 is the backfill")
-        app_tables = [APPLICATIONS_STATE] + [s.name for s in self.app_specs]
-        user_tables = [USERS_STATE] + [s.name for s in self.user_specs]
-        if "applications" in self.sources:
-            if application_feed is None:
-                self._carry(app_tables, version)
-            else:
-                self._apply_feed(version, application_feed, APPLICATIONS_STATE,
-                                 APPLICATION_TRANSITIONS, APPLICATION_QUARANTINE,
-                                 APPLICATION_COLUMNS, self.app_specs)
-        if "users" in self.sources:
-            if user_feed is None:
-                self._carry(user_tables, version)
-            else:
-                self._apply_feed(version, user_feed, USERS_STATE, USER_TRANSITIONS,
-                                 USER_QUARANTINE, USER_COLUMNS, self.user_specs)
-
-    def tables_kept(self) -> list[str]:
-        names = [s.name for s in self.specs]
-        if "applications" in self.sources:
-            names.append(APPLICATIONS_STATE)
-        if "users" in self.sources:
-            names.append(USERS_STATE)
-        return names
+        feeds = {"applications": application_feed, "users": user_feed}
+        deltas = []
+        for source in sorted(self.sources):
+            table, _, _, columns, _ = FACTS[source]
+            feed = feeds[source]
+            if feed is None:
+                self.store.carry(table, version)
+                continue
+            transitions = self._transitions(version, source, feed)
+            specs = self.specs_of(source)
+            if specs:
+                old_rows, new_rows = ch.old_and_new(transitions)
+                deltas.append(source_delta(specs, old_rows, new_rows, self.user_types,
+                                           self._stager(version, source)))
+            if not self.store.is_committed(table, version):
+                prior = self.facts_state(source, version - 1)
+                self.store.write(table, ch.next_state(prior, transitions, columns), version)
+        if self.specs and not self.store.is_committed(ROLLUP_STATE, version):
+            if not deltas:
+                self.store.carry(ROLLUP_STATE, version)
+                return
+            delta = deltas[0] if len(deltas) == 1 else deltas[0].unionByName(deltas[1])
+            merged = merge_state(None, self.store.read(ROLLUP_STATE, version - 1), delta)
+            self.store.write(ROLLUP_STATE, merged, version, partition_by=["rollup"])
 
     def latest_version(self) -> int:
         """Highest version committed for every kept table (-1 before the backfill)."""
-        versions = [self.store.latest_version(t) for t in self.tables_kept()]
+        names = [FACTS[s][0] for s in self.sources] + ([ROLLUP_STATE] if self.specs else [])
+        versions = [self.store.latest_version(t) for t in names]
         return -1 if any(v is None for v in versions) else min(versions)
 
+    def state(self, version: int | None = None) -> DataFrame:
+        return self.store.read(ROLLUP_STATE, version)
+
     def rollup(self, name: str, version: int | None = None) -> DataFrame:
         """Public table of rollup ``name`` at ``version`` (latest by default)."""
         spec = ROLLUPS[name]
         lookup = self.tables.lookup(spec.lookup) if spec.lookup else None
-        return publish(spec, self.store.read(name, version), lookup)
+        return publish(spec, self.state(version), lookup)
 
     def current(self, source: str = "applications", version: int | None = None) -> DataFrame:
         """Current facts (``applications`` or ``users``) at ``version``."""
-        table = APPLICATIONS_STATE if source == "applications" else USERS_STATE
-        columns = APPLICATION_COLUMNS if source == "applications" else USER_COLUMNS
-        return ch.live_rows(self.store.read(table, version), columns)
+        version = self.store.latest_version(FACTS[source][0]) if version is None else version
+        return ch.live_rows(self.facts_state(source, version), FACTS[source][3])

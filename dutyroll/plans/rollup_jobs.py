@@ -83,11 +83,10 @@ def registered_users_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollup_of(spark, source_dir, "registered_users_daily")
 
 
-def _row_counts(run: Run, names: list[str], label: str) -> DataFrame:
+def _row_counts(tables: dict[str, DataFrame], label: str) -> DataFrame:
     parts = [
-        run.store.read(name).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-        .select(F.lit(name).alias(label), "rows")
-        for name in names
+        df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias(label), "rows")
+        for name, df in tables.items()
     ]
     out = parts[0]
     for part in parts[1:]:
@@ -98,15 +97,18 @@ def _row_counts(run: Run, names: list[str], label: str) -> DataFrame:
 def backfill_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild all six rollups from the snapshots; one row per rollup with its size.
 
-    Each rollup is written as its own table; the commit marker records that
-    the tables reflect the snapshot, before any change of the feed.
+    The five application rollups come from one scan of the applications
+    (see :func:`~dutyroll.operators.rollups.rollups_delta`) and are written
+    once as the shared rollup state; each public rollup table is then written
+    from that small state.  Commit markers record that the tables reflect the
+    snapshot, before any change of the feed.
     """
     run = start_run(spark, source_dir, "backfill_rollups")
-    for spec in ROLLUPS.values():
-        users = run.tables.users if spec.via_user else None
-        table = build(spec, _facts(run, spec), _lookup(run, spec), users)
-        run.store.write(spec.name, table, 0, {"position": "snapshot", "feed_seq": None})
-    return _row_counts(run, list(ROLLUPS), "rollup")
+    maintainer = RollupMaintainer(run.store, run.tables)
+    maintainer.backfill()
+    for name in ROLLUPS:
+        run.store.write(name, maintainer.rollup(name, 0), 0, {"position": "snapshot", "feed_seq": None})
+    return _row_counts({name: run.store.read(name) for name in ROLLUPS}, "rollup")
 
 
 def maintain_rollups(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -119,7 +121,7 @@ def maintain_rollups(spark: SparkSession, source_dir: str, root: str | None = No
     maintainer = RollupMaintainer(run.store, run.tables)
     maintainer.backfill()
     maintainer.apply_batch(1, run.tables.application_changes, run.tables.user_changes)
-    return _row_counts(run, list(ROLLUPS), "rollup")
+    return _row_counts({name: maintainer.rollup(name, 1) for name in ROLLUPS}, "rollup")
 
 
 def _incremental(spark: SparkSession, source_dir: str, name: str, policy: str) -> DataFrame:

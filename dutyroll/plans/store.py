@@ -46,6 +46,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Committed versions never change, so their metadata can be kept.
+        self._meta: dict[tuple[str, int], dict] = {}
+        self._plans: dict[tuple[str, int], DataFrame] = {}
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -84,6 +87,11 @@ class TableStore:
         version = self.latest_version(table) if version is None else version
         if version is None:
             return {}
+        if (table, version) not in self._meta:
+            self._meta[(table, version)] = self._read_marker(table, version)
+        return self._meta[(table, version)]
+
+    def _read_marker(self, table: str, version: int) -> dict:
         path, fs = self._fs(f"{self._commit_dir(table)}/{version}.json")
         stream = fs.open(path)
         try:
@@ -99,16 +107,29 @@ class TableStore:
             stream.close()
         return json.loads("".join(text))
 
-    def write(self, table: str, df: DataFrame, version: int, meta: dict | None = None) -> str:
+    def write(self, table: str, df: DataFrame, version: int, meta: dict | None = None,
+              partition_by: list[str] | None = None) -> str:
         """Write ``df`` as ``version`` of ``table`` and commit it."""
         if self.is_committed(table, version):
             raise FileExistsError(f"{table} version {version} is already committed")
         attempt = uuid.uuid4().hex[:12]
         target = f"{self.root}/{table}/v={version}-{attempt}"
-        df.write.mode("errorifexists").parquet(target)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
         self._commit(table, version, attempt, {"path": target, **(meta or {})})
         return target
 
+    def link(self, table: str, version: int, path: str, meta: dict | None = None) -> None:
+        """Commit existing data at ``path`` as ``version`` of ``table`` without copying it."""
+        self._commit(table, version, "linked", {"path": path, **(meta or {})})
+
+    def carry(self, table: str, version: int) -> None:
+        """Commit ``version`` of ``table`` as unchanged from the previous version."""
+        if not self.is_committed(table, version):
+            self._commit(table, version, "carried", self.metadata(table, version - 1))
+
     def _commit(self, table: str, version: int, attempt: str, meta: dict) -> None:
         body = json.dumps({"version": version, **meta}, default=str)
         final, fs = self._fs(f"{self._commit_dir(table)}/{version}.json")
@@ -127,7 +148,9 @@ class TableStore:
         version = self.latest_version(table) if version is None else version
         if version is None:
             raise FileNotFoundError(f"no committed version of {table} under {self.root}")
-        return self.spark.read.parquet(self.version_path(table, version))
+        if (table, version) not in self._plans:
+            self._plans[(table, version)] = self.spark.read.parquet(self.version_path(table, version))
+        return self._plans[(table, version)]
 
     def exists(self, table: str) -> bool:
         return self.latest_version(table) is not None

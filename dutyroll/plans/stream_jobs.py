@@ -62,9 +62,9 @@ def stream_registered_users_daily(spark: SparkSession, source_dir: str) -> DataF
 def stream_all_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
     """One streaming query over both feeds keeping all six rollups current."""
     run = start_run(spark, source_dir, "stream_all_rollups")
-    run_stream(run, source_dir, list(ROLLUPS), ("applications", "users"))
+    maintainer = run_stream(run, source_dir, list(ROLLUPS), ("applications", "users"))
     parts = [
-        run.store.read(name).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+        maintainer.rollup(name).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
         .select(F.lit(name).alias("rollup"), "rows")
         for name in ROLLUPS
     ]

@@ -2,34 +2,29 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dutyroll.sources.readers import read_table
 from dutyroll.sources.schemas import LOOKUPS
 
-# A lookup larger than this is joined without a broadcast hint.  Code lookups
-# hold a handful of rows; the bound keeps a mis-bound large table from being
-# shipped to every executor.
-LOOKUP_BROADCAST_MAX_ROWS = 100_000
-
 
 class SourceTables:
     """Lazily loaded, typed source tables under one folder.
 
-    ``applications``/``users`` and the change feeds are plain scans; nothing is
-    cached, so Catalyst keeps pruning columns and pushing filters per query.
-    Lookups are broadcast only after their row count is checked once.
+    Every table is a plain scan: no data is cached, so Catalyst keeps pruning
+    columns and pushing filters into the Parquet reader per query.  Only the
+    typed plan of each table is kept, so its file schema is checked once.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._plans: dict[str, DataFrame] = {}
 
     def read(self, table: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, table)
+        if table not in self._plans:
+            self._plans[table] = read_table(self.spark, self.source_dir, table)
+        return self._plans[table]
 
     @property
     def applications(self) -> DataFrame:
@@ -47,19 +42,13 @@ class SourceTables:
     def user_changes(self) -> DataFrame:
         return self.read("user_changes")
 
-    @cached_property
-    def _lookup_sizes(self) -> dict[str, int]:
-        counts = None
-        for name, table in LOOKUPS.items():
-            part = self.read(table).agg(F.count(F.lit(1)).alias("n")).select(
-                F.lit(name).alias("lookup"), "n"
-            )
-            counts = part if counts is None else counts.unionByName(part)
-        return {row["lookup"]: row["n"] for row in counts.collect()}
-
     def lookup(self, name: str) -> DataFrame:
-        """The lookup ``name`` ('sector', 'status', ...), broadcast when small."""
-        df = self.read(LOOKUPS[name])
-        if self._lookup_sizes[name] <= LOOKUP_BROADCAST_MAX_ROWS:
-            return F.broadcast(df)
-        return df
+        """The lookup ``name`` ('sector', 'status', ...) as ``(id, name)``.
+
+        No broadcast hint is given: labels are joined after aggregation, and
+        the planner broadcasts a lookup only when its measured size is under
+        ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution re-checks
+        the size at run time), so a mis-bound large table is never shipped
+        to every executor.
+        """
+        return self.read(LOOKUPS[name])
