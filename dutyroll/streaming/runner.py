@@ -39,8 +39,11 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 def read_feed(spark: SparkSession, path: str, source: str, max_files: int | None = None) -> DataFrame:
-    """Stream a change feed of ``source`` ('applications' or 'users') in a common layout."""
-    reader = spark.readStream.schema(FEED_SCHEMAS[source])
+    """Stream a change feed of ``source`` ('applications' or 'users') in a common layout.
+
+    Files are found in sub-folders too, so each delivery can land in its own folder.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMAS[source]).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     feed = reader.parquet(stream_path(spark, path))
