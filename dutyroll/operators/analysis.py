@@ -389,14 +389,21 @@ def approx_turnaround_quantiles(applications: DataFrame, accuracy: int = 10_000)
     )
 
 
-def approx_distinct_applicants_daily(applications: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct filing users per day (HyperLogLog++), exact row counts."""
+def approx_distinct_applicants_daily(applications: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Approximate distinct filing users per day, exact row counts.
+
+    Uses a mergeable HyperLogLog sketch (Apache DataSketches, 2^lg_k buckets,
+    about 1.6% standard error at lg_k = 12) built map-side and merged across
+    tasks.  For small days the sketch still holds the individual hashed
+    values, so counts up to a few hundred are exact in practice, which
+    Spark's HyperLogLog++ estimator does not give for single-digit counts.
+    """
     return (
         applications.where(F.col("created_at").isNotNull())
         .groupBy(day_of("created_at").alias("created_date"))
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("applications"),
-            F.approx_count_distinct("user_id", rsd).cast("bigint").alias("distinct_users"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("bigint").alias("distinct_users"),
         )
     )
 

@@ -54,7 +54,11 @@ def waiver_cost_forecast(applications: DataFrame, sectors: DataFrame) -> DataFra
         ).cast("double").alias("open_waiver"),
         F.max(_quarter_index("created_at")).alias("last_filed_q"),
     )
-    per_sector = pipeline.join(fit, "sector_id", "left")
+    # NULL sector is a group of its own, so the two per-sector tables join NULL-safely.
+    fit = fit.withColumnRenamed("sector_id", "_fit_sector")
+    per_sector = pipeline.join(
+        fit, pipeline["sector_id"].eqNullSafe(fit["_fit_sector"]), "left"
+    ).drop("_fit_sector")
     # One row per sector: the latest filing quarter overall is the base.
     next_q = F.max("last_filed_q").over(Window.partitionBy()) + 1
     n = F.coalesce(F.col("quarters_observed"), F.lit(0)).cast("double")
