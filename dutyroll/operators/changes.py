@@ -128,18 +128,27 @@ def old_and_new(transitions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return old_rows, new_rows
 
 
-def next_state(state: DataFrame, transitions: DataFrame, columns: list[str]) -> DataFrame:
-    """Facts state after a transition table: replaced ids take their new rows."""
-    written = transitions.select(
-        *[
-            (F.col("id") if c == "id" else F.col(f"new.{c}")).alias(c)
-            for c in columns
-        ],
+def written_rows(transitions: DataFrame, columns: list[str]) -> DataFrame:
+    """State rows a transition table writes: new rows, or tombstones for deletes."""
+    return transitions.select(
+        *[(F.col("id") if c == "id" else F.col(f"new.{c}")).alias(c) for c in columns],
         F.col("seq").alias(APPLIED_SEQ),
         F.col("new").isNull().alias(DELETED),
     )
-    kept = state.join(transitions.select("id"), "id", "left_anti")
-    return kept.select(*columns, APPLIED_SEQ, DELETED).unionByName(written)
+
+
+def resolve(state_rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One state row per id from rows of several layers: the one of highest seq.
+
+    Snapshot rows (NULL seq) lose to any change.  The shuffle is by id, which
+    is unique in the snapshot and spread evenly.
+    """
+    rank = F.coalesce(F.col(APPLIED_SEQ), F.lit(-1).cast("bigint"))
+    packed = F.struct(*[F.col(c) for c in columns if c != "id"], APPLIED_SEQ, DELETED)
+    return state_rows.groupBy("id").agg(F.max_by(packed, rank).alias("_r")).select(
+        "id", *[F.col(f"_r.{c}").alias(c) for c in columns if c != "id"],
+        F.col(f"_r.{APPLIED_SEQ}").alias(APPLIED_SEQ), F.col(f"_r.{DELETED}").alias(DELETED),
+    ).select(*columns, APPLIED_SEQ, DELETED)
 
 
 def current_rows(snapshot: DataFrame, feed: DataFrame, columns: list[str],

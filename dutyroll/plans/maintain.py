@@ -2,9 +2,14 @@
 
 State lives in a :class:`~dutyroll.plans.store.TableStore`:
 
-* ``applications_state`` / ``users_state``: current facts with the seq that
-  wrote each row and tombstones for deleted ids.  Version 0 is the source
-  snapshot itself, committed by reference without a copy.
+* ``applications_state`` / ``users_state``: current facts, merge-on-read.
+  Version 0 is the source snapshot, committed by reference without a copy;
+  each later version is a small overlay of the rows its batch wrote, with
+  the seq that wrote them and tombstones for deleted ids.  The facts at a
+  version are the base plus its overlays, the highest seq winning per id.
+  A batch therefore writes only what it changed, never the whole facts, and
+  finds the rows it replaces with a semi join on its own ids.  Every
+  ``compact_every`` versions the overlays are folded into a new base.
 * ``rollup_state``: the state of all kept rollups in one table, partitioned
   by rollup, so a batch updates every rollup with one aggregation and one
   write, and a reader of one rollup prunes to its partition.
@@ -63,7 +68,9 @@ class RollupMaintainer:
 
     def __init__(self, store: TableStore, tables: SourceTables,
                  specs: list[RollupSpec] | None = None,
-                 sources: tuple[str, ...] | None = None):
+                 sources: tuple[str, ...] | None = None,
+                 compact_every: int = 50):
+        self.compact_every = compact_every
         self.store = store
         self.tables = tables
         self.spark: SparkSession = store.spark
@@ -85,13 +92,38 @@ class RollupMaintainer:
     def specs_of(self, source: str) -> list[RollupSpec]:
         return [s for s in self.specs if s.source == source]
 
+    def _layers(self, source: str, version: int) -> list[DataFrame]:
+        """Base and overlays making up the facts of ``source`` at ``version``."""
+        table, _, _, _, schema = FACTS[source]
+        layers, seen = [], set()
+        v = version
+        while v >= 0:
+            meta = self.store.metadata(table, v)
+            if meta["path"] not in seen:
+                seen.add(meta["path"])
+                df = self.store.read(table, v)
+                if ch.APPLIED_SEQ not in df.columns:
+                    df = ch.snapshot_state(conform(df, schema, source))
+                layers.append(df)
+            if meta.get("base", v == 0):
+                break
+            v -= 1
+        return layers
+
+    def facts_rows(self, source: str, version: int) -> DataFrame:
+        """All state rows of the layers at ``version`` (several per changed id)."""
+        layers = self._layers(source, version)
+        out = layers[0]
+        for layer in layers[1:]:
+            out = out.unionByName(layer)
+        return out
+
     def facts_state(self, source: str, version: int) -> DataFrame:
-        """Facts state of ``source`` at ``version`` (the snapshot is version 0)."""
-        table, _, _, columns, schema = FACTS[source]
-        df = self.store.read(table, version)
-        if ch.APPLIED_SEQ not in df.columns:
-            df = ch.snapshot_state(conform(df, schema, source))
-        return df
+        """Facts state of ``source`` at ``version``: one row per id, tombstones kept."""
+        layers = self._layers(source, version)
+        if len(layers) == 1:
+            return layers[0]
+        return ch.resolve(self.facts_rows(source, version), FACTS[source][3])
 
     def backfill(self) -> None:
         """Version 0: the snapshots by reference and the rollups over them, in one pass per source."""
@@ -114,10 +146,12 @@ class RollupMaintainer:
         if not self.store.is_committed(quarantine, version):
             self.store.write(quarantine, ch.quarantine(feed), version)
         if not self.store.is_committed(transitions, version):
-            prior = self.facts_state(source, version - 1)
-            self.store.write(
-                transitions, ch.transition_rows(prior, ch.latest_changes(feed), columns), version
-            )
+            latest = ch.latest_changes(feed)
+            # Only the rows of ids this batch changes are resolved; the semi join
+            # lets the planner broadcast a small batch and scan, not shuffle, the facts.
+            touched = self.facts_rows(source, version - 1).join(latest.select("id"), "id", "left_semi")
+            prior = ch.resolve(touched, columns)
+            self.store.write(transitions, ch.transition_rows(prior, latest, columns), version)
         return self.store.read(transitions, version)
 
     def apply_batch(self, version: int, application_feed: DataFrame | None,
@@ -137,11 +171,17 @@ class RollupMaintainer:
             specs = self.specs_of(source)
             if specs:
                 old_rows, new_rows = ch.old_and_new(transitions)
-                deltas.append(source_delta(specs, old_rows, new_rows, self.user_types,
-                                           self._stager(version, source)))
+                # The transition table is small and already written, so the
+                # rollups can read it twice without staging.
+                deltas.append(source_delta(specs, old_rows, new_rows, self.user_types))
             if not self.store.is_committed(table, version):
-                prior = self.facts_state(source, version - 1)
-                self.store.write(table, ch.next_state(prior, transitions, columns), version)
+                if self.compact_every and version % self.compact_every == 0:
+                    merged = ch.resolve(
+                        self.facts_rows(source, version - 1).unionByName(
+                            ch.written_rows(transitions, columns)), columns)
+                    self.store.write(table, merged, version, {"base": True})
+                else:
+                    self.store.write(table, ch.written_rows(transitions, columns), version)
         if self.specs and not self.store.is_committed(ROLLUP_STATE, version):
             if not deltas:
                 self.store.carry(ROLLUP_STATE, version)

@@ -128,7 +128,8 @@ class TableStore:
     def carry(self, table: str, version: int) -> None:
         """Commit ``version`` of ``table`` as unchanged from the previous version."""
         if not self.is_committed(table, version):
-            self._commit(table, version, "carried", self.metadata(table, version - 1))
+            meta = {k: v for k, v in self.metadata(table, version - 1).items() if k != "version"}
+            self._commit(table, version, "carried", meta)
 
     def _commit(self, table: str, version: int, attempt: str, meta: dict) -> None:
         body = json.dumps({"version": version, **meta}, default=str)

@@ -145,3 +145,26 @@ def test_quarantine_reasons(spark, scratch):
                    5: "missing_id", 6: "bad_op"}
     assert [r.seq for r in ch.valid_changes(feed).collect()] == [7]
 
+
+
+def test_compaction_keeps_facts_and_rollups(spark, scratch, source):
+    root = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
+    tables = SourceTables(spark, source)
+    maintainer = RollupMaintainer(TableStore(spark, root), tables, compact_every=2)
+    maintainer.backfill()
+    for version, rows in enumerate(HISTORY, start=1):
+        users = USER_HISTORY[version - 1] if version <= len(USER_HISTORY) else None
+        maintainer.apply_batch(
+            version, spark.createDataFrame(rows, APPLICATION_CHANGE_SCHEMA),
+            spark.createDataFrame(users, USER_CHANGE_SCHEMA) if users is not None else None)
+    assert maintainer.store.metadata("applications_state", 2).get("base") is True
+    assert len(maintainer._layers("applications", 3)) == 2
+    assert len(maintainer._layers("applications", 4)) == 1
+    expected, current = _rebuilt(spark, source, sum(HISTORY, []), sum(USER_HISTORY, []))
+    ok, msg = same_rows([tuple(r) for r in maintainer.current("applications").collect()],
+                        [tuple(r) for r in current.collect()])
+    assert ok, msg
+    for name in ROLLUPS:
+        ok, msg = same_rows([tuple(r) for r in maintainer.rollup(name).collect()],
+                            [tuple(r) for r in expected[name].collect()])
+        assert ok, f"{name}: {msg}"
