@@ -12,12 +12,17 @@ from dutyroll.operators import changes as ch
 from dutyroll.operators.maintenance import net_delta, posted_delta
 from dutyroll.operators.rollups import (
     APPROVED_STATUS,
+    ROLLUPS,
     SECTOR_APPROVED_DAILY,
+    SECTOR_DAILY,
     STATUS_DAILY,
+    USER_TYPE_DAILY,
     backfill_state,
     build,
     measure_columns,
     merge_state,
+    rollups_delta,
+    signed,
     spec_state,
 )
 from dutyroll.plans.context import start_run
@@ -297,3 +302,75 @@ def refresh_dashboard(spark: SparkSession, source_dir: str, root: str | None = N
     return run.store.read("report_top_approved_sectors").orderBy(
         F.desc_nulls_last("total_waiver"), F.asc("sector_with_approved_applications")
     )
+
+
+def sector_daily_as_of(spark: SparkSession, source_dir: str,
+                       as_of: str = "2024-08-15 00:00:00") -> DataFrame:
+    """Sector rollup over the facts as they stood at ``as_of``."""
+    tables = SourceTables(spark, source_dir)
+    cutoff = F.col("changed_at") < F.lit(as_of).cast("timestamp_ntz")
+    facts = ch.current_rows(tables.applications, tables.application_changes,
+                            APPLICATION_COLUMNS, before=cutoff)
+    return build(SECTOR_DAILY, facts, tables.lookup("sector"))
+
+
+def user_type_daily_current_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User-type rollup of the current facts, with each user's type after the user feed.
+
+    The maintained user-type rollup keeps the types of the users snapshot;
+    this view shows where the dashboard would move if types were re-read.
+    """
+    tables = SourceTables(spark, source_dir)
+    return build(USER_TYPE_DAILY, current_applications(tables), tables.lookup("user_type"),
+                 current_users(tables))
+
+
+def _long_measures(spec, state: DataFrame) -> DataFrame:
+    """Rollup state rows of ``spec`` as (keys, measure, value) for its own measures."""
+    pairs = []
+    if spec.count:
+        pairs.append(("rows", F.col("rows").cast(MONEY_TOTAL)))
+    for _, amount in spec.sums:
+        key = "shipping" if amount == "total_shipping_amount" else "waiver"
+        pairs.append((key, F.when(F.col(f"n_{key}") > 0, F.col(f"s_{key}")).cast(MONEY_TOTAL)))
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in pairs
+    ]))
+    return state.where(F.col("rollup") == spec.name).select(
+        "rollup", "created_date", "dim_id", stacked.alias("_m")
+    ).select("rollup", "created_date", "dim_id", "_m.measure", "_m.value")
+
+
+def rollup_drift_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the original trigger rules leave each application rollup off a rebuild.
+
+    For the five application rollups, the state kept by the original rules
+    (snapshot backfill plus the feed under those rules) is compared with a
+    rebuild over the current facts, measure by measure.  One row per rollup,
+    key and measure that differ, NULL-safe; an empty result means no drift.
+    """
+    tables = SourceTables(spark, source_dir)
+    snapshot, feed, users = tables.applications, tables.application_changes, tables.users
+    specs = [s for s in ROLLUPS.values() if s.source == "applications"]
+    # One pass over the snapshot for all five bases; the feed is read per rule.
+    deltas = None
+    for spec in specs:
+        part = posted_delta(spec, feed, APPLICATION_COLUMNS, users)
+        deltas = part if deltas is None else deltas.unionByName(part)
+    base = rollups_delta(specs, signed(snapshot, 1), users)
+    stored = merge_state(None, base, deltas, keep_empty=True)
+    rebuilt = rollups_delta(specs, signed(current_applications(tables), 1), users)
+    keys = ["rollup", "created_date", "dim_id", "measure"]
+    s = None
+    r = None
+    for spec in specs:
+        sp, rp_ = _long_measures(spec, stored), _long_measures(spec, rebuilt)
+        s = sp if s is None else s.unionByName(sp)
+        r = rp_ if r is None else r.unionByName(rp_)
+    out = reconcile(s.withColumnRenamed("value", "v"), r.withColumnRenamed("value", "v"), keys, "v")
+    return out.select(
+        "rollup", "created_date", F.col("dim_id").cast("int").alias("dim_id"), "measure",
+        F.col("stored_value").cast(MONEY_TOTAL).alias("stored_value"),
+        F.col("rebuilt_value").cast(MONEY_TOTAL).alias("rebuilt_value"),
+        "in_stored", "in_rebuilt",
+    )

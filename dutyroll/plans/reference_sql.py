@@ -436,6 +436,77 @@ UNION ALL SELECT 'sector', id, name FROM lk_sectors
 UNION ALL SELECT 'status', id, name FROM lk_status
 UNION ALL SELECT 'user_type', id, name FROM lk_user_types"""
 
+SECTOR_DAILY_AS_OF_SQL = f"WITH {APPLICATIONS_AS_OF_CTE}\n{_rollup('sector_daily', 'current_app')}"
+USER_TYPE_DAILY_CURRENT_USERS_SQL = (
+    f"WITH {CURRENT_APPLICATIONS_CTE}, {CURRENT_USERS_CTE}\n"
+    + _rollup("user_type_daily", "current_app").replace("LEFT JOIN users u", "LEFT JOIN current_usr u")
+)
+
+
+def _drift_states(facts: str, approved_rows: str, status_rows: str) -> str:
+    """Rollup states (rows, shipping, waiver) of the five application rollups."""
+    money = "CAST(sum({}) AS DECIMAL(38,4))"
+    return f"""
+  SELECT 'application_type_daily' AS rollup, CAST(created_at AS DATE) AS created_date,
+         application_type_id AS dim_id, CAST(count(*) AS DECIMAL(38,4)) AS rows_v,
+         CAST(NULL AS DECIMAL(38,4)) AS ship, {money.format('actual_waiver_amount')} AS waiver
+  FROM {facts} GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT 'sector_daily', CAST(created_at AS DATE), sector_id, count(*),
+         {money.format('total_shipping_amount')}, {money.format('actual_waiver_amount')}
+  FROM {facts} GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT 'user_type_daily', CAST(f.created_at AS DATE), u.user_type_id, count(*),
+         {money.format('total_shipping_amount')}, {money.format('actual_waiver_amount')}
+  FROM {facts} f LEFT JOIN users u ON f.user_id = u.id GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT 'status_daily', CAST(created_at AS DATE), status_id, sum(n), NULL, NULL
+  FROM {status_rows} GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT 'sector_approved_daily', CAST(created_at AS DATE), sector_id, NULL, NULL,
+         {money.format('actual_waiver_amount')}
+  FROM {approved_rows} GROUP BY 1, 2, 3"""
+
+
+def _drift_long(states: str) -> str:
+    return f"""
+  SELECT rollup, created_date, dim_id, 'rows' AS measure, rows_v AS value FROM {states}
+  WHERE rollup IN ('application_type_daily', 'sector_daily', 'status_daily', 'user_type_daily')
+  UNION ALL
+  SELECT rollup, created_date, dim_id, 'shipping', ship FROM {states}
+  WHERE rollup IN ('sector_daily', 'user_type_daily')
+  UNION ALL
+  SELECT rollup, created_date, dim_id, 'waiver', waiver FROM {states}
+  WHERE rollup IN ('application_type_daily', 'sector_daily', 'sector_approved_daily', 'user_type_daily')"""
+
+
+ROLLUP_DRIFT_BY_RULE_SQL = f"""WITH {CURRENT_APPLICATIONS_CTE},
+with_inserts AS (
+  SELECT * FROM applications UNION ALL BY NAME SELECT "after".* FROM valid_app WHERE op = 'I'),
+posted_approved AS (
+  SELECT created_at, sector_id, actual_waiver_amount FROM applications WHERE status_id = 5
+  UNION ALL SELECT "after".created_at, "after".sector_id, "after".actual_waiver_amount
+  FROM valid_app WHERE op IN ('I', 'U') AND "after".status_id = 5),
+posted_status AS (
+  SELECT created_at, status_id, 1 AS n FROM applications
+  UNION ALL SELECT "after".created_at, "after".status_id, 1 FROM valid_app WHERE op = 'I'
+  UNION ALL SELECT "before".created_at, "before".status_id, -1 FROM valid_app WHERE op = 'U'
+  UNION ALL SELECT "before".created_at, "after".status_id, 1 FROM valid_app WHERE op = 'U'),
+current_approved AS (SELECT * FROM current_app WHERE status_id = 5),
+current_status AS (SELECT created_at, status_id, 1 AS n FROM current_app),
+stored_states AS ({_drift_states('with_inserts', 'posted_approved', 'posted_status')}),
+rebuilt_states AS ({_drift_states('current_app', 'current_approved', 'current_status')}),
+stored AS ({_drift_long('stored_states')}),
+rebuilt AS ({_drift_long('rebuilt_states')})
+SELECT coalesce(s.rollup, r.rollup) AS rollup, coalesce(s.created_date, r.created_date) AS created_date,
+  CAST(coalesce(s.dim_id, r.dim_id) AS INT) AS dim_id, coalesce(s.measure, r.measure) AS measure,
+  s.value AS stored_value, r.value AS rebuilt_value,
+  s.rollup IS NOT NULL AS in_stored, r.rollup IS NOT NULL AS in_rebuilt
+FROM stored s FULL OUTER JOIN rebuilt r
+  ON s.rollup = r.rollup AND s.measure = r.measure
+ AND s.created_date IS NOT DISTINCT FROM r.created_date AND s.dim_id IS NOT DISTINCT FROM r.dim_id
+WHERE s.value IS DISTINCT FROM r.value"""
+
 REFERENCE_SQL: dict[str, str] = {
     "ingest_applications": "SELECT * FROM applications",
     "ingest_users": "SELECT * FROM users",
@@ -506,4 +577,7 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_all_rollups": CURRENT_ROLLUP_ROW_COUNTS_SQL,
     "stream_merge_applications": CURRENT_APPLICATIONS_SQL,
     "stream_dashboard_feed": DASHBOARD_FEED_SQL,
+    "sector_daily_as_of": SECTOR_DAILY_AS_OF_SQL,
+    "user_type_daily_current_users": USER_TYPE_DAILY_CURRENT_USERS_SQL,
+    "rollup_drift_by_rule": ROLLUP_DRIFT_BY_RULE_SQL,
 }
