@@ -119,11 +119,22 @@ class RollupMaintainer:
         return out
 
     def facts_state(self, source: str, version: int) -> DataFrame:
-        """Facts state of ``source`` at ``version``: one row per id, tombstones kept."""
+        """Facts state of ``source`` at ``version``: one row per id, tombstones kept.
+
+        An overlay row always has a higher seq than the base row of its id
+        (a change is applied only if newer than the stored row), so only the
+        small overlays are resolved per id; the base is kept where no overlay
+        touches it, with an anti join instead of a shuffle of the whole base.
+        """
         layers = self._layers(source, version)
-        if len(layers) == 1:
-            return layers[0]
-        return ch.resolve(self.facts_rows(source, version), FACTS[source][3])
+        base, overlays = layers[-1], layers[:-1]
+        if not overlays:
+            return base
+        changed = overlays[0]
+        for layer in overlays[1:]:
+            changed = changed.unionByName(layer)
+        resolved = ch.resolve(changed, FACTS[source][3])
+        return base.join(resolved.select("id"), "id", "left_anti").unionByName(resolved)
 
     def backfill(self) -> None:
         """Version 0: the snapshots by reference and the rollups over them, in one pass per source."""
