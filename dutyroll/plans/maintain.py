@@ -187,9 +187,9 @@ class RollupMaintainer:
                 deltas.append(source_delta(specs, old_rows, new_rows, self.user_types))
             if not self.store.is_committed(table, version):
                 if self.compact_every and version % self.compact_every == 0:
-                    merged = ch.resolve(
-                        self.facts_rows(source, version - 1).unionByName(
-                            ch.written_rows(transitions, columns)), columns)
+                    written = ch.written_rows(transitions, columns)
+                    prior = self.facts_state(source, version - 1)
+                    merged = prior.join(written.select("id"), "id", "left_anti").unionByName(written)
                     self.store.write(table, merged, version, {"base": True})
                 else:
                     self.store.write(table, ch.written_rows(transitions, columns), version)
