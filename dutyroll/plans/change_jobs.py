@@ -169,7 +169,7 @@ def apply_changes_in_batches(spark: SparkSession, source_dir: str) -> DataFrame:
         "batch_date",
         "live_applications",
         "approved_applications",
-        F.when(F.col("_n") > 0, F.col("_w")).cast(MONEY_TOTAL).alias("approved_waiver"),
+        F.when(F.col("_n") > 0, F.col("_w")).cast(MONEY_SUM).alias("approved_waiver"),
     )
     run.store.write("batch_totals", totals, 0, {"position": "feed"})
     return run.store.read("batch_totals")
