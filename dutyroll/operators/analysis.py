@@ -40,8 +40,9 @@ def shipping_avg(applications: DataFrame) -> DataFrame:
     """Exact decimal sum over the count of non-NULL amounts, as a double."""
     total = F.sum("total_shipping_amount")
     n = F.count("total_shipping_amount")
+    # Decimal division keeps 14 decimals of the exact mean before the double.
     return applications.agg(
-        F.when(n > 0, total.cast("double") / n.cast("double")).alias("avg_shipping")
+        F.try_divide(total, n.cast("decimal(20,0)")).cast("double").alias("avg_shipping")
     )
 
 
