@@ -29,6 +29,7 @@ lineage, and the rollup delta and the next facts state are derived from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dutyroll.operators import changes as ch
 from dutyroll.operators.rollups import (
@@ -172,6 +173,8 @@ class RollupMaintainer:
             raise ValueError("version 0 is the backfill")
         feeds = {"applications": application_feed, "users": user_feed}
         deltas = []
+        position = dict(self.store.metadata(ROLLUP_STATE, version - 1).get("feed_seq") or {}) \
+            if self.specs else {}
         for source in sorted(self.sources):
             table, _, _, columns, _ = FACTS[source]
             feed = feeds[source]
@@ -180,6 +183,10 @@ class RollupMaintainer:
                 continue
             transitions = self._transitions(version, source, feed)
             specs = self.specs_of(source)
+            if specs and not self.store.is_committed(ROLLUP_STATE, version):
+                applied = transitions.agg(F.max("seq")).first()[0]
+                if applied is not None:
+                    position[source] = max(applied, position.get(source) or applied)
             if specs:
                 old_rows, new_rows = ch.old_and_new(transitions)
                 # The transition table is small and already written, so the
@@ -199,7 +206,12 @@ class RollupMaintainer:
                 return
             delta = deltas[0] if len(deltas) == 1 else deltas[0].unionByName(deltas[1])
             merged = merge_state(None, self.store.read(ROLLUP_STATE, version - 1), delta)
-            self.store.write(ROLLUP_STATE, merged, version, partition_by=["rollup"])
+            self.store.write(ROLLUP_STATE, merged, version, {"feed_seq": position},
+                             partition_by=["rollup"])
+
+    def feed_position(self, version: int | None = None) -> dict:
+        """Highest seq applied per feed by the rollup state at ``version``."""
+        return dict(self.store.metadata(ROLLUP_STATE, version).get("feed_seq") or {})
 
     def latest_version(self) -> int:
         """Highest version committed for every kept table (-1 before the backfill)."""

@@ -168,3 +168,14 @@ def test_compaction_keeps_facts_and_rollups(spark, scratch, source):
         ok, msg = same_rows([tuple(r) for r in maintainer.rollup(name).collect()],
                             [tuple(r) for r in expected[name].collect()])
         assert ok, f"{name}: {msg}"
+
+
+def test_feed_position_is_recorded(spark, scratch, source):
+    root = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
+    maintainer = RollupMaintainer(TableStore(spark, root), SourceTables(spark, source))
+    maintainer.backfill()
+    maintainer.apply_batch(1, spark.createDataFrame(HISTORY[0], APPLICATION_CHANGE_SCHEMA),
+                           spark.createDataFrame(USER_HISTORY[0], USER_CHANGE_SCHEMA))
+    maintainer.apply_batch(2, spark.createDataFrame(HISTORY[1], APPLICATION_CHANGE_SCHEMA), None)
+    assert maintainer.feed_position(1) == {"applications": 11, "users": 20}
+    assert maintainer.feed_position(2) == {"applications": 13, "users": 20}
