@@ -59,7 +59,7 @@ def change_feed_schema(row_schema: T.StructType) -> T.StructType:
 APPLICATION_CHANGE_SCHEMA = change_feed_schema(APPLICATION_SCHEMA)
 USER_CHANGE_SCHEMA = change_feed_schema(USER_SCHEMA)
 
-# The four code lookups: published name -> (table name, reference-set tag).
+# The four code lookups: name used in reports and checks -> source table.
 LOOKUPS = {
     "application_type": "lk_application_types",
     "sector": "lk_sectors",
