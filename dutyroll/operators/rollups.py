@@ -130,6 +130,16 @@ REGISTERED_USERS_DAILY = RollupSpec(
     count="user_daily_count",
 )
 
+# Not one of the six maintained rollups: registrations split by user type.
+REGISTERED_USERS_BY_TYPE_DAILY = RollupSpec(
+    name="registered_users_by_type_daily",
+    source="users",
+    dimension="user_type_id",
+    lookup="user_type",
+    label="user_category",
+    count="user_daily_count",
+)
+
 ROLLUPS: dict[str, RollupSpec] = {
     spec.name: spec
     for spec in (

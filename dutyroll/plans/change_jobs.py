@@ -12,6 +12,7 @@ from dutyroll.operators import changes as ch
 from dutyroll.operators.maintenance import net_delta, posted_delta
 from dutyroll.operators.rollups import (
     APPROVED_STATUS,
+    REGISTERED_USERS_BY_TYPE_DAILY,
     ROLLUPS,
     SECTOR_APPROVED_DAILY,
     SECTOR_DAILY,
@@ -374,3 +375,9 @@ def rollup_drift_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("rebuilt_value").cast(MONEY_TOTAL).alias("rebuilt_value"),
         "in_stored", "in_rebuilt",
     )
+
+
+def registered_users_by_type_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registrations per day and user type over the current users (user feed applied)."""
+    tables = SourceTables(spark, source_dir)
+    return build(REGISTERED_USERS_BY_TYPE_DAILY, current_users(tables), tables.lookup("user_type"))

@@ -480,6 +480,12 @@ def _drift_long(states: str) -> str:
   WHERE rollup IN ('application_type_daily', 'sector_daily', 'sector_approved_daily', 'user_type_daily')"""
 
 
+REGISTERED_USERS_BY_TYPE_DAILY_SQL = f"""WITH {CURRENT_USERS_CTE}
+SELECT {_CALENDAR}, f.user_type_id, coalesce(l.name, 'Not Specified') AS user_category,
+  count(*) AS user_daily_count
+FROM current_usr f LEFT JOIN lk_user_types l ON f.user_type_id = l.id
+GROUP BY ALL"""
+
 ROLLUP_DRIFT_BY_RULE_SQL = f"""WITH {CURRENT_APPLICATIONS_CTE},
 with_inserts AS (
   SELECT * FROM applications UNION ALL BY NAME SELECT "after".* FROM valid_app WHERE op = 'I'),
@@ -580,4 +586,5 @@ REFERENCE_SQL: dict[str, str] = {
     "sector_daily_as_of": SECTOR_DAILY_AS_OF_SQL,
     "user_type_daily_current_users": USER_TYPE_DAILY_CURRENT_USERS_SQL,
     "rollup_drift_by_rule": ROLLUP_DRIFT_BY_RULE_SQL,
+    "registered_users_by_type_daily": REGISTERED_USERS_BY_TYPE_DAILY_SQL,
 }

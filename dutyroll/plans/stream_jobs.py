@@ -17,6 +17,7 @@ from dutyroll.operators.rollups import ROLLUPS
 from dutyroll.plans.context import Run, start_run
 from dutyroll.plans.maintain import RollupMaintainer
 from dutyroll.plans.report_jobs import REPORT_NAMES
+from dutyroll.plans.store import TableStore
 from dutyroll.sources.readers import table_path
 from dutyroll.sources.schemas import MONEY_TOTAL
 from dutyroll.streaming.runner import StreamingMaintainer
@@ -107,14 +108,15 @@ def long_form(figures: dict[str, DataFrame]) -> DataFrame:
 
 
 def stream_dashboard_feed(spark: SparkSession, source_dir: str, every: str = "15 seconds",
-                          continuous: bool = False) -> DataFrame:
+                          continuous: bool = False, root: str | None = None):
     """Dashboard figures refreshed from streamed changes after every micro-batch.
 
-    With ``continuous`` the query triggers every ``every`` and keeps running
-    (the caller stops it); otherwise it processes what is available and
-    returns the final figures in long form.
+    With ``continuous`` the query triggers every ``every`` and keeps running;
+    the StreamingQuery is returned and the caller stops it, while the figures
+    are published as versioned tables under ``root``.  Otherwise it processes
+    what is available and returns the final figures in long form.
     """
-    run = start_run(spark, source_dir, "stream_dashboard_feed")
+    run = start_run(spark, source_dir, "stream_dashboard_feed", root)
     holder: dict[str, RollupMaintainer] = {}
 
     def publish(version: int) -> None:
@@ -144,3 +146,9 @@ def stream_dashboard_feed(spark: SparkSession, source_dir: str, every: str = "15
     if query.exception() is not None:
         raise query.exception()
     return long_form({name: run.store.read(name) for name in REPORT_NAMES})
+
+
+def dashboard_feed_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Latest published figures of a dashboard feed under ``root``, in long form."""
+    store = TableStore(spark, root)
+    return long_form({name: store.read(name) for name in REPORT_NAMES})

@@ -179,3 +179,21 @@ def test_feed_position_is_recorded(spark, scratch, source):
     maintainer.apply_batch(2, spark.createDataFrame(HISTORY[1], APPLICATION_CHANGE_SCHEMA), None)
     assert maintainer.feed_position(1) == {"applications": 11, "users": 20}
     assert maintainer.feed_position(2) == {"applications": 13, "users": 20}
+
+
+def test_dashboard_feed_on_a_processing_time_trigger(spark, scratch, source):
+    from dutyroll.plans import stream_jobs
+
+    folder = write_folder(spark, scratch, app_changes=HISTORY[0])
+    root = os.path.join(scratch, f"feed-{uuid.uuid4().hex[:8]}")
+    query = stream_jobs.stream_dashboard_feed(spark, folder, every="1 second", continuous=True, root=root)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    figures = {(r.report, r.label, r.measure): r.value
+               for r in stream_jobs.dashboard_feed_figures(spark, root).collect()}
+    # Application 5 is approved by the feed and application 7 is filed as pending.
+    assert figures[("status_counts", "Approved", "status_counter")] == 5
+    assert figures[("status_counts", "Pending", "status_counter")] == 2
+    assert figures[("top_approved_sectors", "Manufacturing", "total_waiver")] == 130
