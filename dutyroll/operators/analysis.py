@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dutyroll.functions.calendar import day_of, weekday_name
 from dutyroll.functions.durations import elapsed_minutes
 from dutyroll.functions.labels import with_label
-from dutyroll.operators.rollups import APPROVED_STATUS
+from dutyroll.operators.rollups import APPROVED_STATUS, OPEN_STATUSES
 from dutyroll.sources.schemas import MONEY, MONEY_SUM, MONEY_TOTAL
 
 
@@ -257,7 +257,7 @@ def approval_turnaround_by_sector(applications: DataFrame) -> DataFrame:
 
 
 def open_backlog_by_age(applications: DataFrame, as_of: str = "2024-07-01 00:00:00",
-                        open_statuses: tuple[int, ...] = (1, 2, 4)) -> DataFrame:
+                        open_statuses: tuple[int, ...] = OPEN_STATUSES) -> DataFrame:
     """Open applications by status and age band at ``as_of``."""
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")
     age = F.floor(F.timestamp_diff("SECOND", F.col("created_at"), as_of_ts) / F.lit(86400))

@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dutyroll.functions.labels import with_label
-from dutyroll.operators.rollups import APPROVED_STATUS
+from dutyroll.operators.rollups import APPROVED_STATUS, OPEN_STATUSES
 
-OPEN_STATUSES = (1, 2, 4)
 DECIDED_STATUSES = (3, 5, 6)
 
 

@@ -30,6 +30,8 @@ from dutyroll.sources.schemas import MONEY, MONEY_SUM
 
 SIGN = "_sign"
 APPROVED_STATUS = 5
+# Statuses of applications still awaiting a decision: pending, in review, query raised.
+OPEN_STATUSES = (1, 2, 4)
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dutyroll.functions.calendar import day_of
@@ -10,8 +10,10 @@ from dutyroll.functions.labels import with_label
 from dutyroll.operators import analysis, reports
 from dutyroll.operators import changes as ch
 from dutyroll.operators.maintenance import net_delta, posted_delta
+from dutyroll.operators.replay import Measure, replay_totals
 from dutyroll.operators.rollups import (
     APPROVED_STATUS,
+    OPEN_STATUSES,
     REGISTERED_USERS_BY_TYPE_DAILY,
     ROLLUPS,
     SECTOR_APPROVED_DAILY,
@@ -85,97 +87,61 @@ def status_daily_as_of(spark: SparkSession, source_dir: str,
     return build(STATUS_DAILY, facts, tables.lookup("status"))
 
 
-def _contribution(row: str):
-    approved = F.coalesce(F.col(f"{row}.status_id") == F.lit(APPROVED_STATUS), F.lit(False))
-    waiver = F.col(f"{row}.actual_waiver_amount")
-    return (
-        F.when(F.col(row).isNotNull(), 1).otherwise(0),
-        F.when(approved, 1).otherwise(0),
-        F.when(approved, waiver),
-        F.when(approved & waiver.isNotNull(), 1).otherwise(0),
-    )
+def _approved(row: Column) -> Column:
+    return row["status_id"] == F.lit(APPROVED_STATUS)
+
+
+def _open(row: Column) -> Column:
+    return row["status_id"].isin(*OPEN_STATUSES)
 
 
 def apply_changes_in_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approved totals after each day-batch of the feed, replayed onto the snapshot.
 
-    Set-based replay: per id, the row in force after batch ``b`` is its valid
-    change of highest seq with ``changed_at`` before the end of ``b``.  That
-    row only changes on days the id has a newer change, so each id adds one
-    signed difference per such day; the totals after a batch are the
-    snapshot totals plus the running sum of the daily differences.  The work
-    is one shuffle by id and one small window over batch days, instead of one
-    full merge per day; the per-batch totals are committed as one table.
+    Batches are the calendar days of ``changed_at``; the totals after each
+    are computed in one set-based pass (see :mod:`dutyroll.operators.replay`)
+    instead of one full merge per day, and committed as one table.
     """
     run = start_run(spark, source_dir, "apply_changes_in_batches")
-    snapshot, feed = run.tables.applications, run.tables.application_changes
-    valid = ch.valid_rows(feed).withColumn("batch_date", day_of("changed_at"))
-    # Highest-seq change of each id within each day.
-    per_day = valid.groupBy("id", "batch_date").agg(
-        F.max_by(F.struct("seq", "op", "after"), F.col("seq")).alias("c")
-    )
-    upto = Window.partitionBy("id").orderBy("batch_date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    by_id = Window.partitionBy("id").orderBy("batch_date")
-    row_type = snapshot.select(F.struct(*APPLICATION_COLUMNS).alias("r")).schema["r"].dataType
-    in_force = per_day.select(
-        "id",
+    totals = replay_totals(
+        run.tables.applications, run.tables.application_changes, APPLICATION_COLUMNS,
+        day_of("changed_at"),
+        [
+            Measure("live_applications", "count", lambda r: F.lit(True)),
+            Measure("approved_applications", "count", _approved),
+            Measure("approved_waiver", "sum", _approved, "actual_waiver_amount"),
+        ],
         "batch_date",
-        F.max_by(F.col("c"), F.col("c.seq")).over(upto).alias("eff"),
-    ).select(
-        "id",
-        "batch_date",
-        F.when(F.col("eff.op") != "D", F.col("eff.after")).cast(row_type).alias("row"),
-        F.col("eff.seq").alias("eff_seq"),
-    ).withColumn("prev_seq", F.lag("eff_seq").over(by_id)).withColumn(
-        "prev_row", F.lag("row").over(by_id)
-    ).withColumn("first", F.lag("batch_date").over(by_id).isNull())
-    snap_rows = snapshot.select("id", F.struct(*APPLICATION_COLUMNS).alias("snap"))
-    steps = in_force.where(
-        F.col("first") | (F.col("eff_seq") != F.col("prev_seq"))
-    ).join(snap_rows, "id", "left").withColumn(
-        "old", F.when(F.col("first"), F.col("snap")).otherwise(F.col("prev_row"))
-    )
-    new_c, old_c = _contribution("row"), _contribution("old")
-    daily = steps.groupBy("batch_date").agg(
-        F.sum(new_c[0] - old_c[0]).alias("d_live"),
-        F.sum(new_c[1] - old_c[1]).alias("d_approved"),
-        F.sum(F.coalesce(new_c[2], F.lit(0)) - F.coalesce(old_c[2], F.lit(0))).alias("d_waiver"),
-        F.sum(new_c[3] - old_c[3]).alias("d_n"),
-    )
-    batches = valid.select("batch_date").distinct()
-    approved = F.col("status_id") == F.lit(APPROVED_STATUS)
-    # The snapshot totals enter the running sum as a leading row without a date.
-    base = snapshot.agg(
-        F.lit(None).cast("date").alias("batch_date"),
-        F.count(F.lit(1)).alias("d_live"),
-        F.count_if(approved).alias("d_approved"),
-        F.coalesce(F.sum(F.when(approved, F.col("actual_waiver_amount"))), F.lit(0)).alias("d_waiver"),
-        F.count(F.when(approved, F.col("actual_waiver_amount"))).alias("d_n"),
-    )
-    per_batch = batches.join(daily, "batch_date", "left").select(
-        "batch_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("d_live", "d_approved", "d_waiver", "d_n")]
-    )
-    upto_batch = Window.orderBy(F.asc_nulls_first("batch_date")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    totals = base.unionByName(per_batch).select(
-        "batch_date",
-        F.sum("d_live").over(upto_batch).cast("bigint").alias("live_applications"),
-        F.sum("d_approved").over(upto_batch).cast("bigint").alias("approved_applications"),
-        F.sum("d_waiver").over(upto_batch).alias("_w"),
-        F.sum("d_n").over(upto_batch).alias("_n"),
-    ).where(F.col("batch_date").isNotNull()).select(
-        "batch_date",
-        "live_applications",
-        "approved_applications",
-        F.when(F.col("_n") > 0, F.col("_w")).cast(MONEY_SUM).alias("approved_waiver"),
     )
     run.store.write("batch_totals", totals, 0, {"position": "feed"})
     return run.store.read("batch_totals")
 
 
+def waiver_backlog_ageing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open backlog and approvals at the end of each week of the feed.
+
+    Weeks start on Monday; the figures for a week are those of the facts with
+    every change committed before the following Monday applied, so the series
+    shows how fast decisions clear the pending, in-review and queried
+    applications and what waiver they hold.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("changed_at")))
+    tables = SourceTables(spark, source_dir)
+    return replay_totals(
+        tables.applications,
+        tables.application_changes,
+        APPLICATION_COLUMNS,
+        week,
+        [
+            Measure("open_applications", "count", _open),
+            Measure("proposed_waiver", "sum", _open, "actual_waiver_amount"),
+            Measure("approved_applications", "count", _approved),
+            Measure("approved_waiver", "sum", _approved, "actual_waiver_amount"),
+        ],
+        "week_start",
+    )
+
+
 def reconcile(stored: DataFrame, rebuilt: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Keys where two versions of a rollup disagree, NULL-safe on keys and values."""
     s = stored.select(*[F.col(k).alias(f"s_{k}") for k in keys], F.col(value).alias("stored_value"))

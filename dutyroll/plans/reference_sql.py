@@ -431,6 +431,20 @@ SELECT b AS batch_date, count(*) AS live_applications,
   count(*) FILTER (WHERE status_id = 5) AS approved_applications,
   CAST(sum(actual_waiver_amount) FILTER (WHERE status_id = 5) AS DECIMAL(28,4)) AS approved_waiver
 FROM state GROUP BY b"""
+WEEKLY_BACKLOG_SQL = f"""WITH {VALID_APPLICATION_CHANGES_CTE},
+weeks AS (SELECT DISTINCT CAST(date_trunc('week', changed_at) AS DATE) AS w FROM valid_app),
+lat AS (SELECT weeks.w, v.* FROM weeks JOIN valid_app v ON CAST(date_trunc('week', v.changed_at) AS DATE) <= weeks.w
+        QUALIFY row_number() OVER (PARTITION BY weeks.w, v.id ORDER BY v.seq DESC) = 1),
+state AS (
+  SELECT weeks.w, a.status_id, a.actual_waiver_amount FROM weeks, applications a
+  WHERE NOT EXISTS (SELECT 1 FROM lat WHERE lat.w = weeks.w AND lat.id = a.id)
+  UNION ALL SELECT w, "after".status_id, "after".actual_waiver_amount FROM lat WHERE op <> 'D')
+SELECT w AS week_start,
+  count(*) FILTER (WHERE status_id IN (1, 2, 4)) AS open_applications,
+  CAST(sum(actual_waiver_amount) FILTER (WHERE status_id IN (1, 2, 4)) AS DECIMAL(28,4)) AS proposed_waiver,
+  count(*) FILTER (WHERE status_id = 5) AS approved_applications,
+  CAST(sum(actual_waiver_amount) FILTER (WHERE status_id = 5) AS DECIMAL(28,4)) AS approved_waiver
+FROM state GROUP BY w"""
 INGESTED_LOOKUPS_SQL = """SELECT 'application_type' AS lookup, id, name FROM lk_application_types
 UNION ALL SELECT 'sector', id, name FROM lk_sectors
 UNION ALL SELECT 'status', id, name FROM lk_status
@@ -587,4 +601,5 @@ REFERENCE_SQL: dict[str, str] = {
     "user_type_daily_current_users": USER_TYPE_DAILY_CURRENT_USERS_SQL,
     "rollup_drift_by_rule": ROLLUP_DRIFT_BY_RULE_SQL,
     "registered_users_by_type_daily": REGISTERED_USERS_BY_TYPE_DAILY_SQL,
+    "waiver_backlog_ageing": WEEKLY_BACKLOG_SQL,
 }
