@@ -76,7 +76,11 @@ def replay_totals(snapshot: DataFrame, feed: DataFrame, columns: list[str], peri
         .withColumn("prev_row", F.lag("row").over(by_id))
         .withColumn("first", F.lag("_period").over(by_id).isNull())
     )
-    snap_rows = snapshot.select("id", F.struct(*columns).alias("snap"))
+    # Only snapshot rows of changed ids matter; the semi join lets a small
+    # change set be broadcast so the snapshot is scanned, not shuffled.
+    snap_rows = snapshot.join(valid.select("id"), "id", "left_semi").select(
+        "id", F.struct(*columns).alias("snap")
+    )
     steps = (
         in_force.where(F.col("first") | (F.col("eff_seq") != F.col("prev_seq")))
         .join(snap_rows, "id", "left")
