@@ -7,7 +7,8 @@ names the folder of the attempt that finished; the marker is written after the
 data, so readers never see a half-written version, and a replayed batch finds
 its commit and is skipped.  Nothing is overwritten or deleted: a failed
 attempt leaves an orphan folder that no marker names.  The marker also
-records the change-feed position the version reflects.
+records the change-feed position the version reflects and when it was
+committed (the audit stamp of every row in that version).
 
 Paths go through the Hadoop FileSystem API, so the same code works on a local
 folder, HDFS or an object store.
@@ -15,6 +16,7 @@ folder, HDFS or an object store.
 
 from __future__ import annotations
 
+import datetime
 import json
 import uuid
 
@@ -128,11 +130,13 @@ class TableStore:
     def carry(self, table: str, version: int) -> None:
         """Commit ``version`` of ``table`` as unchanged from the previous version."""
         if not self.is_committed(table, version):
-            meta = {k: v for k, v in self.metadata(table, version - 1).items() if k != "version"}
+            meta = {k: v for k, v in self.metadata(table, version - 1).items()
+                    if k not in ("version", "committed_at")}
             self._commit(table, version, "carried", meta)
 
     def _commit(self, table: str, version: int, attempt: str, meta: dict) -> None:
-        body = json.dumps({"version": version, **meta}, default=str)
+        stamp = datetime.datetime.now(datetime.timezone.utc).isoformat(timespec="seconds")
+        body = json.dumps({"version": version, "committed_at": stamp, **meta}, default=str)
         final, fs = self._fs(f"{self._commit_dir(table)}/{version}.json")
         staging, _ = self._fs(f"{self._commit_dir(table)}/.{version}-{attempt}.json.tmp")
         out = fs.create(staging, False)

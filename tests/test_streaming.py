@@ -74,7 +74,8 @@ def source(spark, scratch):
 
 
 def test_stream_equals_rebuild(spark, scratch, source):
-    apps = _landing(spark, scratch, HISTORY, APPLICATION_CHANGE_SCHEMA, "apps")
+    # An empty delivery between batches gives a micro-batch with no changes.
+    apps = _landing(spark, scratch, HISTORY[:2] + [[]] + HISTORY[2:], APPLICATION_CHANGE_SCHEMA, "apps")
     users = _landing(spark, scratch, USER_HISTORY, USER_CHANGE_SCHEMA, "users")
     root = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
     maintainer = _stream(spark, scratch, source, root, apps, users)
