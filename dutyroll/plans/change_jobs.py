@@ -30,7 +30,7 @@ from dutyroll.operators.rollups import (
 )
 from dutyroll.plans.context import start_run
 from dutyroll.plans.maintain import RollupMaintainer
-from dutyroll.plans.report_jobs import dashboard_figures, write_figures
+from dutyroll.plans.report_jobs import write_figures
 from dutyroll.sources.schemas import APPLICATION_COLUMNS, MONEY_SUM, MONEY_TOTAL, USER_COLUMNS
 from dutyroll.sources.tables import SourceTables
 
@@ -257,14 +257,11 @@ def refresh_dashboard(spark: SparkSession, source_dir: str, root: str | None = N
     maintainer = RollupMaintainer(run.store, run.tables)
     maintainer.backfill()
     maintainer.apply_batch(1, run.tables.application_changes, run.tables.user_changes)
-    current_apps = maintainer.current("applications", 1)
-    current_people = maintainer.current("users", 1)
-    figures = dashboard_figures(run.tables, current_apps, current_people)
     # Figures read the maintained rollups rather than rebuilding them.
     rollups = {name: maintainer.rollup(name, 1) for name in
                ("status_daily", "sector_approved_daily", "sector_daily", "user_type_daily")}
-    for name, (rollup, figure) in reports.REPORTS.items():
-        figures[name] = figure(rollups[rollup])
+    figures = {name: figure(rollups[rollup]) for name, (rollup, figure) in reports.REPORTS.items()}
+    figures["report_registered_users"] = reports.registered_users(maintainer.current("users", 1))
     write_figures(run, figures).collect()
     return run.store.read("report_top_approved_sectors").orderBy(
         F.desc_nulls_last("total_waiver"), F.asc("sector_with_approved_applications")

@@ -51,7 +51,12 @@ def dashboard_figures(tables: SourceTables, applications: DataFrame | None = Non
 
 
 def _figure(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return dashboard_figures(SourceTables(spark, source_dir))[name]
+    """One figure over the snapshots (only its own rollup is planned)."""
+    tables = SourceTables(spark, source_dir)
+    if name == "report_registered_users":
+        return reports.registered_users(tables.users)
+    rollup, figure = reports.REPORTS[name]
+    return figure(rollup_frame(tables, rollup))
 
 
 def report_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
