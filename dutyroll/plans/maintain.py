@@ -222,6 +222,18 @@ class RollupMaintainer:
     def state(self, version: int | None = None) -> DataFrame:
         return self.store.read(ROLLUP_STATE, version)
 
+    def row_counts(self, version: int | None = None) -> DataFrame:
+        """Rows of each kept rollup at ``version``, 0 for an empty one.
+
+        A published rollup has exactly one row per state row, so the counts
+        come from one aggregation of the state, without publishing.
+        """
+        names = self.spark.createDataFrame([(s.name,) for s in self.specs], "rollup string")
+        counts = self.state(version).groupBy("rollup").agg(F.count(F.lit(1)).alias("n"))
+        return names.join(counts, "rollup", "left").select(
+            "rollup", F.coalesce("n", F.lit(0)).cast("bigint").alias("rows")
+        )
+
     def rollup(self, name: str, version: int | None = None) -> DataFrame:
         """Public table of rollup ``name`` at ``version`` (latest by default)."""
         spec = ROLLUPS[name]

@@ -121,7 +121,7 @@ def maintain_rollups(spark: SparkSession, source_dir: str, root: str | None = No
     maintainer = RollupMaintainer(run.store, run.tables)
     maintainer.backfill()
     maintainer.apply_batch(1, run.tables.application_changes, run.tables.user_changes)
-    return _row_counts({name: maintainer.rollup(name, 1) for name in ROLLUPS}, "rollup")
+    return maintainer.row_counts(1)
 
 
 def _incremental(spark: SparkSession, source_dir: str, name: str, policy: str) -> DataFrame:

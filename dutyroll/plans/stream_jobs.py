@@ -64,15 +64,7 @@ def stream_all_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
     """One streaming query over both feeds keeping all six rollups current."""
     run = start_run(spark, source_dir, "stream_all_rollups")
     maintainer = run_stream(run, source_dir, list(ROLLUPS), ("applications", "users"))
-    parts = [
-        maintainer.rollup(name).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-        .select(F.lit(name).alias("rollup"), "rows")
-        for name in ROLLUPS
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return maintainer.row_counts()
 
 
 def stream_merge_applications(spark: SparkSession, source_dir: str) -> DataFrame:
