@@ -46,6 +46,8 @@ from dutyroll.sources.schemas import APPLICATION_COLUMNS, APPLICATION_SCHEMA, US
 from dutyroll.sources.tables import SourceTables
 
 ROLLUP_STATE = "rollup_state"
+# Largest number of changed ids per batch that is broadcast (8 bytes each).
+BROADCAST_MAX_IDS = 1_000_000
 FACTS = {
     "applications": ("applications_state", "application_transitions",
                      "application_changes_quarantine", APPLICATION_COLUMNS, APPLICATION_SCHEMA),
@@ -153,17 +155,31 @@ class RollupMaintainer:
             state = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
             self.store.write(ROLLUP_STATE, state, 0, {"position": "snapshot"}, partition_by=["rollup"])
 
+    def touched_rows(self, source: str, version: int, latest: DataFrame) -> DataFrame:
+        """State rows (all layers) at ``version`` of the ids a batch changes.
+
+        A batch of at most BROADCAST_MAX_IDS ids is broadcast, so the facts are
+        only scanned; a larger one is left to a shuffle join.  The size is
+        counted here because the planner cannot know it in advance, and
+        adaptive execution would switch to a broadcast only after the facts
+        had been shuffled.
+        """
+        ids = latest.select("id")
+        if ids.count() <= BROADCAST_MAX_IDS:
+            ids = F.broadcast(ids)
+        return self.facts_rows(source, version).join(ids, "id", "left_semi")
+
     def _transitions(self, version: int, source: str, feed: DataFrame) -> DataFrame:
         table, transitions, quarantine, columns, _ = FACTS[source]
         if not self.store.is_committed(quarantine, version):
             self.store.write(quarantine, ch.quarantine(feed), version)
         if not self.store.is_committed(transitions, version):
-            latest = ch.latest_changes(feed)
-            # Only the rows of ids this batch changes are resolved; the semi join
-            # lets the planner broadcast a small batch and scan, not shuffle, the facts.
-            touched = self.facts_rows(source, version - 1).join(latest.select("id"), "id", "left_semi")
-            prior = ch.resolve(touched, columns)
-            self.store.write(transitions, ch.transition_rows(prior, latest, columns), version)
+            latest = ch.latest_changes(feed).persist()
+            try:
+                prior = ch.resolve(self.touched_rows(source, version - 1, latest), columns)
+                self.store.write(transitions, ch.transition_rows(prior, latest, columns), version)
+            finally:
+                latest.unpersist()
         return self.store.read(transitions, version)
 
     def apply_batch(self, version: int, application_feed: DataFrame | None,

@@ -129,3 +129,26 @@ def test_empty_inputs(spark, scratch):
     assert [tuple(r) for r in aj.fast_turnaround_share(spark, folder).collect()] == [(None,)]
     assert [tuple(r) for r in aj.repeat_applicant_volume(spark, folder).collect()] == [(0,)]
     assert [tuple(r) for r in aj.shipping_avg(spark, folder).collect()] == [(None,)]
+
+
+def test_small_batch_scans_facts_without_shuffling_them(spark, scratch):
+    from golden import app_by_id, update
+    from dutyroll.operators import changes as ch
+    from dutyroll.plans.maintain import RollupMaintainer
+    from dutyroll.plans.store import TableStore
+    from dutyroll.sources.schemas import APPLICATION_CHANGE_SCHEMA
+
+    source = data_dir("sf0.01")
+    root = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
+    maintainer = RollupMaintainer(TableStore(spark, root), SourceTables(spark, source))
+    maintainer.backfill()
+    feed = spark.createDataFrame([update(1, app_by_id(1), app_by_id(1, status_id=5))],
+                                 APPLICATION_CHANGE_SCHEMA)
+    touched = maintainer.touched_rows("applications", 0, ch.latest_changes(feed))
+    touched.collect()
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin" in final and "LeftSemi" in final
+    assert "SortMergeJoin" not in final
+    # The only shuffle is the de-duplication of the batch's ids, not the facts.
+    assert final.count("Exchange hashpartitioning") == 1
