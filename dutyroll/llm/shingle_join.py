@@ -28,6 +28,8 @@ from dutyroll.llm.text_bytes import Texts, find_words, hash_words, mix, row_of,
 FREQUENT = 8
 #: At most so many frequent shingles are told apart, which bounds what tasks are sent.
 MAX_FREQUENT = 200_000
+#: Up to so many ids are sent to all tasks, which then need not shuffle the texts to find them.
+MAX_BROADCAST_IDS = 1_000_000
 #: Shingles of the documents that one task compares at a time.
 BLOCK_SHINGLES = 1_000_000
 #: Frequent shingles of a prefix are paired within classes of about this many.
@@ -251,7 +253,11 @@ def group_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
     distinct = filled.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     allowed = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
     open_sets = (distinct.where("n_shingles > 1").join(_unshared(documents, words, percent), "set_key", "left")
-                 .where(F.coalesce("unshared", F.lit(0)) <= allowed).select("doc_id", "set_key", "n_shingles"))
+                 .where(F.coalesce("unshared", F.lit(0)) <= allowed))
+
+    open_ids = open_sets.select("doc_id").checkpoint()
+    if open_ids.count() <= MAX_BROADCAST_IDS:
+        open_ids = F.broadcast(open_ids)
 
     def collect(batches):
         for batch in batches:
@@ -262,7 +268,7 @@ def group_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
                     "set_key": pa.array(set_keys(shingles)), "n_shingles": pa.array(np.diff(shingles.offsets)),
                     "shingles": pa.array(values, pa.binary())})
 
-    sets = (documents.select("doc_id", "text").join(open_sets.select("doc_id"), "doc_id").select("text")
+    sets = (documents.select("doc_id", "text").join(open_ids, "doc_id").select("text")
             .mapInArrow(collect, "set_key long, n_shingles long, shingles binary").dropDuplicates(["set_key"]).checkpoint())
     links = _links(sets, _candidates(sets, percent).checkpoint(), percent)
     classes = connect(links.select(F.col("set_key").alias("left"), F.col("other").alias("right")))
