@@ -390,11 +390,11 @@ def approx_turnaround_quantiles(applications: DataFrame, accuracy: int = 10_000)
     )
 
 
-def approx_distinct_applicants_daily(applications: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_distinct_applicants_daily(applications: DataFrame, lg_k: int = 15) -> DataFrame:
     """Approximate distinct filing users per day, exact row counts.
 
     Uses a mergeable HyperLogLog sketch (Apache DataSketches, 2^lg_k buckets,
-    about 1.6% standard error at lg_k = 12) built map-side and merged across
+    about 0.6% standard error at lg_k = 15) built map-side and merged across
     tasks.  For small days the sketch still holds the individual hashed
     values, so counts up to a few hundred are exact in practice, which
     Spark's HyperLogLog++ estimator does not give for single-digit counts.
@@ -412,7 +412,10 @@ def approx_distinct_applicants_daily(applications: DataFrame, lg_k: int = 12) ->
 RERATE = Decimal("0.1")
 
 
+def rerated_waiver(rate: Decimal = RERATE) -> Column:
+    return F.round(F.col("total_shipping_amount") * F.lit(rate), 4).cast(MONEY)
+
+
 def rerate_waivers(applications: DataFrame, rate: Decimal = RERATE) -> DataFrame:
     """Every waiver set to shipping x ``rate``, rounded half away from zero."""
-    rated = F.round(F.col("total_shipping_amount") * F.lit(rate), 4).cast(MONEY)
-    return applications.withColumn("actual_waiver_amount", rated).select(applications.columns)
+    return applications.withColumn("actual_waiver_amount", rerated_waiver(rate)).select(applications.columns)

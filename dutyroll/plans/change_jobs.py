@@ -29,23 +29,24 @@ from dutyroll.operators.rollups import (
     spec_state,
 )
 from dutyroll.plans.context import start_run
+from dutyroll.plans.ingest import check_unique_key
 from dutyroll.plans.maintain import RollupMaintainer
 from dutyroll.plans.report_jobs import write_figures
-from dutyroll.sources.schemas import APPLICATION_COLUMNS, MONEY_SUM, MONEY_TOTAL, USER_COLUMNS
+from dutyroll.sources.schemas import APPLICATION_COLUMNS, LOOKUPS, MONEY_SUM, MONEY_TOTAL, USER_COLUMNS
 from dutyroll.sources.tables import SourceTables
 
 
 def quarantine_application_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invalid application change rows, one per seq, with the reason; written to their own table."""
     run = start_run(spark, source_dir, "quarantine_application_changes")
-    run.store.write("application_changes_quarantine", ch.quarantine(run.tables.application_changes), 0)
+    run.store.replace("application_changes_quarantine", ch.quarantine(run.tables.application_changes))
     return run.store.read("application_changes_quarantine")
 
 
 def quarantine_user_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invalid user change rows, one per seq, with the reason; written to their own table."""
     run = start_run(spark, source_dir, "quarantine_user_changes")
-    run.store.write("user_changes_quarantine", ch.quarantine(run.tables.user_changes), 0)
+    run.store.replace("user_changes_quarantine", ch.quarantine(run.tables.user_changes))
     return run.store.read("user_changes_quarantine")
 
 
@@ -53,9 +54,9 @@ def _merge(spark: SparkSession, source_dir: str, table: str, feed_table: str,
            columns: list[str]) -> DataFrame:
     run = start_run(spark, source_dir, f"merge_{table}")
     snapshot, feed = run.tables.read(table), run.tables.read(feed_table)
-    run.store.write(f"{feed_table}_quarantine", ch.quarantine(feed), 1)
+    run.store.replace(f"{feed_table}_quarantine", ch.quarantine(feed))
     position = ch.valid_rows(feed).agg(F.max("seq")).first()[0]
-    run.store.write(table, ch.current_rows(snapshot, feed, columns), 1, {"max_seq": position})
+    run.store.replace(table, ch.current_rows(snapshot, feed, columns), {"max_seq": position})
     return run.store.read(table)
 
 
@@ -113,7 +114,7 @@ def apply_changes_in_batches(spark: SparkSession, source_dir: str) -> DataFrame:
         ],
         "batch_date",
     )
-    run.store.write("batch_totals", totals, 0, {"position": "feed"})
+    run.store.replace("batch_totals", totals, {"position": "feed"})
     return run.store.read("batch_totals")
 
 
@@ -184,28 +185,31 @@ def reconcile_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def rerate_changes(applications: DataFrame, rated: DataFrame) -> DataFrame:
-    """One update change per application from its old row to its re-rated row."""
-    old = applications.select("id", F.struct(*APPLICATION_COLUMNS).alias("before"))
-    new = rated.select("id", F.struct(*APPLICATION_COLUMNS).alias("after"))
-    return old.join(new, "id").select(
-        F.lit(None).cast("bigint").alias("seq"),
+def rerate_changes(applications: DataFrame, feed: DataFrame) -> DataFrame:
+    """One update change per application from its old row to its re-rated row.
+
+    The changes follow all of ``feed``, so that maintenance applies them last.
+    """
+    last = feed.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("last_seq"))
+    rated = F.struct(*[analysis.rerated_waiver().alias(c) if c == "actual_waiver_amount" else F.col(c)
+                       for c in APPLICATION_COLUMNS])
+    return applications.crossJoin(F.broadcast(last)).select(
+        (F.col("last_seq") + 1 + F.col("id")).alias("seq"),
         F.lit("U").alias("op"),
-        F.lit(None).cast("timestamp_ntz").alias("changed_at"),
-        "before",
-        "after",
+        F.localtimestamp().alias("changed_at"),
+        F.struct(*APPLICATION_COLUMNS).alias("before"),
+        rated.alias("after"),
     )
 
 
 def rerate_waivers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot with every waiver re-rated to shipping x 0.1, written as a new version."""
     run = start_run(spark, source_dir, "rerate_waivers")
-    snapshot = run.tables.applications
-    run.store.write("applications", analysis.rerate_waivers(snapshot), 1, {"change": "rerate 0.1"})
-    rated = run.store.read("applications", 1)
-    changes = rerate_changes(snapshot, rated).withColumn("seq", F.col("after.id"))
-    run.store.write("application_changes", changes, 1)
-    return rated
+    changes = run.store.replace(
+        "application_changes", rerate_changes(run.tables.applications, run.tables.application_changes))
+    rated = run.store.read("application_changes", changes).select("after.*")
+    run.store.replace("applications", rated, {"change": "rerate 0.1"})
+    return run.store.read("applications")
 
 
 def rerate_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,7 +223,7 @@ def rerate_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
     spec = SECTOR_APPROVED_DAILY
     snapshot = tables.applications
     rated = analysis.rerate_waivers(snapshot)
-    changes = rerate_changes(snapshot, rated).withColumn("seq", F.col("after.id"))
+    changes = rerate_changes(snapshot, tables.application_changes)
     base = backfill_state(spec, snapshot)
     net = merge_state(spec, base, net_delta(spec, snapshot, rated))
     posted = merge_state(spec, base, posted_delta(spec, changes, APPLICATION_COLUMNS), keep_empty=True)
@@ -250,19 +254,21 @@ def rerate_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_dashboard(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """End to end: validate, merge facts, maintain all rollups, publish the figures.
 
-    Returns the approved waiver per sector over the current facts.  With the
-    same ``root``, a re-run after a stop resumes from the committed versions.
+    Returns the approved waiver per sector over the current facts.  Each run goes
+    on from the versions that earlier runs committed.
     """
     run = start_run(spark, source_dir, "refresh_dashboard", root)
     maintainer = RollupMaintainer(run.store, run.tables)
-    maintainer.backfill()
-    maintainer.apply_batch(1, run.tables.application_changes, run.tables.user_changes)
+    if maintainer.latest_version() < 0:
+        for table in ("applications", "users", *LOOKUPS.values()):
+            check_unique_key(run.tables.read(table), table)
+    version = maintainer.apply_feeds(run.tables.application_changes, run.tables.user_changes)
     # Figures read the maintained rollups rather than rebuilding them.
-    rollups = {name: maintainer.rollup(name, 1) for name in
+    rollups = {name: maintainer.rollup(name, version) for name in
                ("status_daily", "sector_approved_daily", "sector_daily", "user_type_daily")}
     figures = {name: figure(rollups[rollup]) for name, (rollup, figure) in reports.REPORTS.items()}
-    figures["report_registered_users"] = reports.registered_users(maintainer.current("users", 1))
-    write_figures(run, figures).collect()
+    figures["report_registered_users"] = reports.registered_users(maintainer.current("users", version))
+    write_figures(run, figures)
     return run.store.read("report_top_approved_sectors").orderBy(
         F.desc_nulls_last("total_waiver"), F.asc("sector_with_approved_applications")
     )
@@ -313,17 +319,22 @@ def rollup_drift_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
     rebuild over the current facts, measure by measure.  One row per rollup,
     key and measure that differ, NULL-safe; an empty result means no drift.
     """
-    tables = SourceTables(spark, source_dir)
-    snapshot, feed, users = tables.applications, tables.application_changes, tables.users
+    run = start_run(spark, source_dir, "rollup_drift_by_rule")
+    tables = run.tables
+    # Every rule reads the feed, so its rows are fetched from the source once.
+    snapshot, feed, users = tables.applications, tables.application_changes.checkpoint(), tables.users
     specs = [s for s in ROLLUPS.values() if s.source == "applications"]
-    # One pass over the snapshot for all five bases; the feed is read per rule.
     deltas = None
     for spec in specs:
         part = posted_delta(spec, feed, APPLICATION_COLUMNS, users)
         deltas = part if deltas is None else deltas.unionByName(part)
     base = rollups_delta(specs, signed(snapshot, 1), users)
     stored = merge_state(None, base, deltas, keep_empty=True)
-    rebuilt = rollups_delta(specs, signed(current_applications(tables), 1), users)
+    current = ch.current_rows(snapshot, feed, APPLICATION_COLUMNS)
+    rebuilt = rollups_delta(specs, signed(current, 1), users)
+    # Both states are small; once written, each measure reads them without computing them again.
+    stored = run.store.read("stored", run.store.replace("stored", stored))
+    rebuilt = run.store.read("rebuilt", run.store.replace("rebuilt", rebuilt))
     keys = ["rollup", "created_date", "dim_id", "measure"]
     s = None
     r = None

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dutyroll.plans.context import start_run
+from dutyroll.sources.readers import SchemaMismatch, table_path
 from dutyroll.sources.schemas import LOOKUPS
 
 
@@ -26,11 +29,26 @@ def check_unique_key(df: DataFrame, table: str, key: str = "id") -> None:
         raise InvalidKeys(f"{table}.{key} repeats: {row['keyed'] - row['distinct']} extra rows")
 
 
+def check_columns_of_files(spark: SparkSession, path: str, columns: list[str]) -> None:
+    """Fail when a file of the table lacks a column, which would read as NULL.
+
+    A lacking column has no value in the whole file.  Tasks look for such files, and
+    only their schemas are read one by one.
+    """
+    values = [F.count(F.when(F.col(c).isNotNull(), 1)).alias(c) for c in columns]
+    counts = spark.read.parquet(path).groupBy(F.col("_metadata.file_path").alias("file")).agg(*values)
+    for row in counts.where(F.least(*columns) == 0).select("file").toLocalIterator():
+        missing = set(columns) - set(spark.read.parquet(unquote(row["file"])).columns)
+        if missing:
+            raise SchemaMismatch(f"{row['file']} lacks {', '.join(sorted(missing))}")
+
+
 def _ingest(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     run = start_run(spark, source_dir, f"ingest_{table}")
     df = run.tables.read(table)
+    check_columns_of_files(spark, table_path(source_dir, table), df.columns)
     check_unique_key(df, table)
-    run.store.write(table, df, 0, {"source": source_dir})
+    run.store.replace(table, df, {"source": source_dir})
     return run.store.read(table)
 
 
@@ -47,15 +65,15 @@ def ingest_users(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four code lookups as one reference set ``(lookup, id, name)``.
 
-    Each lookup is checked for NULL or repeated ids and written as its own
+    All lookups are checked for NULL or repeated ids before any is written as its own
     table; names are kept exactly as stored.
     """
     run = start_run(spark, source_dir, "ingest_lookups")
+    for table in LOOKUPS.values():
+        check_unique_key(run.tables.read(table), table)
     parts = []
     for name, table in LOOKUPS.items():
-        df = run.tables.read(table)
-        check_unique_key(df, table)
-        run.store.write(table, df, 0, {"source": source_dir})
+        run.store.replace(table, run.tables.read(table), {"source": source_dir})
         parts.append(run.store.read(table).select(F.lit(name).alias("lookup"), "id", "name"))
     out = parts[0]
     for part in parts[1:]:

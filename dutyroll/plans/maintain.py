@@ -9,7 +9,7 @@ State lives in a :class:`~dutyroll.plans.store.TableStore`:
   version are the base plus its overlays, the highest seq winning per id.
   A batch therefore writes only what it changed, never the whole facts, and
   finds the rows it replaces with a semi join on its own ids.  Every
-  ``compact_every`` versions the overlays are folded into a new base.
+  ``compact_every`` layers the overlays are folded into a new base.
 * ``rollup_state``: the state of all kept rollups in one table, partitioned
   by rollup, so a batch updates every rollup with one aggregation and one
   write, and a reader of one rollup prunes to its partition.
@@ -40,7 +40,7 @@ from dutyroll.operators.rollups import (
     rollups_delta,
     signed,
 )
-from dutyroll.plans.store import TableStore
+from dutyroll.plans.store import TableStore, files_digest
 from dutyroll.sources.readers import conform, table_path
 from dutyroll.sources.schemas import APPLICATION_COLUMNS, APPLICATION_SCHEMA, USER_COLUMNS, USER_SCHEMA
 from dutyroll.sources.tables import SourceTables
@@ -55,6 +55,10 @@ FACTS = {
 }
 
 
+class SnapshotChanged(RuntimeError):
+    """A store's versions build on a snapshot whose files were replaced since."""
+
+
 def source_delta(specs: list[RollupSpec], old_rows: DataFrame, new_rows: DataFrame,
                  users: DataFrame | None, stage=None) -> DataFrame:
     """Net delta of several rollups of one source: retract old rows, add new rows."""
@@ -140,20 +144,30 @@ class RollupMaintainer:
         return base.join(resolved.select("id"), "id", "left_anti").unionByName(resolved)
 
     def backfill(self) -> None:
-        """Version 0: the snapshots by reference and the rollups over them, in one pass per source."""
+        """Version 0: the snapshots by reference and the rollups over them, in one pass per source.
+
+        Later versions retract rows of the snapshot, so a store refuses to go on
+        when the files it refers to have been replaced.
+        """
         for source in sorted(self.sources):
-            table = FACTS[source][0]
+            table, path = FACTS[source][0], table_path(self.tables.source_dir, source)
+            digest = files_digest(self.spark, [path])
             if not self.store.is_committed(table, 0):
-                self.store.link(table, 0, table_path(self.tables.source_dir, source),
-                                {"position": "snapshot"})
+                self.store.link(table, 0, path, {"position": "snapshot", "files": digest})
+            elif self.store.metadata(table, 0).get("files") != digest:
+                raise SnapshotChanged(f"{path} has changed since {self.store.root} was built; start a new store")
         if self.specs and not self.store.is_committed(ROLLUP_STATE, 0):
-            parts = [
-                rollups_delta(self.specs_of(source), signed(self.tables.read(source), 1),
-                              self.user_types, self._stager(0, source))
-                for source in ("applications", "users") if self.specs_of(source)
-            ]
-            state = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-            self.store.write(ROLLUP_STATE, state, 0, {"position": "snapshot"}, partition_by=["rollup"])
+            self.write_snapshot_state(0)
+
+    def write_snapshot_state(self, version: int) -> None:
+        """Compute all kept rollups from the snapshots and commit them as ``version``."""
+        parts = [
+            rollups_delta(self.specs_of(source), signed(self.tables.read(source), 1),
+                          self.user_types, self._stager(version, source))
+            for source in ("applications", "users") if self.specs_of(source)
+        ]
+        state = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        self.store.write(ROLLUP_STATE, state, version, {"position": "snapshot"}, partition_by=["rollup"])
 
     def touched_rows(self, source: str, version: int, latest: DataFrame) -> DataFrame:
         """State rows (all layers) at ``version`` of the ids a batch changes.
@@ -209,7 +223,7 @@ class RollupMaintainer:
                 # rollups can read it twice without staging.
                 deltas.append(source_delta(specs, old_rows, new_rows, self.user_types))
             if not self.store.is_committed(table, version):
-                if self.compact_every and version % self.compact_every == 0:
+                if self.compact_every and len(self._layers(source, version - 1)) >= self.compact_every:
                     written = ch.written_rows(transitions, columns)
                     prior = self.facts_state(source, version - 1)
                     merged = prior.join(written.select("id"), "id", "left_anti").unionByName(written)
@@ -225,6 +239,23 @@ class RollupMaintainer:
             self.store.write(ROLLUP_STATE, merged, version, {"feed_seq": position},
                              partition_by=["rollup"])
 
+    def apply_feeds(self, application_feed: DataFrame, user_feed: DataFrame) -> int:
+        """Apply whole feeds as the next version, which is returned.
+
+        Changes that earlier versions applied have no effect, so a feed may be
+        given again with new rows at any place.  If a stopped run had begun that
+        version from an older feed, it is finished first and the feeds follow it.
+        """
+        self.backfill()
+        version = self.latest_version() + 1
+        names = [name for source in self.sources for name in FACTS[source][:3]] + [ROLLUP_STATE]
+        begun = any(self.store.is_committed(name, version) for name in names)
+        self.apply_batch(version, application_feed, user_feed)
+        if begun:
+            version += 1
+            self.apply_batch(version, application_feed, user_feed)
+        return version
+
     def feed_position(self, version: int | None = None) -> dict:
         """Highest seq applied per feed by the rollup state at ``version``."""
         return dict(self.store.metadata(ROLLUP_STATE, version).get("feed_seq") or {})

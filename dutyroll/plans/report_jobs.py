@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dutyroll.operators import reports
 from dutyroll.operators.rollups import ROLLUPS, build
 from dutyroll.plans.context import Run, start_run
+from dutyroll.plans.maintain import RollupMaintainer
 from dutyroll.sources.tables import SourceTables
 
 REPORT_NAMES = [
@@ -83,23 +84,26 @@ def report_shipping_and_waiver(spark: SparkSession, source_dir: str) -> DataFram
     return _figure(spark, source_dir, "report_shipping_and_waiver")
 
 
-def write_figures(run: Run, figures: dict[str, DataFrame], version: int = 0) -> DataFrame:
-    """Write each figure as a new committed version; one row per report with its size."""
-    parts = []
+def write_figures(run: Run, figures: dict[str, DataFrame]) -> None:
+    """Write each figure as the next version of its table."""
     for name, df in figures.items():
-        if not run.store.is_committed(name, version):
-            run.store.write(name, df, version)
-        parts.append(
-            run.store.read(name, version).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-            .select(F.lit(name).alias("report"), "rows")
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        run.store.replace(name, df)
 
 
 def publish_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Recompute the six figures from the snapshots' rollups and publish them."""
+    """Publish the six figures from the stored rollups; one row per report with its size.
+
+    The first run on a snapshot builds the rollups, with one scan of each source.
+    """
     run = start_run(spark, source_dir, "publish_dashboard")
-    return write_figures(run, dashboard_figures(run.tables))
+    maintainer = RollupMaintainer(run.store, run.tables)
+    maintainer.backfill()
+    figures = {name: figure(maintainer.rollup(rollup, 0)) for name, (rollup, figure) in reports.REPORTS.items()}
+    figures["report_registered_users"] = reports.registered_users(run.tables.users)
+    write_figures(run, figures)
+    parts = [run.store.read(name).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+             .select(F.lit(name).alias("report"), "rows") for name in REPORT_NAMES]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

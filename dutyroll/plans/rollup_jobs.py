@@ -23,7 +23,7 @@ from dutyroll.operators.rollups import (
     signed,
 )
 from dutyroll.plans.context import Run, start_run
-from dutyroll.plans.maintain import RollupMaintainer
+from dutyroll.plans.maintain import ROLLUP_STATE, RollupMaintainer
 from dutyroll.sources.schemas import APPLICATION_COLUMNS, USER_COLUMNS
 
 
@@ -49,7 +49,7 @@ def rollup_of(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     run = start_run(spark, source_dir, name)
     users = run.tables.users if spec.via_user else None
     table = build(spec, _facts(run, spec), _lookup(run, spec), users)
-    run.store.write(name, table, 0, {"position": "snapshot"})
+    run.store.replace(name, table, {"position": "snapshot"})
     return run.store.read(name)
 
 
@@ -101,27 +101,27 @@ def backfill_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
     (see :func:`~dutyroll.operators.rollups.rollups_delta`) and are written
     once as the shared rollup state; each public rollup table is then written
     from that small state.  Commit markers record that the tables reflect the
-    snapshot, before any change of the feed.
+    snapshot, before any change of the feed.  A repeated run replaces every table.
     """
     run = start_run(spark, source_dir, "backfill_rollups")
     maintainer = RollupMaintainer(run.store, run.tables)
-    maintainer.backfill()
+    latest = run.store.latest_version(ROLLUP_STATE)
+    version = 0 if latest is None else latest + 1
+    maintainer.write_snapshot_state(version)
     for name in ROLLUPS:
-        run.store.write(name, maintainer.rollup(name, 0), 0, {"position": "snapshot", "feed_seq": None})
+        run.store.replace(name, maintainer.rollup(name, version), {"position": "snapshot", "feed_seq": None})
     return _row_counts({name: run.store.read(name) for name in ROLLUPS}, "rollup")
 
 
 def maintain_rollups(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Bring all six rollups current from both change feeds (net policy).
 
-    Version 0 is the backfill; the feeds available now are applied as the
-    next batch.  Re-running with the same ``root`` skips committed work.
+    The first run starts with a backfill.  Each run applies the feeds as they are
+    now as the next version, so a later run only adds what has changed since.
     """
     run = start_run(spark, source_dir, "maintain_rollups", root)
     maintainer = RollupMaintainer(run.store, run.tables)
-    maintainer.backfill()
-    maintainer.apply_batch(1, run.tables.application_changes, run.tables.user_changes)
-    return maintainer.row_counts(1)
+    return maintainer.row_counts(maintainer.apply_feeds(run.tables.application_changes, run.tables.user_changes))
 
 
 def _incremental(spark: SparkSession, source_dir: str, name: str, policy: str) -> DataFrame:
@@ -129,15 +129,16 @@ def _incremental(spark: SparkSession, source_dir: str, name: str, policy: str) -
 
     ``net`` retracts the rows the feed replaces and adds the rows it writes;
     ``insert`` adds the ``after`` image of every valid insert; ``posted``
-    follows the original trigger rules and keeps emptied keys.
+    follows the original trigger rules and keeps emptied keys.  Only the first run
+    on a snapshot builds the backfill state.
     """
     spec = ROLLUPS[name]
     run = start_run(spark, source_dir, f"{policy}_{name}")
     users = run.tables.users if spec.via_user else None
     snapshot, feed, columns = _facts(run, spec), _feed(run, spec), _columns(spec)
-    run.store.write(f"{name}_state", backfill_state(spec, snapshot, users), 0,
-                    {"position": "snapshot"})
-    run.store.write("quarantine", ch.quarantine(feed), 1)
+    if not run.store.is_committed(f"{name}_state", 0):
+        run.store.write(f"{name}_state", backfill_state(spec, snapshot, users), 0, {"position": "snapshot"})
+    run.store.replace("quarantine", ch.quarantine(feed))
     if policy == "net":
         old_rows, new_rows = ch.changed_snapshot_rows(snapshot, feed, columns)
         delta = net_delta(spec, old_rows, new_rows, users)
@@ -147,8 +148,8 @@ def _incremental(spark: SparkSession, source_dir: str, name: str, policy: str) -
         delta = posted_delta(spec, feed, columns, users)
     state = merge_state(spec, run.store.read(f"{name}_state", 0), delta,
                         keep_empty=policy == "posted")
-    run.store.write(f"{name}_state", state, 1, {"position": "feed", "policy": policy})
-    return publish(spec, run.store.read(f"{name}_state", 1), _lookup(run, spec))
+    version = run.store.replace(f"{name}_state", state, {"position": "feed", "policy": policy})
+    return publish(spec, run.store.read(f"{name}_state", version), _lookup(run, spec))
 
 
 def incr_application_type(spark: SparkSession, source_dir: str) -> DataFrame:

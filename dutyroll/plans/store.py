@@ -17,6 +17,7 @@ folder, HDFS or an object store.
 from __future__ import annotations
 
 import datetime
+import hashlib
 import json
 import uuid
 
@@ -37,9 +38,35 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_run_root(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the work root."""
-    return f"{work_root(spark)}/dutyroll/{job}-{uuid.uuid4().hex[:12]}"
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of all files under ``paths``; it changes with their content."""
+    path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for path in map(path_class, paths):
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True) if fs.exists(path) else None
+        while files is not None and files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
+def job_root(spark: SparkSession, job: str, snapshot: str) -> str:
+    """The lasting folder of ``job`` for one snapshot of its sources, under the work root."""
+    return f"{work_root(spark)}/dutyroll/{job}/{snapshot}"
+
+
+#: Versions whose plan and metadata a store keeps at hand.
+CACHED_VERSIONS = 256
+
+
+def _remember(cache: dict, key, value):
+    """Put a value into a cache that forgets its oldest entry when full."""
+    if len(cache) >= CACHED_VERSIONS:
+        cache.pop(next(iter(cache)))
+    cache[key] = value
+    return value
 
 
 class TableStore:
@@ -89,9 +116,9 @@ class TableStore:
         version = self.latest_version(table) if version is None else version
         if version is None:
             return {}
-        if (table, version) not in self._meta:
-            self._meta[(table, version)] = self._read_marker(table, version)
-        return self._meta[(table, version)]
+        if (table, version) in self._meta:
+            return self._meta[(table, version)]
+        return _remember(self._meta, (table, version), self._read_marker(table, version))
 
     def _read_marker(self, table: str, version: int) -> dict:
         path, fs = self._fs(f"{self._commit_dir(table)}/{version}.json")
@@ -123,6 +150,13 @@ class TableStore:
         self._commit(table, version, attempt, {"path": target, **(meta or {})})
         return target
 
+    def replace(self, table: str, df: DataFrame, meta: dict | None = None) -> int:
+        """Write ``df`` as the next version of ``table``, which readers then get instead of the last one."""
+        latest = self.latest_version(table)
+        version = 0 if latest is None else latest + 1
+        self.write(table, df, version, meta)
+        return version
+
     def link(self, table: str, version: int, path: str, meta: dict | None = None) -> None:
         """Commit existing data at ``path`` as ``version`` of ``table`` without copying it."""
         self._commit(table, version, "linked", {"path": path, **(meta or {})})
@@ -153,9 +187,9 @@ class TableStore:
         version = self.latest_version(table) if version is None else version
         if version is None:
             raise FileNotFoundError(f"no committed version of {table} under {self.root}")
-        if (table, version) not in self._plans:
-            self._plans[(table, version)] = self.spark.read.parquet(self.version_path(table, version))
-        return self._plans[(table, version)]
+        if (table, version) in self._plans:
+            return self._plans[(table, version)]
+        return _remember(self._plans, (table, version), self.spark.read.parquet(self.version_path(table, version)))
 
     def exists(self, table: str) -> bool:
         return self.latest_version(table) is not None

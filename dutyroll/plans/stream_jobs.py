@@ -3,7 +3,8 @@
 Each job backfills from the snapshots, streams the change feed files of the
 folder through a :class:`~dutyroll.streaming.runner.StreamingMaintainer` and
 returns the final state.  They process what is available and stop
-(``availableNow``); the same runner takes a ``processingTime`` trigger to run
+(``availableNow``); a later run resumes from the job's lasting store with what is
+new.  The same runner takes a ``processingTime`` trigger to run
 continuously against a landing folder.
 """
 
@@ -37,39 +38,39 @@ def run_stream(run: Run, source_dir: str, specs: list[str], sources: tuple[str,
     return maintainer
 
 
-def _stream_rollup(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    run = start_run(spark, source_dir, f"stream_{name}")
+def _stream_rollup(spark: SparkSession, source_dir: str, name: str, root: str | None) -> DataFrame:
+    run = start_run(spark, source_dir, f"stream_{name}", root)
     spec = ROLLUPS[name]
     maintainer = run_stream(run, source_dir, [name], (spec.source,))
     return maintainer.rollup(name)
 
 
-def stream_sector_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stream_rollup(spark, source_dir, "sector_daily")
+def stream_sector_daily(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _stream_rollup(spark, source_dir, "sector_daily", root)
 
 
-def stream_status_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stream_rollup(spark, source_dir, "status_daily")
+def stream_status_daily(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _stream_rollup(spark, source_dir, "status_daily", root)
 
 
-def stream_sector_approved_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stream_rollup(spark, source_dir, "sector_approved_daily")
+def stream_sector_approved_daily(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _stream_rollup(spark, source_dir, "sector_approved_daily", root)
 
 
-def stream_registered_users_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stream_rollup(spark, source_dir, "registered_users_daily")
+def stream_registered_users_daily(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _stream_rollup(spark, source_dir, "registered_users_daily", root)
 
 
-def stream_all_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_all_rollups(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """One streaming query over both feeds keeping all six rollups current."""
-    run = start_run(spark, source_dir, "stream_all_rollups")
+    run = start_run(spark, source_dir, "stream_all_rollups", root)
     maintainer = run_stream(run, source_dir, list(ROLLUPS), ("applications", "users"))
     return maintainer.row_counts()
 
 
-def stream_merge_applications(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_merge_applications(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Current applications kept up to date from the streamed feed."""
-    run = start_run(spark, source_dir, "stream_merge_applications")
+    run = start_run(spark, source_dir, "stream_merge_applications", root)
     maintainer = run_stream(run, source_dir, [], ("applications",))
     return maintainer.current("applications")
 

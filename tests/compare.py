@@ -29,14 +29,12 @@ def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
-    if isinstance(value, decimal.Decimal):
-        return ("n", float(value))
-    if isinstance(value, float):
-        return ("n", value)
     if isinstance(value, bool):
         return ("b", value)
     if isinstance(value, int):
-        return ("n", float(value))
+        return ("n", decimal.Decimal(value))
+    if isinstance(value, (decimal.Decimal, float)):
+        return ("n", value)
     if isinstance(value, (list, tuple)):
         return ("l", tuple(_norm(v) for v in value))
     if isinstance(value, datetime.datetime):
@@ -47,15 +45,16 @@ def _norm(value):
 
 
 def _sort_key(row):
-    return tuple((v is None, repr(v)) for v in row)
+    return tuple((v is None, repr(float(v[1]) if v and v[0] == "n" else v)) for v in row)
 
 
 def _close(a, b) -> bool:
+    """Exact for whole numbers and money; only floating-point results have a tolerance."""
     if a is None or b is None:
         return a is b
-    if a[0] == "n" and b[0] == "n":
+    if a[0] == b[0] == "n" and float in (type(a[1]), type(b[1])):
         return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-6)
-    if a[0] == "l" and b[0] == "l":
+    if a[0] == b[0] == "l":
         return len(a[1]) == len(b[1]) and all(_close(x, y) for x, y in zip(a[1], b[1]))
     return a == b
 
