@@ -527,6 +527,82 @@ FROM stored s FULL OUTER JOIN rebuilt r
  AND s.created_date IS NOT DISTINCT FROM r.created_date AND s.dim_id IS NOT DISTINCT FROM r.dim_id
 WHERE s.value IS DISTINCT FROM r.value"""
 
+# One row per version of an application, with the time it held.
+APPLICATION_HISTORY_SQL = f"""WITH {VALID_APPLICATION_CHANGES_CTE},
+steps AS (
+  SELECT id, CAST(NULL AS BIGINT) AS seq, 'S' AS op, CAST(NULL AS TIMESTAMP) AS changed_at, a AS image FROM applications a
+  UNION ALL
+  SELECT id, seq, op, changed_at, "after" FROM valid_app
+),
+timed AS (
+  SELECT *, lead(changed_at) OVER (PARTITION BY id ORDER BY seq NULLS FIRST) AS valid_to FROM steps
+)
+SELECT image.*, CAST(row_number() OVER (PARTITION BY id ORDER BY seq NULLS FIRST) AS INT) AS version,
+  seq, changed_at AS valid_from, valid_to
+FROM timed WHERE op <> 'D'"""
+
+# Approved waiver by filing quarter, approval quarter and sector.
+WAIVER_BY_APPROVAL_QUARTER_SQL = f"""WITH {CURRENT_APPLICATIONS_CTE},
+fed AS (
+  SELECT id, changed_at FROM valid_app
+  WHERE "after".status_id = 5 AND (op = 'I' OR (op = 'U' AND "before".status_id IS DISTINCT FROM 5))
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+),
+logged AS (
+  SELECT application_id, entered_at FROM application_status_log WHERE status_id = 5
+  QUALIFY row_number() OVER (PARTITION BY application_id ORDER BY id DESC) = 1
+)
+SELECT CAST(date_trunc('quarter', c.created_at) AS DATE) AS filing_quarter,
+  CAST(date_trunc('quarter', CASE WHEN f.id IS NOT NULL THEN f.changed_at ELSE g.entered_at END) AS DATE) AS approval_quarter,
+  c.sector_id, coalesce(l.name, 'Not Specified') AS sector, count(*) AS applications,
+  CAST(sum(c.actual_waiver_amount) AS DECIMAL(28,4)) AS waiver
+FROM current_app c LEFT JOIN fed f ON c.id = f.id LEFT JOIN logged g ON c.id = g.application_id
+  LEFT JOIN lk_sectors l ON c.sector_id = l.id
+WHERE c.status_id = 5 GROUP BY ALL"""
+
+# Length of stays per status and the quarter in which they began.
+TIME_IN_STATUS_SQL = f"""WITH {VALID_APPLICATION_CHANGES_CTE},
+entries AS (
+  SELECT application_id AS id, 0 AS part, id AS place, status_id, entered_at AS entered, false AS gone
+  FROM application_status_log
+  WHERE application_id IN (SELECT id FROM applications UNION SELECT id FROM valid_app)
+  UNION ALL SELECT id, 1, 0, status_id, NULL, false FROM applications
+  UNION ALL SELECT id, 2, seq, CASE WHEN op <> 'D' THEN "after".status_id END, changed_at, op = 'D' FROM valid_app
+),
+filled AS (
+  SELECT *, lag(status_id) OVER (PARTITION BY id ORDER BY part, place) AS last
+  FROM entries WHERE gone OR status_id IS NOT NULL
+),
+stays AS (
+  SELECT *, lead(entered) OVER w AS left_at, lead(id) OVER w IS NULL AS is_open
+  FROM filled WHERE gone OR last IS NULL OR last <> status_id WINDOW w AS (PARTITION BY id ORDER BY part, place)
+)
+SELECT CAST(date_trunc('quarter', entered) AS DATE) AS entered_quarter, status_id,
+  coalesce(any_value(l.name), 'Not Specified') AS application_status, count(*) AS stays,
+  count(*) FILTER (WHERE is_open) AS open_stays,
+  quantile_disc(CAST(floor(date_diff('second', entered, left_at) / 60.0) AS BIGINT), 0.5) AS median_minutes
+FROM stays s LEFT JOIN lk_status l ON s.status_id = l.id WHERE NOT gone GROUP BY 1, 2"""
+
+
+def _gaps_sql(feed: str, valid: str, snapshot: str, columns: str) -> str:
+    """Changes of one feed that don't fit the row before them."""
+    differing = ", ".join(f"""CASE WHEN "before".{c} IS DISTINCT FROM expected.{c} THEN '{c}' END""" for c in columns.split())
+    return f"""SELECT '{feed}' AS feed, seq, op, id AS row_id, changed_at, previous_seq,
+  CASE WHEN op = 'I' THEN 'already_exists' WHEN expected IS NULL THEN 'unknown_row' ELSE 'row_differs' END AS problem,
+  CASE WHEN op <> 'I' AND expected IS NOT NULL THEN list_filter([{differing}], lambda x: x IS NOT NULL) END AS differing_columns
+FROM (
+  SELECT v.*, v.previous_seq, CASE WHEN v.previous_seq IS NOT NULL THEN v.previous_image WHEN s.id IS NOT NULL THEN s END AS expected
+  FROM (SELECT *, lag(seq) OVER w AS previous_seq, lag(CASE WHEN op <> 'D' THEN "after" END) OVER w AS previous_image
+        FROM {valid} WINDOW w AS (PARTITION BY id ORDER BY seq)) v
+  LEFT JOIN {snapshot} s ON v.id = s.id)
+WHERE CASE WHEN op = 'I' THEN expected IS NOT NULL ELSE expected IS NULL OR "before" IS DISTINCT FROM expected END"""
+
+
+FEED_GAPS_SQL = f"WITH {VALID_APPLICATION_CHANGES_CTE}, {VALID_USER_CHANGES_CTE} " + " UNION ALL ".join([
+    _gaps_sql("application_changes", "valid_app", "applications", "id user_id application_type_id sector_id status_id total_shipping_amount actual_waiver_amount created_at updated_at"),
+    _gaps_sql("user_changes", "valid_usr", "users", "id user_type_id created_at updated_at"),
+])
+
 REFERENCE_SQL: dict[str, str] = {
     "ingest_applications": "SELECT * FROM applications",
     "ingest_users": "SELECT * FROM users",
@@ -602,4 +678,8 @@ REFERENCE_SQL: dict[str, str] = {
     "rollup_drift_by_rule": ROLLUP_DRIFT_BY_RULE_SQL,
     "registered_users_by_type_daily": REGISTERED_USERS_BY_TYPE_DAILY_SQL,
     "waiver_backlog_ageing": WEEKLY_BACKLOG_SQL,
+    "build_application_history": APPLICATION_HISTORY_SQL,
+    "waiver_by_approval_quarter": WAIVER_BY_APPROVAL_QUARTER_SQL,
+    "time_in_status": TIME_IN_STATUS_SQL,
+    "find_feed_gaps": FEED_GAPS_SQL,
 }

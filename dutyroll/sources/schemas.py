@@ -59,6 +59,15 @@ def change_feed_schema(row_schema: T.StructType) -> T.StructType:
 APPLICATION_CHANGE_SCHEMA = change_feed_schema(APPLICATION_SCHEMA)
 USER_CHANGE_SCHEMA = change_feed_schema(USER_SCHEMA)
 
+STATUS_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("application_id", T.LongType()),
+        T.StructField("status_id", T.IntegerType()),
+        T.StructField("entered_at", T.TimestampNTZType()),
+    ]
+)
+
 # The four code lookups: name used in reports and checks -> source table.
 LOOKUPS = {
     "application_type": "lk_application_types",
@@ -72,6 +81,7 @@ TABLE_SCHEMAS = {
     "users": USER_SCHEMA,
     "application_changes": APPLICATION_CHANGE_SCHEMA,
     "user_changes": USER_CHANGE_SCHEMA,
+    "application_status_log": STATUS_LOG_SCHEMA,
     **{table: LOOKUP_SCHEMA for table in LOOKUPS.values()},
 }
 

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 SOURCE_TABLES = [
-    "applications", "application_changes", "users", "user_changes",
+    "applications", "application_changes", "users", "user_changes", "application_status_log",
     "lk_application_types", "lk_sectors", "lk_status", "lk_user_types",
 ]
 
