@@ -267,6 +267,28 @@ def rollups_delta(specs: list[RollupSpec], signed_rows: DataFrame,
     return direct.select(STATE_COLUMNS).unionByName(typed.select(STATE_COLUMNS))
 
 
+def touched_keys(specs: list[RollupSpec], images: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """State keys that changed rows belong to, each with the last ``changed_at`` as ``updated_at``.
+
+    As in :func:`rollups_delta`, rows are summed up by user before they meet ``users``.
+    """
+    touched = images.select(
+        day_of("created_at").alias("created_date"), "changed_at",
+        F.explode(F.array(*[_branch(spec) for spec in specs])).alias("_b"),
+    ).where(F.col("_b").isNotNull()).groupBy(
+        F.col("_b.rollup").alias("rollup"), "created_date", F.col("_b.key").alias("key")
+    ).agg(F.max("changed_at").alias("updated_at"))
+    by_user = [spec.name for spec in specs if spec.via_user]
+    direct = touched.where(~F.col("rollup").isin(*by_user)) if by_user else touched
+    keyed = direct.withColumn("dim_id", F.col("key").cast("int")).select(*STATE_KEYS, "updated_at")
+    if not by_user:
+        return keyed
+    types = users.select(F.col("id").alias("key"), F.col("user_type_id").alias("dim_id"))
+    typed = touched.where(F.col("rollup").isin(*by_user)).join(types, "key", "left").groupBy(*STATE_KEYS).agg(
+        F.max("updated_at").alias("updated_at"))
+    return keyed.unionByName(typed)
+
+
 def rollup_delta(spec: RollupSpec, signed_rows: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """State rows of one rollup from signed source rows."""
     return rollups_delta([spec], signed_rows, users)

@@ -603,6 +603,58 @@ FEED_GAPS_SQL = f"WITH {VALID_APPLICATION_CHANGES_CTE}, {VALID_USER_CHANGES_CTE}
     _gaps_sql("user_changes", "valid_usr", "users", "id user_type_id created_at updated_at"),
 ])
 
+
+_KEYED = {
+    "application_type_daily": ("application_type_id", "daily_application_type_count", "NULL", "daily_waiver_value"),
+    "sector_daily": ("sector_id", "daily_count", "daily_shipping_value", "daily_waiver_value"),
+    "sector_approved_daily": ("sector_id", "NULL", "NULL", "daily_waiver_value"),
+    "status_daily": ("status_id", "status_counter", "NULL", "NULL"),
+    "user_type_daily": ("user_type_id", "daily_count", "daily_shipping_value", "daily_waiver_value"),
+    "registered_users_daily": ("NULL", "user_daily_count", "NULL", "NULL"),
+}
+
+
+def _keyed_rollups(applications: str, users: str) -> str:
+    """All six rollups as rows of key and measures."""
+    return " UNION ALL ".join(
+        f"""SELECT '{name}' AS rollup, created_date, CAST({dimension} AS INT) AS dimension_id,
+  CAST({count} AS BIGINT) AS row_count, CAST({shipping} AS DECIMAL(28,4)) AS shipping_value,
+  CAST({waiver} AS DECIMAL(28,4)) AS waiver_value
+FROM ({_rollup(name, users if name == "registered_users_daily" else applications)})"""
+        for name, (dimension, count, shipping, waiver) in _KEYED.items())
+
+
+_TOUCHED = " UNION ALL ".join(
+    f"SELECT '{name}' AS rollup, CAST(i.created_at AS DATE) AS created_date, {key} AS dimension_id, changed_at FROM {source}"
+    for name, key, source in (
+        ("application_type_daily", "i.application_type_id", "app_images"), ("sector_daily", "i.sector_id", "app_images"),
+        ("sector_approved_daily", "i.sector_id", "app_images WHERE i.status_id = 5"),
+        ("status_daily", "i.status_id", "app_images"),
+        ("user_type_daily", "u.user_type_id", "app_images LEFT JOIN users u ON u.id = i.user_id"),
+        ("registered_users_daily", "NULL", "usr_images")))
+_IMAGES = """{name}_images AS (
+  SELECT changed_at, "after" AS i FROM valid_{name} WHERE op <> 'D'
+  UNION ALL SELECT changed_at, "before" FROM valid_{name} WHERE op <> 'I')"""
+TOUCHED_ROLLUP_ROWS_SQL = f"""WITH {CURRENT_APPLICATIONS_CTE}, {CURRENT_USERS_CTE},
+{_IMAGES.format(name="app")}, {_IMAGES.format(name="usr")},
+touched AS (SELECT rollup, created_date, dimension_id, max(changed_at) AS updated_at FROM ({_TOUCHED}) GROUP BY ALL),
+present AS ({_keyed_rollups("current_app", "current_usr")})
+SELECT t.rollup, t.created_date, t.dimension_id, t.updated_at, p.rollup IS NULL AS removed,
+  p.row_count, p.shipping_value, p.waiver_value
+FROM touched t LEFT JOIN present p ON t.rollup = p.rollup AND t.created_date IS NOT DISTINCT FROM p.created_date
+  AND t.dimension_id IS NOT DISTINCT FROM p.dimension_id"""
+OUTDATED_ROLLUP_DAYS_SQL = f"""WITH {CURRENT_APPLICATIONS_CTE}, {CURRENT_USERS_CTE},
+stored AS ({_keyed_rollups("applications", "users")}),
+rebuilt AS ({_keyed_rollups("current_app", "current_usr")})
+SELECT coalesce(s.rollup, r.rollup) AS rollup, coalesce(s.created_date, r.created_date) AS created_date,
+  count(*) FILTER (WHERE s.rollup IS NULL) AS missing_keys, count(*) FILTER (WHERE r.rollup IS NULL) AS extra_keys,
+  count(*) FILTER (WHERE s.rollup = r.rollup) AS changed_keys
+FROM stored s FULL JOIN rebuilt r ON s.rollup = r.rollup AND s.created_date IS NOT DISTINCT FROM r.created_date
+  AND s.dimension_id IS NOT DISTINCT FROM r.dimension_id
+WHERE s.rollup IS NULL OR r.rollup IS NULL
+  OR (s.row_count, s.shipping_value, s.waiver_value) IS DISTINCT FROM (r.row_count, r.shipping_value, r.waiver_value)
+GROUP BY ALL"""
+
 REFERENCE_SQL: dict[str, str] = {
     "ingest_applications": "SELECT * FROM applications",
     "ingest_users": "SELECT * FROM users",
@@ -682,4 +734,6 @@ REFERENCE_SQL: dict[str, str] = {
     "waiver_by_approval_quarter": WAIVER_BY_APPROVAL_QUARTER_SQL,
     "time_in_status": TIME_IN_STATUS_SQL,
     "find_feed_gaps": FEED_GAPS_SQL,
+    "export_rollup_changes": TOUCHED_ROLLUP_ROWS_SQL,
+    "audit_stored_rollups": OUTDATED_ROLLUP_DAYS_SQL,
 }

@@ -94,7 +94,17 @@ def _row_counts(tables: dict[str, DataFrame], label: str) -> DataFrame:
     return out
 
 
-def backfill_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
+def write_backfill(run: Run) -> None:
+    """Write all six rollups of the snapshots as tables of the run's store, in place of earlier versions."""
+    maintainer = RollupMaintainer(run.store, run.tables)
+    latest = run.store.latest_version(ROLLUP_STATE)
+    version = 0 if latest is None else latest + 1
+    maintainer.write_snapshot_state(version)
+    for name in ROLLUPS:
+        run.store.replace(name, maintainer.rollup(name, version), {"position": "snapshot", "feed_seq": None})
+
+
+def backfill_rollups(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild all six rollups from the snapshots; one row per rollup with its size.
 
     The five application rollups come from one scan of the applications
@@ -103,13 +113,8 @@ def backfill_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
     from that small state.  Commit markers record that the tables reflect the
     snapshot, before any change of the feed.  A repeated run replaces every table.
     """
-    run = start_run(spark, source_dir, "backfill_rollups")
-    maintainer = RollupMaintainer(run.store, run.tables)
-    latest = run.store.latest_version(ROLLUP_STATE)
-    version = 0 if latest is None else latest + 1
-    maintainer.write_snapshot_state(version)
-    for name in ROLLUPS:
-        run.store.replace(name, maintainer.rollup(name, version), {"position": "snapshot", "feed_seq": None})
+    run = start_run(spark, source_dir, "backfill_rollups", root)
+    write_backfill(run)
     return _row_counts({name: run.store.read(name) for name in ROLLUPS}, "rollup")
 
 

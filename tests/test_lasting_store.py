@@ -11,7 +11,7 @@ from compare import same_rows
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from dutyroll.plans import change_jobs, ingest, report_jobs, rollup_jobs, stream_jobs
+from dutyroll.plans import change_jobs, ingest, report_jobs, rollup_jobs, stream_jobs, upkeep_jobs
 from dutyroll.plans.context import start_run
 from dutyroll.plans.maintain import SnapshotChanged
 from dutyroll.sources.readers import SchemaMismatch
@@ -108,3 +108,20 @@ def test_rerating_reaches_the_rollup(spark, source):
 def test_money_is_compared_exactly():
     total = Decimal("123456789012.3456")
     assert same_rows([(total,)], [(total,)])[0] and not same_rows([(total,)], [(total + Decimal("0.0001"),)])[0]
+
+
+def test_audit_finds_damage_and_mends_it(spark, source, scratch):
+    folder, _ = source
+    root = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
+    rollup_jobs.backfill_rollups(spark, folder, root).collect()
+    assert upkeep_jobs.audit_stored_rollups(spark, folder, root).count() > 0
+    assert upkeep_jobs.audit_stored_rollups(spark, folder, root).isEmpty()
+    store = start_run(spark, folder, "audit", root).store
+    table = store.read("status_daily")
+    day = table.where("created_date IS NOT NULL").agg(F.min("created_date")).first()[0]
+    rows = table.where(F.col("created_date") == day)
+    # One key is stored twice.
+    store.replace("status_daily", table.unionByName(rows.orderBy("status_id").limit(1)))
+    assert [tuple(r) for r in upkeep_jobs.audit_stored_rollups(spark, folder, root).collect()] == [
+        ("status_daily", day, 0, 0, 1)]
+    assert same_rows(store.read("status_daily").collect(), table.collect())[0]
