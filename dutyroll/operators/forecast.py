@@ -1,16 +1,15 @@
 """Next-quarter forecast of approved waiver cost per sector.
 
-Two transparent parts, both computed with aggregations per sector:
+A quarter's cost is what its filings end up being waived.  Recent filings are
+mostly undecided, so their approved waiver alone is too low: each quarter counts
+its approved waiver plus the waiver of its open applications times the
+sector's approval rate among decided ones.
 
-* ``trend_waiver``: a least-squares line through the sector's quarterly
-  approved waiver totals (by filing quarter) extrapolated one quarter ahead,
-  floored at zero; with fewer than two quarters, the mean of what there is.
-* ``pipeline_waiver``: the proposed waiver of still-open applications times
-  the sector's historical approval rate among decided applications.
-
-``forecast_waiver`` is the trend for new filings plus the expected approvals
-of the open pipeline.  The fit uses the sums n, Sx, Sy, Sxy, Sxx, so each
-sector is one aggregate row regardless of how many applications it has.
+``trend_waiver`` is a least-squares line through these quarterly costs,
+extrapolated one quarter ahead and floored at zero; with fewer than two quarters,
+the mean of what there is.  It is the forecast.  ``pipeline_waiver`` tells how much
+open applications of past quarters are still expected to cost; as part
+of those quarters it is not added again.
 """
 
 from __future__ import annotations
@@ -29,54 +28,50 @@ def _quarter_index(ts: str):
 
 
 def waiver_cost_forecast(applications: DataFrame, sectors: DataFrame) -> DataFrame:
-    dated = applications.where(F.col("created_at").isNotNull())
+    is_approved = F.col("status_id") == F.lit(APPROVED_STATUS)
+
+    def total(rows):
+        return F.coalesce(F.sum(F.when(rows, F.col("actual_waiver_amount"))), F.lit(0)).cast("double")
+
     quarterly = (
-        dated.where(F.col("status_id") == F.lit(APPROVED_STATUS))
+        applications.where(F.col("created_at").isNotNull())
         .groupBy("sector_id", _quarter_index("created_at").alias("q"))
-        .agg(F.coalesce(F.sum("actual_waiver_amount"), F.lit(0)).cast("double").alias("y"))
+        .agg(F.count_if(is_approved).alias("approved"),
+             F.count_if(F.col("status_id").isin(*DECIDED_STATUSES)).alias("decided"),
+             total(is_approved).alias("approved_waiver"),
+             total(F.col("status_id").isin(*OPEN_STATUSES)).alias("open_waiver"))
     )
-    fit = quarterly.groupBy("sector_id").agg(
+    in_sector = Window.partitionBy("sector_id")
+    rate = F.coalesce(F.try_divide(F.sum("approved").over(in_sector), F.sum("decided").over(in_sector)), F.lit(0.0))
+    expected = quarterly.withColumn("rate", rate).withColumn("y", F.col("approved_waiver") + F.col("open_waiver") * F.col("rate"))
+    per_sector = expected.groupBy("sector_id").agg(
         F.count(F.lit(1)).alias("quarters_observed"),
         F.sum("q").cast("double").alias("sx"),
         F.sum("y").alias("sy"),
         F.sum(F.col("q") * F.col("y")).alias("sxy"),
         F.sum(F.col("q").cast("double") * F.col("q")).alias("sxx"),
-        F.max("q").alias("last_q"),
+        F.max("q").alias("last_filed_q"),
         F.max_by("y", "q").alias("last_quarter_waiver"),
+        F.max("rate").alias("approval_rate"),
+        F.sum("open_waiver").alias("open_waiver"),
     )
-    pipeline = dated.groupBy("sector_id").agg(
-        F.count_if(F.col("status_id") == F.lit(APPROVED_STATUS)).alias("approved"),
-        F.count_if(F.col("status_id").isin(*DECIDED_STATUSES)).alias("decided"),
-        F.coalesce(
-            F.sum(F.when(F.col("status_id").isin(*OPEN_STATUSES), F.col("actual_waiver_amount"))),
-            F.lit(0),
-        ).cast("double").alias("open_waiver"),
-        F.max(_quarter_index("created_at")).alias("last_filed_q"),
-    )
-    # NULL sector is a group of its own, so the two per-sector tables join NULL-safely.
-    fit = fit.withColumnRenamed("sector_id", "_fit_sector")
-    per_sector = pipeline.join(
-        fit, pipeline["sector_id"].eqNullSafe(fit["_fit_sector"]), "left"
-    ).drop("_fit_sector")
     # One row per sector: the latest filing quarter overall is the base.
     next_q = F.max("last_filed_q").over(Window.partitionBy()) + 1
-    n = F.coalesce(F.col("quarters_observed"), F.lit(0)).cast("double")
+    n = F.col("quarters_observed").cast("double")
     denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when((n >= 2) & (denom != 0), (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom)
-    mean = F.when(n > 0, F.col("sy") / n)
     intercept = F.when(slope.isNotNull(), (F.col("sy") - slope * F.col("sx")) / n)
-    trend = F.coalesce(intercept + slope * F.col("_next_q"), mean, F.lit(0.0))
-    rate = F.when(F.col("decided") > 0, F.col("approved") / F.col("decided")).otherwise(F.lit(0.0))
+    trend = F.coalesce(intercept + slope * F.col("_next_q"), F.col("sy") / n)
     out = per_sector.withColumn("_next_q", next_q).select(
         "sector_id",
         F.make_date((F.col("_next_q") / 4).cast("int"), (F.col("_next_q") % 4 * 3 + 1).cast("int"),
                     F.lit(1)).alias("forecast_quarter_start"),
-        F.coalesce("quarters_observed", F.lit(0)).cast("bigint").alias("quarters_observed"),
-        F.col("last_quarter_waiver"),
+        "quarters_observed",
+        "last_quarter_waiver",
         F.greatest(trend, F.lit(0.0)).alias("trend_waiver"),
-        rate.cast("double").alias("approval_rate"),
-        (F.col("open_waiver") * rate).alias("pipeline_waiver"),
-    ).withColumn("forecast_waiver", F.col("trend_waiver") + F.col("pipeline_waiver"))
+        "approval_rate",
+        (F.col("open_waiver") * F.col("approval_rate")).alias("pipeline_waiver"),
+    ).withColumn("forecast_waiver", F.col("trend_waiver"))
     return with_label(out, "sector_id", sectors, "sector").select(
         "sector_id", "sector", "forecast_quarter_start", "quarters_observed",
         "last_quarter_waiver", "trend_waiver", "approval_rate", "pipeline_waiver", "forecast_waiver",

@@ -52,9 +52,11 @@ def _part_names(measure: Measure) -> list[str]:
     return [f"_{measure.name}"] + ([f"_{measure.name}_n"] if measure.kind == "sum" else [])
 
 
-def replay_totals(snapshot: DataFrame, feed: DataFrame, columns: list[str], period: Column,
-                  measures: list[Measure], period_name: str) -> DataFrame:
-    """Totals of ``measures`` after each period (``period`` of ``changed_at``) of ``feed``."""
+def replay_steps(snapshot: DataFrame, feed: DataFrame, columns: list[str], period: Column) -> DataFrame:
+    """Rows that each period of a feed replaces: ``id, _period, row, old``, NULL for a row that is not there.
+
+    All changes of an id must be in ``feed``; other ids may be left out.
+    """
     valid = valid_rows(feed).withColumn("_period", period)
     per_period = valid.groupBy("id", "_period").agg(
         F.max_by(F.struct("seq", "op", "after"), F.col("seq")).alias("c")
@@ -81,36 +83,51 @@ def replay_totals(snapshot: DataFrame, feed: DataFrame, columns: list[str], peri
     snap_rows = snapshot.join(valid.select("id"), "id", "left_semi").select(
         "id", F.struct(*columns).alias("snap")
     )
-    steps = (
+    return (
         in_force.where(F.col("first") | (F.col("eff_seq") != F.col("prev_seq")))
         .join(snap_rows, "id", "left")
         .withColumn("old", F.when(F.col("first"), F.col("snap")).otherwise(F.col("prev_row")))
+        .select("id", "_period", "row", "old")
     )
-    diffs, bases, names = [], [], []
-    snap_struct = F.struct(*columns)
-    for m in measures:
-        for name, new, old, base in zip(_part_names(m), _parts(m, F.col("row")), _parts(m, F.col("old")),
-                                        _parts(m, snap_struct)):
-            diffs.append(F.sum(new - old).alias(name))
-            bases.append(F.sum(base).alias(name))
-            names.append(name)
-    per_step = steps.groupBy("_period").agg(*diffs)
-    periods = valid.select("_period").distinct()
-    # The snapshot totals enter the running sum as a leading row without a period.
-    base = snapshot.agg(*bases).select(F.lit(None).cast(periods.schema["_period"].dataType).alias("_period"), *names)
-    filled = periods.join(per_step, "_period", "left").select(
-        "_period", *[F.coalesce(n, F.lit(0)).alias(n) for n in names]
-    )
-    running = Window.orderBy(F.asc_nulls_first("_period")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    totals = base.unionByName(filled).select(
-        "_period", *[F.sum(n).over(running).alias(n) for n in names]
+
+
+def total_parts(snapshot: DataFrame, columns: list[str], measures: list[Measure]) -> DataFrame:
+    """One row with the parts that make up the measures over ``snapshot``."""
+    row = F.struct(*columns)
+    return snapshot.agg(*[F.coalesce(F.sum(part), F.lit(0)).alias(name)
+                          for m in measures for name, part in zip(_part_names(m), _parts(m, row))])
+
+
+def running_parts(base: DataFrame, steps: DataFrame, periods: DataFrame, measures: list[Measure]) -> DataFrame:
+    """Parts of the measures after each of ``periods``: the row ``base`` and all steps up to then."""
+    names = [name for m in measures for name in _part_names(m)]
+    diffs = [F.sum(new - old).alias(name) for m in measures
+             for name, new, old in zip(_part_names(m), _parts(m, F.col("row")), _parts(m, F.col("old")))]
+    filled = periods.join(steps.groupBy("_period").agg(*diffs), "_period", "left").select(
+        "_period", *[F.coalesce(n, F.lit(0)).alias(n) for n in names])
+    # The base enters the running sum as a leading row without a period.
+    leading = base.select(F.lit(None).cast(periods.schema["_period"].dataType).alias("_period"), *names)
+    running = Window.orderBy(F.asc_nulls_first("_period")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kinds = {name: MONEY_SUM if name == f"_{m.name}" and m.kind == "sum" else "bigint"
+             for m in measures for name in _part_names(m)}
+    return leading.unionByName(filled).select(
+        "_period", *[F.sum(n).over(running).cast(kinds[n]).alias(n) for n in names]
     ).where(F.col("_period").isNotNull())
+
+
+def from_parts(parts: DataFrame, measures: list[Measure], period_name: str) -> DataFrame:
+    """The measures after each period, from their parts."""
     out = [F.col("_period").alias(period_name)]
     for m in measures:
-        if m.kind == "count":
-            out.append(F.col(f"_{m.name}").cast("bigint").alias(m.name))
-        else:
-            out.append(F.when(F.col(f"_{m.name}_n") > 0, F.col(f"_{m.name}")).cast(MONEY_SUM).alias(m.name))
-    return totals.select(*out)
+        value = F.col(f"_{m.name}")
+        out.append((value if m.kind == "count" else F.when(F.col(f"_{m.name}_n") > 0, value)).alias(m.name))
+    return parts.select(*out)
+
+
+def replay_totals(snapshot: DataFrame, feed: DataFrame, columns: list[str], period: Column,
+                  measures: list[Measure], period_name: str) -> DataFrame:
+    """Totals of ``measures`` after each period (``period`` of ``changed_at``) of ``feed``."""
+    periods = valid_rows(feed).select(period.alias("_period")).distinct()
+    parts = running_parts(total_parts(snapshot, columns, measures), replay_steps(snapshot, feed, columns, period),
+                          periods, measures)
+    return from_parts(parts, measures, period_name)

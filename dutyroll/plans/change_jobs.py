@@ -10,7 +10,7 @@ from dutyroll.functions.labels import with_label
 from dutyroll.operators import analysis, reports
 from dutyroll.operators import changes as ch
 from dutyroll.operators.maintenance import net_delta, posted_delta
-from dutyroll.operators.replay import Measure, replay_totals
+from dutyroll.operators.replay import Measure, from_parts, replay_steps, replay_totals, running_parts, total_parts
 from dutyroll.operators.rollups import (
     APPROVED_STATUS,
     OPEN_STATUSES,
@@ -96,26 +96,50 @@ def _open(row: Column) -> Column:
     return row["status_id"].isin(*OPEN_STATUSES)
 
 
-def apply_changes_in_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+BATCH_MEASURES = [
+    Measure("live_applications", "count", lambda r: F.lit(True)),
+    Measure("approved_applications", "count", _approved),
+    Measure("approved_waiver", "sum", _approved, "actual_waiver_amount"),
+]
+
+
+def apply_changes_in_batches(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Approved totals after each day-batch of the feed, replayed onto the snapshot.
 
-    Batches are the calendar days of ``changed_at``; the totals after each
-    are computed in one set-based pass (see :mod:`dutyroll.operators.replay`)
-    instead of one full merge per day, and committed as one table.
+    Batches are the calendar days of ``changed_at``.  A run goes on from the
+    first day whose changes differ from those that earlier runs applied, so new
+    days are added and a late change reopens its own day.  All open days are
+    computed in one pass (see :mod:`dutyroll.operators.replay`).  The rows that
+    each day replaced are stored with their day, beside the totals after it.
     """
-    run = start_run(spark, source_dir, "apply_changes_in_batches")
-    totals = replay_totals(
-        run.tables.applications, run.tables.application_changes, APPLICATION_COLUMNS,
-        day_of("changed_at"),
-        [
-            Measure("live_applications", "count", lambda r: F.lit(True)),
-            Measure("approved_applications", "count", _approved),
-            Measure("approved_waiver", "sum", _approved, "actual_waiver_amount"),
-        ],
-        "batch_date",
-    )
-    run.store.replace("batch_totals", totals, {"position": "feed"})
-    return run.store.read("batch_totals")
+    run = start_run(spark, source_dir, "apply_changes_in_batches", root)
+    snapshot = run.tables.applications
+    changes = ch.valid_rows(run.tables.application_changes).withColumn("_period", day_of("changed_at"))
+    # Tells whether a day has the same changes as before; the remainder keeps the sum in range.
+    marks = changes.groupBy("_period").agg(F.sum(F.xxhash64("seq") % (1 << 31)).alias("mark"))
+    kept = None
+    if run.store.exists("batch_totals"):
+        stored = run.store.read("batch_totals")
+        both = marks.join(stored.select("_period", F.col("mark").alias("applied")), "_period", "full_outer")
+        first = both.where(~F.col("mark").eqNullSafe(F.col("applied"))).agg(F.min("_period")).first()[0]
+        if first is None:
+            return from_parts(stored.drop("mark"), BATCH_MEASURES, "batch_date")
+        is_open = F.col("_period") >= F.lit(first)
+        kept = stored.where(~is_open)
+        changes = changes.join(changes.where(is_open).select("id").distinct(), "id", "left_semi")
+        marks = marks.where(is_open)
+    steps = replay_steps(snapshot, changes.drop("_period", "id"), APPLICATION_COLUMNS, day_of("changed_at"))
+    if kept is not None:
+        steps = steps.where(is_open)
+    version = run.store.replace("batch_rows", steps.withColumnRenamed("_period", "batch_date"))
+    steps = run.store.read("batch_rows", version).withColumnRenamed("batch_date", "_period")
+    if kept is None or kept.isEmpty():
+        base = total_parts(snapshot, APPLICATION_COLUMNS, BATCH_MEASURES)
+    else:
+        base = kept.agg(F.max_by(F.struct(*kept.columns), "_period").alias("last")).select("last.*")
+    totals = running_parts(base, steps, marks.select("_period"), BATCH_MEASURES).join(marks, "_period")
+    run.store.replace("batch_totals", totals if kept is None else kept.unionByName(totals), {"position": "feed"})
+    return from_parts(run.store.read("batch_totals"), BATCH_MEASURES, "batch_date")
 
 
 def waiver_backlog_ageing(spark: SparkSession, source_dir: str) -> DataFrame:

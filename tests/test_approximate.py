@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from dutyroll.functions.durations import elapsed_minutes
+from dutyroll.operators.analysis import approx_distinct_applicants_daily
 from dutyroll.plans import analysis_jobs as aj
 
 
@@ -29,6 +30,15 @@ def test_distinct_applicants_within_bounds(spark, folder):
             assert abs(r.distinct_users - r.exact) <= 0.05 * r.exact
 
 
+def test_distinct_applicants_on_busy_days(spark):
+    """100 days of 20,000 users each, with other users every day."""
+    filed = spark.range(2_000_000).select(
+        F.expr("timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(cast(id div 20000 as int))").alias("created_at"),
+        F.col("id").alias("user_id"))
+    worst = approx_distinct_applicants_daily(filed).agg(F.max(F.abs(F.col("distinct_users") - 20_000))).first()[0]
+    assert worst <= 0.05 * 20_000
+
+
 def test_turnaround_quantiles_rank_error(spark):
     source = data_dir("sf0.01")
     got = {r.sector_id: r for r in aj.approx_turnaround_quantiles(spark, source).collect()}

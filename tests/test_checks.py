@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from conftest import data_dir
 from golden import write_folder
 from dutyroll.functions.labels import fold_label, fold_label_py
 from dutyroll.operators.changes import current_rows
+from dutyroll.operators.forecast import waiver_cost_forecast
 from dutyroll.operators.rollups import APPLICATION_ROLLUPS, rollups_delta, signed
 from dutyroll.plans import analysis_jobs as aj
 from dutyroll.plans import ingest
@@ -85,22 +87,33 @@ def test_forecast_against_brute_force(spark):
     for sector, part in facts.groupby("sector_id", dropna=False):
         key = None if pd.isna(sector) else int(sector)
         row = got[key]
-        approved = part[part.status_id == 5]
-        quarterly = approved.groupby("q").actual_waiver_amount.apply(
-            lambda s: float(s.dropna().sum()))
+        decided = part.status_id.isin([3, 5, 6]).sum()
+        rate = (part.status_id == 5).sum() / decided if decided else 0.0
+        share = part.status_id.map(lambda status: 1.0 if status == 5 else rate if status in (1, 2, 4) else 0.0)
+        cost = part.actual_waiver_amount.astype(float).fillna(0.0) * share
+        quarterly = cost.groupby(part.q).sum()
         if len(quarterly) >= 2:
             slope, intercept = np.polyfit(quarterly.index.astype(float), quarterly.values, 1)
             trend = max(intercept + slope * next_q, 0.0)
-        elif len(quarterly) == 1:
-            trend = max(float(quarterly.iloc[0]), 0.0)
         else:
-            trend = 0.0
-        decided = part.status_id.isin([3, 5, 6]).sum()
-        rate = (part.status_id == 5).sum() / decided if decided else 0.0
+            trend = float(quarterly.iloc[0])
         open_waiver = float(part[part.status_id.isin([1, 2, 4])].actual_waiver_amount.dropna().sum())
-        assert row.trend_waiver == pytest.approx(trend, rel=1e-6, abs=1e-3)
+        assert row.trend_waiver == row.forecast_waiver == pytest.approx(trend, rel=1e-6, abs=1e-3)
         assert row.pipeline_waiver == pytest.approx(open_waiver * rate, rel=1e-9, abs=1e-6)
-        assert row.forecast_waiver == pytest.approx(trend + open_waiver * rate, rel=1e-6, abs=1e-3)
+
+
+def test_forecast_of_a_past_quarter(spark):
+    """Steady filings, of which recent ones are mostly undecided, are forecast at their settled cost."""
+    rows = []
+    for quarter in range(6):
+        undecided = {4: 30, 5: 60}.get(quarter, 0)
+        for i in range(90):
+            status = 1 if i < undecided else 5 if i % 3 else 3
+            rows.append((dt.datetime(2023 + quarter // 4, quarter % 4 * 3 + 2, 1), 1, status, Decimal(10)))
+    filed = spark.createDataFrame(rows, "created_at timestamp_ntz, sector_id int, status_id int, actual_waiver_amount decimal(18,4)")
+    sectors = spark.createDataFrame([(1, "Mining")], "id int, name string")
+    (row,) = waiver_cost_forecast(filed, sectors).collect()
+    assert row.forecast_waiver == pytest.approx(600, rel=0.01)
 
 
 def test_backfill_scans_applications_once_and_prunes(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import uuid
 from decimal import Decimal
@@ -125,3 +126,23 @@ def test_audit_finds_damage_and_mends_it(spark, source, scratch):
     assert [tuple(r) for r in upkeep_jobs.audit_stored_rollups(spark, folder, root).collect()] == [
         ("status_daily", day, 0, 0, 1)]
     assert same_rows(store.read("status_daily").collect(), table.collect())[0]
+
+
+def test_batches_go_on_from_the_last_day(spark, scratch):
+    folder = os.path.join(scratch, f"tables-{uuid.uuid4().hex[:8]}")
+    origin = data_dir("sf0.001")
+    feed = spark.read.parquet(f"{origin}/application_changes.parquet")
+    spark.read.parquet(f"{origin}/applications.parquet").write.parquet(f"{folder}/applications.parquet")
+    parts = feed.where("changed_at < '2024-08-10'"), feed.where("changed_at >= '2024-08-10'")
+    late = F.col("seq") == parts[0].agg(F.max("seq")).first()[0]
+    deliveries = [parts[0].where(~late), parts[1], parts[0].where(late)]
+    late_day = deliveries[2].select(F.to_date("changed_at")).first()[0]
+    for delivery in deliveries:
+        delivery.write.mode("append").parquet(f"{folder}/application_changes.parquet")
+        totals = change_jobs.apply_changes_in_batches(spark, folder).collect()
+    store = start_run(spark, folder, "apply_changes_in_batches").store
+    first_days = [store.read("batch_rows", v).agg(F.min("batch_date")).first()[0] for v in range(3)]
+    assert first_days[0] < first_days[1] == datetime.date(2024, 8, 10) and first_days[2] >= late_day
+    assert same_rows(totals, change_jobs.apply_changes_in_batches(spark, origin).collect())[0]
+    assert same_rows(totals, change_jobs.apply_changes_in_batches(spark, folder).collect())[0]
+    assert store.committed_versions("batch_totals") == [0, 1, 2]
