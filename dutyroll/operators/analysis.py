@@ -117,28 +117,22 @@ def _month_start(ts: str) -> Column:
 def consecutive_month_activity(applications: DataFrame, users: DataFrame) -> DataFrame:
     """Applications whose user also filed in the previous calendar month.
 
-    The filings are first reduced to distinct (user, month) pairs, so the
-    semi join probes a table of active months rather than all filings, and a
-    user with a large share of all filings adds one row per month.
+    The filings are first reduced to distinct (user, month) pairs, which take up
+    the user's attributes.  All filings are then joined once, by user and month,
+    so a user with a large share of them is spread over the months.
     """
     dated = applications.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
     active = dated.select(
         F.col("user_id").alias("_uid"), _month_start("created_at").alias("_month")
     ).distinct()
-    probe = dated.select("id", "user_id", "created_at").withColumn(
-        "_prev", F.add_months(_month_start("created_at"), -1)
-    )
-    matched = probe.join(
-        active,
-        (probe["user_id"] == active["_uid"]) & (probe["_prev"] == active["_month"]),
-        "left_semi",
-    )
     people = users.select(
-        F.col("id").alias("_user"), "user_type_id", F.col("created_at").alias("user_created_at")
-    )
-    return matched.join(people, matched["user_id"] == people["_user"], "left").select(
-        "id", "user_id", "created_at", "user_type_id", "user_created_at"
+        F.col("id").alias("_uid"), "user_type_id", F.col("created_at").alias("user_created_at")
     )
+    previous = F.add_months(_month_start("created_at"), -1)
+    return dated.select("id", "user_id", "created_at", previous.alias("_prev")).join(
+        active.join(people, "_uid", "left"),
+        (F.col("user_id") == F.col("_uid")) & (F.col("_prev") == F.col("_month")),
+    ).select("id", "user_id", "created_at", "user_type_id", "user_created_at")
 
 
 def repeat_applicant_volume(applications: DataFrame,
