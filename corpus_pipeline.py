@@ -20,7 +20,8 @@ from dutyroll.llm.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects.  Null and empty texts are scored like others."""
     model = quality_model.train_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return quality_model.score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    whole = docs.select("text", F.struct(*docs.columns).alias("document"))
+    return quality_model.score_quality(whole, model).where("predicted = 1").select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +49,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     copies = (source_mix.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
               .where("copies > 0"))
     mixed = docs.alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
-    return mixed.select("d.*", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(docs.columns)
+    return mixed.select(F.struct("d.*").alias("document"), F.explode(F.array_repeat(F.lit(0), F.col("c.copies")))).select(
+        "document.*")
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

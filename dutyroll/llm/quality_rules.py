@@ -78,7 +78,7 @@ def apply_quality_rules(documents: DataFrame) -> DataFrame:
     of eight words, fail outright.  The rest are held against the limits of their
     language and source.  A group under ``SMALL_GROUP`` documents takes the limits
     of all groups together, from the merged sketches.  Null language or source are
-    groups of their own.
+    groups of their own.  If all texts fail outright, there are no limits.
     """
     rate = lambda part, whole: F.coalesce(F.col(part) / F.nullif(F.col(whole), F.lit(0)), F.lit(0.0))
     measured = measure_texts(documents).checkpoint()
@@ -90,7 +90,7 @@ def apply_quality_rules(documents: DataFrame) -> DataFrame:
         F.count("*").alias("rows"), *(F.expr(f"kll_sketch_agg_double({name})").alias(name) for name in RATES))
         .checkpoint())
     overall = _limits(sketches.agg(F.sum("rows").alias("rows"), *(
-        F.expr(f"kll_merge_agg_double({name})").alias(name) for name in RATES)), [])
+        F.expr(f"kll_merge_agg_double({name})").alias(name) for name in RATES)).where("rows > 0"), [])
     own = _limits(sketches, ["lang", "source"]).where(F.col("rows") >= SMALL_GROUP)
     joined = (rated.alias("d")
               .join(own.alias("g"), F.col("d.lang").eqNullSafe(F.col("g.lang"))
