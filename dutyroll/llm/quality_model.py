@@ -2,7 +2,9 @@
 
 Two Zstandard dictionaries hold good and bad labelled text.  A text that is
 like the good text compresses better with the good dictionary.  The difference
-of the two sizes, per byte of text, is turned into a probability.
+of the two sizes, per byte of text, is turned into a probability.  Long texts are
+compressed in pieces, each on its own: otherwise their later parts would match
+their own beginning instead of the dictionaries, and would hardly count.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from dutyroll.llm.tables import training_rows
 DICTIONARY_BYTES = 512 << 10
 PIECE_BYTES = 800
 LEVEL = 6
+#: Bytes of text compressed at a time.
+FRAME_BYTES = 4 << 10
 MAX_TRAINING_ROWS = 12_000
 #: Bytes added to a text's length, so that very short texts stay near the base rate.
 SMOOTHING_BYTES = 30
@@ -39,7 +43,7 @@ def _sizes_with(dictionary: bytes):
     content.precompute_compress(level=LEVEL)
     compressor = zstandard.ZstdCompressor(dict_data=content, write_content_size=False, write_checksum=False,
                                           write_dict_id=False)
-    return lambda text: len(compressor.compress(text))
+    return lambda text: sum(len(compressor.compress(text[at:at + FRAME_BYTES])) for at in range(0, len(text), FRAME_BYTES))
 
 
 def size_difference(good: bytes, bad: bytes):

@@ -52,3 +52,17 @@ def test_toxic_words_are_learnt():
     model = toxicity.fit_toxicity_model(rows, [int(i % 4 == 0) for i in range(400)])
     weights = dict(zip(model.features.tolist(), model.weights.tolist()))
     assert weights[7] > 2 and all(abs(w) < 2 for f, w in weights.items() if f != 7)
+
+
+def test_long_texts_are_scored_by_all_their_parts():
+    """Made-up words of two kinds: a long text keeps the verdict of its kind, whatever it begins with."""
+    import random
+
+    draw = random.Random(0)
+    kinds = [["".join(draw.choices(letters, k=7)) for _ in range(3000)] for letters in ("abcdefghij", "klmnopqrst")]
+    write = lambda kind, words: " ".join(draw.choices(kinds[kind], k=words))
+    model = quality_model.fit_quality_model([write(i % 2, 150) for i in range(400)], [i % 2 for i in range(400)])
+    difference = quality_model.size_difference(model.good, model.bad)
+    short, long = ([difference(write(kind, words).encode()) for kind in (0, 1)] for words in (500, 250_000))
+    assert long[0] < 0.7 * short[0] < 0 < 0.7 * short[1] < long[1]
+    assert difference((write(0, 2_000) + " " + write(1, 100_000)).encode()) > 0.7 * short[1]
