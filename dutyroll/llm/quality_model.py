@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from dutyroll.llm.tables import training_rows
 
-DICTIONARY_BYTES = 512 << 10
-PIECE_BYTES = 800
+#: Room for some 350 bytes of each text if all training rows are of one kind.
+DICTIONARY_BYTES = 4 << 20
 LEVEL = 6
 #: Bytes of text compressed at a time.
 FRAME_BYTES = 4 << 10
@@ -55,10 +55,16 @@ def size_difference(good: bytes, bad: bytes):
 
 
 def _build_dictionary(texts: list[bytes]) -> bytes:
-    """A piece from the middle of each text, so long that the pieces fill the dictionary."""
-    length = max(PIECE_BYTES, DICTIONARY_BYTES // max(1, len(texts)))
-    pieces = (text[(start := max(0, (len(text) - length) // 2)):start + length] for text in texts)
-    return b"\n".join(pieces)[:DICTIONARY_BYTES]
+    """A piece from the middle of every text, all as long as the dictionary has room for; shorter texts go in whole."""
+    room, length = DICTIONARY_BYTES, 0
+    lengths = sorted(len(text) + 1 for text in texts)
+    for at, whole in enumerate(lengths):
+        length = room // (len(lengths) - at)
+        if whole > length:
+            break
+        room, length = room - whole, whole
+    length = max(0, length - 1)
+    return b"\n".join(text[(start := max(0, (len(text) - length) // 2)):start + length] for text in texts)
 
 
 def fit_logistic(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -75,7 +81,7 @@ def fit_logistic(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def fit_quality_model(texts: list[str], labels: list[int]) -> QualityModel:
-    """Build the dictionaries from all rows, and the curve from rows that their dictionaries had not seen.
+    """Build the dictionaries from a piece of every row, and the curve from rows that their dictionaries had not seen.
 
     For the curve, dictionaries of every other row measure the rows between them, and the other way round.
     """

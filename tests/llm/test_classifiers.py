@@ -66,3 +66,11 @@ def test_long_texts_are_scored_by_all_their_parts():
     short, long = ([difference(write(kind, words).encode()) for kind in (0, 1)] for words in (500, 250_000))
     assert long[0] < 0.7 * short[0] < 0 < 0.7 * short[1] < long[1]
     assert difference((write(0, 2_000) + " " + write(1, 100_000)).encode()) > 0.7 * short[1]
+
+
+def test_every_text_adds_to_the_dictionary():
+    texts = [b"%06d " % i * (1 + i % 300) for i in range(12_000)]
+    content = quality_model._build_dictionary(texts)
+    assert 0.99 * quality_model.DICTIONARY_BYTES < len(content) <= quality_model.DICTIONARY_BYTES
+    assert all(b"%06d" % i in content for i in range(12_000))
+    assert quality_model._build_dictionary([b"a", b"", b"bcd"]) == b"a\n\nbcd" and quality_model._build_dictionary([]) == b""
