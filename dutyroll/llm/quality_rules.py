@@ -3,6 +3,8 @@
 Measures of every text are summarised in quantile sketches per language and
 source.  A text is dropped when a measure lies far above what is usual for its
 own group, so a source full of tables is not judged by the limits of prose.
+Every group borrows a few documents from its source, its language and the whole:
+they decide where it has hardly any of its own, and count for little in others.
 """
 
 from __future__ import annotations
@@ -14,7 +16,10 @@ WINDOW = 8
 #: Rates that a group's limit is set for, each with the least limit it can have.
 RATES = {"symbol_rate": 0.05, "duplicate_line_rate": 0.5, "repeat_rate": 0.25, "word_length": 15.0}
 SPREADS = 6.0
-SMALL_GROUP = 200
+#: Documents that a group borrows at most from its source, from its language and from the whole, each.
+BORROWED = 20
+#: Evenly spaced quantiles that stand for the values in a sketch.
+QUANTILES = 40
 
 
 def _bind(value: Column, body) -> Column:
@@ -62,13 +67,51 @@ def measure_texts(documents: DataFrame) -> DataFrame:
             F.size(F.array_distinct(w)) < F.size(w), _repeated_words(w)).otherwise(F.lit(0).cast("long")))
         .alias("n_repeat_words"))
 
-def _limits(groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Upper limits from the sketches: the upper quartile and some multiples of the spread above it."""
-    def limit(name: str, least: float) -> Column:
-        low, high = (F.expr(f"kll_sketch_get_quantile_double({name}, {q}D)") for q in (0.25, 0.75))
-        return F.greatest(high + SPREADS * (high - low), F.lit(least)).alias(f"{name}_limit")
 
-    return groups.select(*keys, "rows", *(limit(name, least) for name, least in RATES.items()))
+def _values(groups: DataFrame, keys: list[str], level: str, most: int | None = None) -> DataFrame:
+    """The sketched values of each group as column ``level``, with weights that add up to its documents, or ``most``."""
+    ranks = ", ".join(f"{(i + 0.5) / QUANTILES}D" for i in range(QUANTILES))
+    documents = F.least(F.col("rows"), F.lit(most)) if most else F.col("rows")
+
+    def weighted(name: str) -> Column:
+        return F.transform(F.expr(f"kll_sketch_get_quantile_double({name}, array({ranks}))"), lambda value: F.struct(
+            value.alias("value"), (documents / QUANTILES).alias("weight"))).alias(name)
+
+    return groups.select(*(F.col(key).alias(f"{level}_{key}") for key in keys), F.struct(*map(weighted, RATES)).alias(level))
+
+
+def _upper_limit(values: Column, least: float) -> Column:
+    """The upper quartile of weighted values and some multiples of the spread above it."""
+    def quartiles(ordered: Column) -> Column:
+        total = F.aggregate(ordered, F.lit(0.0), lambda s, v: s + v["weight"])
+        start = F.struct(total.alias("total"), F.lit(0.0).alias("sum"), F.lit(None).cast("double").alias("low"),
+                         F.lit(None).cast("double").alias("high"))
+
+        def step(s: Column, v: Column) -> Column:
+            reached = s["sum"] + v["weight"]
+            first = lambda known, share: F.coalesce(known, F.when(reached >= share * s["total"], v["value"]))
+            return F.struct(s["total"].alias("total"), reached.alias("sum"), first(s["low"], 0.25).alias("low"),
+                            first(s["high"], 0.75).alias("high"))
+
+        return F.aggregate(ordered, start, step, lambda s: s["high"] + SPREADS * (s["high"] - s["low"]))
+
+    return F.greatest(_bind(F.sort_array(values), quartiles), F.lit(least))
+
+
+def _limits(sketches: DataFrame) -> DataFrame:
+    """Upper limits for each language and source, from its own documents and the borrowed ones."""
+    def merged(*keys: str) -> DataFrame:
+        return sketches.groupBy(*keys).agg(F.sum("rows").alias("rows"), *(
+            F.expr(f"kll_merge_agg_double({name})").alias(name) for name in RATES)).where("rows > 0")
+
+    levels = (_values(sketches, ["lang", "source"], "own")
+              .join(_values(merged("source"), ["source"], "alike", BORROWED),
+                    F.col("own_source").eqNullSafe(F.col("alike_source")))
+              .join(_values(merged("lang"), ["lang"], "spoken", BORROWED), F.col("own_lang").eqNullSafe(F.col("spoken_lang")))
+              .join(F.broadcast(_values(merged(), [], "whole", BORROWED))))
+    return levels.select(F.col("own_lang").alias("lang"), F.col("own_source").alias("source"), *(
+        _upper_limit(F.concat(*(F.col(level)[name] for level in ("own", "alike", "spoken", "whole"))), least)
+        .alias(f"{name}_limit") for name, least in RATES.items()))
 
 
 def apply_quality_rules(documents: DataFrame) -> DataFrame:
@@ -76,9 +119,8 @@ def apply_quality_rules(documents: DataFrame) -> DataFrame:
 
     Texts under 20 words, or with over 30 words in 100 inside repeated windows
     of eight words, fail outright.  The rest are held against the limits of their
-    language and source.  A group under ``SMALL_GROUP`` documents takes the limits
-    of all groups together, from the merged sketches.  Null language or source are
-    groups of their own.  If all texts fail outright, there are no limits.
+    language and source, set in the same way for groups of any size.  Null language
+    or source are groups of their own.
     """
     rate = lambda part, whole: F.coalesce(F.col(part) / F.nullif(F.col(whole), F.lit(0)), F.lit(0.0))
     measured = measure_texts(documents).checkpoint()
@@ -89,17 +131,12 @@ def apply_quality_rules(documents: DataFrame) -> DataFrame:
     sketches = (rated.where(~F.col("base_failed")).groupBy("lang", "source").agg(
         F.count("*").alias("rows"), *(F.expr(f"kll_sketch_agg_double({name})").alias(name) for name in RATES))
         .checkpoint())
-    overall = _limits(sketches.agg(F.sum("rows").alias("rows"), *(
-        F.expr(f"kll_merge_agg_double({name})").alias(name) for name in RATES)).where("rows > 0"), [])
-    own = _limits(sketches, ["lang", "source"]).where(F.col("rows") >= SMALL_GROUP)
-    joined = (rated.alias("d")
-              .join(own.alias("g"), F.col("d.lang").eqNullSafe(F.col("g.lang"))
-                    & F.col("d.source").eqNullSafe(F.col("g.source")), "left")
-              .join(F.broadcast(overall.alias("a")), F.lit(True), "left"))
+    joined = rated.alias("d").join(
+        _limits(sketches).alias("g"), F.col("d.lang").eqNullSafe(F.col("g.lang"))
+        & F.col("d.source").eqNullSafe(F.col("g.source")), "left")
     usual = F.lit(True)
     for name in RATES:
-        limit = F.coalesce(F.col(f"g.{name}_limit"), F.col(f"a.{name}_limit"))
-        usual = usual & F.coalesce(F.col(f"d.{name}") <= limit, F.lit(True))
+        usual = usual & F.coalesce(F.col(f"d.{name}") <= F.col(f"g.{name}_limit"), F.lit(True))
     return joined.select(*(F.col(f"d.{c}") for c in (
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")),
         (~F.col("base_failed") & usual).alias("kept"))

@@ -66,6 +66,18 @@ def test_limits_follow_the_source(spark):
     assert apply_quality_rules(docs.limit(0)).count() == 0
 
 
+def test_small_sources_have_limits_of_their_own(spark):
+    """Tables, and text with few spaces, stay in sources of any size; one such text among prose does not."""
+    kinds = {"prose": " ".join(f"w{i}" for i in range(40)), "tables": " | ".join(f"w{i}" for i in range(40)),
+             "long words": " ".join(f"{i:020d}" for i in range(40))}
+    sizes = [("prose", "big", 3000), ("tables", "t150", 150), ("tables", "t15", 15), ("long words", "l150", 150),
+             ("prose", "p15", 15), ("tables", "p15", 1), ("tables", "single", 1), ("long words", "big", 1)]
+    rows = [(f"{kind} in {source}", f"{kinds[kind]} {i}", source) for kind, source, count in sizes for i in range(count)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string").withColumn("lang", F.lit("en"))
+    dropped = Counter(r.doc_id for r in apply_quality_rules(docs).where("NOT kept").collect())
+    assert dropped == {"tables in p15": 1, "tables in single": 1, "long words in big": 1}
+
+
 def test_mix_meets_targets(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     mixed = mix_sources(docs).checkpoint()
