@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -39,7 +39,9 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 #: ``name = value``, ``name: value``, ``"name": "value"``, ``name := value`` or ``name => value``.
 _ASSIGNMENT = re.compile(r"""(?<![\w.$-])(?P<name>[A-Za-z_][\w.-]*+)["']?\]?[ \t]*+(?:=>|:=|=(?!=)|:(?![:/]))[ \t]*+
-    (?P<value>"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|[^\s"',;(){}\[\]<>]++)""", re.VERBOSE | re.ASCII)
+    (?P<value>"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|\$\{[A-Za-z_][\w.-]*+\}|[^\s"',;(){}\[\]<>]++)""", re.VERBOSE | re.ASCII)
+#: ``$NAME`` or ``${NAME}``.
+_REFERENCE = re.compile(r"\$(?:([A-Za-z_]\w*)|\{([A-Za-z_][\w.-]*)\})", re.ASCII)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 #: How strongly each part of a name suggests a secret.
 NAME_SCORES = {
@@ -70,23 +72,47 @@ def literal_score(literal: str) -> float:
 
 
 def _follow_constants(text: str) -> Iterator[Span]:
-    """Literals whose name, or a name they are passed on to, is sensitive."""
-    literals: dict[str, tuple[int, int]] = {}
-    found: dict[tuple[int, int], float] = {}
-    for match in _ASSIGNMENT.finditer(text):
-        name, value = match["name"], match["value"]
+    """Literals whose name, or a name they are passed on to, is sensitive.
+
+    A name stands for its last value before the place of use or, if it has none there, for all its later ones.
+    """
+    assignments = list(_ASSIGNMENT.finditer(text))
+    scores = [name_score(match["name"]) for match in assignments]
+    if not any(scores):
+        return
+    named: dict[str, list[int]] = defaultdict(list)
+    for number, match in enumerate(assignments):
+        named[match["name"]].append(number)
+    last: dict[str, int] = {}
+    literals: dict[int, tuple[int, int]] = {}
+    sources: dict[int | str, list[int | str]] = dict(named)
+    for number, match in enumerate(assignments):
         start, end = match.span("value")
-        if value[0] in "\"'":
-            place = (start + 1, end - 1)
-        elif value in literals:
-            place = literals[value]
-        else:
-            place = (start, end)
-        literals[name] = place
-        found[place] = max(found.get(place, 0.0), name_score(name))
-    for (start, end), score in found.items():
-        if score and score + literal_score(text[start:end]) >= THRESHOLD:
-            yield Span(start, end, "literal")
+        quoted = text[start] in "\"'"
+        if quoted:
+            start, end = start + 1, end - 1
+        reference = _REFERENCE.fullmatch(text, start, end)
+        name = reference[1] or reference[2] if reference else None if quoted else match["value"]
+        if name in last:
+            sources[number] = [last[name]]
+        elif name in named:
+            sources[number] = [name]
+        if number not in sources or not reference and name not in last:
+            literals[number] = (start, end)
+        last[match["name"]] = number
+    reached: set[int | str] = set()
+    for first in sorted(range(len(scores)), key=lambda number: -scores[number]):
+        open_ends: list[int | str] = [first] if scores[first] else []
+        while open_ends:
+            at = open_ends.pop()
+            if at in reached:
+                continue
+            reached.add(at)
+            open_ends += sources.get(at, ())
+            if at in literals:
+                start, end = literals[at]
+                if scores[first] + literal_score(text[start:end]) >= THRESHOLD:
+                    yield Span(start, end, "literal")
 
 
 def find_secrets(text: str | None) -> list[Span]:

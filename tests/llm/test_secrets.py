@@ -37,6 +37,15 @@ def test_constants_are_followed():
     assert not find_secrets('title = "hunter2xyz99"')
 
 
+def test_references_are_followed():
+    for use in ("PASSWORD=$X", "PASSWORD=${X}", 'export PASSWORD="${X}"', "Y=$X\nPASSWORD=$Y", "password = X"):
+        for text in (f'X="hunter2xyz99"\n{use}', f'{use}\nX="hunter2xyz99"', f"X=$X\n{use}\nX=hunter2xyz99"):
+            assert "hunter2xyz99" not in redact(text), text
+    assert "hunter2xyz99" not in redact("PASSWORD=$X\nX=$Y\nY=$X\nX=hunter2xyz99")
+    assert "hunter2xyz99" in redact("TITLE=$X\nX=hunter2xyz99")
+    assert [s.kind for s in find_secrets("pwd = hunter2xyz99\nhunter2xyz99 = 1")] == ["literal"]
+
+
 def test_names():
     assert name_score("clientSecret") == name_score("DB_PASSWORD") == 1 and name_score("password_length") == 0
 
