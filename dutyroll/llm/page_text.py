@@ -24,7 +24,7 @@ from dutyroll.llm.page_labels import labelled_pages
 #: Elements whose content is no markup and no text of the page; without an end they take the rest.
 _SKIPPED = "script|style|noscript|iframe|title|textarea"
 #: Elements whose text is not shown, or belongs to a control.
-HIDDEN = {"<template>", "<svg>", "<math>", "<object>", "<select>", "<button>", "<canvas>"}
+HIDDEN = {"<template>", "<svg>", "<object>", "<select>", "<button>", "<canvas>"}
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z) | <(?P<skipped>{_SKIPPED})\b(?:[^>]*+>)(?:.*?</(?P=skipped)\s*>|.*\Z)
     | <(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^"'>]|"[^"]*+"|'[^']*+')*+)(?:>|\Z)
@@ -33,7 +33,10 @@ _CONTEXT = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements that stand inside a line of text and don't end a block.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
-             "strike strong sub sup time tt u var wbr".split())
+             "strike strong sub sup time tt u var wbr "
+             "math annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded "
+             "mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder "
+             "munderover none semantics".split())
 VOID = set("area base col embed hr img input link meta param source track wbr br".split())
 #: Elements that an opening tag of the same kind closes.
 CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}

@@ -89,3 +89,8 @@ def test_articles_of_the_page_table(spark):
     for row in spark.read.parquet(f"{data_dir('sf0.001')}/pages.parquet").collect():
         article = re.search("<article>.*?</article>", row.html, re.DOTALL)[0]
         assert main_text(row.html, model) == "\n\n".join(b.text for b in cut_blocks(article))
+
+
+def test_formulas_stay_in_their_paragraph():
+    page = "<p>Let <math><mrow><mi>x</mi><mo>=</mo><msup><mn>3</mn><mi>k</mi></msup></mrow></math> be odd.</p><p>Next</p>"
+    assert [b.text for b in cut_blocks(page)] == ["Let x=3k be odd.", "Next"]
