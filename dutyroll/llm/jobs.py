@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dutyroll.llm import (page_text, piece_tokens, quality_model, quality_rules, secret_scan, shingle_join, source_mix,
-                          toxicity)
+from dutyroll.llm import (page_text, piece_tokens, quality_model, quality_rules, secret_scan, sharding, shingle_join,
+                          source_mix, toxicity)
 from dutyroll.llm.tables import is_held_out, read_table
 
 PIECE_FILE = "piece_bpe_32k.model"
@@ -69,3 +69,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of every page."""
     return page_text.extract_pages(read_table(spark, folder, "pages"))
+
+
+def even_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Put every document into one of 16 shards whose numbers of documents differ by one at most."""
+    sharded = sharding.shard_documents(read_table(spark, folder, "documents"))
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def write_and_read(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared checkpoint folder and read them from there.
+
+    Unlike ``checkpoint()``, which keeps the planner's old estimate of their size, this gives
+    the planner the true size.  Loops that join their own results need it: estimates would be
+    multiplied in each round.
+    """
+    spark = rows.sparkSession
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = f"{folder}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def is_held_out(doc_id) -> F.Column:
     """True for the fifth of the documents whose labels no model may learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
