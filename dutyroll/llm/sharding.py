@@ -17,6 +17,8 @@ from dutyroll.llm.row_numbers import number_rows
 from dutyroll.llm.tables import write_and_read
 
 MAX_ROUNDS = 16
+#: Copies of a text that are looked up together.
+BLOCK = 1000
 #: Share of its size that a shard may be overfull between rounds, so that full shards can swap copies.
 SLACK = 0.02
 
@@ -103,17 +105,20 @@ def shard_documents(documents: DataFrame, shards: int = 16) -> DataFrame:
     numbered = number_rows(plain, ["link"], ["doc_id"], "nth").checkpoint()
     total = numbered.count()
     start = F.pmod(F.xxhash64("doc_id", "nth"), F.lit(shards)).cast("int")
-    copied = numbered.groupBy("link").agg(F.count(F.lit(1)).alias("all")).where("all > 1").select("link")
-    cells = write_and_read(numbered.join(copied, "link", "left_semi").groupBy("link", start.alias("shard")).agg(
-        F.count(F.lit(1)).alias("copies")))
+    copies = numbered.groupBy("link", start.alias("shard")).agg(F.count(F.lit(1)).alias("copies"))
+    in_all = F.sum("copies").over(Window.partitionBy("link"))
+    cells = write_and_read(copies.withColumn("all", in_all).where("all > 1").drop("all"))
     parts = _propagate(cells, total, shards).groupBy("link").agg(
-        F.array_sort(F.collect_list(F.struct("shard", "copies"))).alias("parts"))
+        F.array_sort(F.collect_list(F.struct("shard", "copies"))).alias("parts"), F.sum("copies").alias("all"))
     # The first copies of a text go to its first shard, and so on; documents without a copy belong to none yet.
     free = F.lit(shards)
     ends = F.transform("parts", lambda p, i: F.struct(p["shard"].alias("shard"), F.aggregate(
         F.slice("parts", 1, i + 1), F.lit(0).cast("long"), lambda sum, q: sum + q["copies"]).alias("end")))
     home = F.get(F.filter("ends", lambda p: F.col("nth") < p["end"]), F.lit(0))["shard"]
-    settled = numbered.join(parts.select("link", ends.alias("ends")), "link", "left").select(
+    # Blocks spread the copies of a frequent text over many tasks.
+    blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("all") - 1) / BLOCK))).alias("block")
+    settled = numbered.withColumn("block", F.floor(F.col("nth") / BLOCK)).join(
+        parts.select("link", ends.alias("ends"), blocks), ["link", "block"], "left").select(
         *numbered.columns, F.coalesce(home, free).alias("home"))
     ranked = number_rows(settled, ["home"], ["link", "nth"], "rank")
     return _fill_up(ranked, total, shards)
