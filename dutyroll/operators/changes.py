@@ -64,6 +64,13 @@ def valid_changes(feed: DataFrame) -> DataFrame:
     return valid_rows(feed).dropDuplicates(["seq"])
 
 
+def stamped_images(feed: DataFrame) -> DataFrame:
+    """All rows that valid changes took away or wrote, each with the time of its change."""
+    before, after = F.when(F.col("op") != "I", F.col("before")), F.when(F.col("op") != "D", F.col("after"))
+    return valid_rows(feed).select("changed_at", F.explode(F.array(before, after)).alias("image")).where(
+        F.col("image").isNotNull()).select("changed_at", "image.*")
+
+
 def latest_changes(feed: DataFrame, before: Column | None = None) -> DataFrame:
     """Per id, the valid change of highest seq: ``id, seq, op, after``.
 

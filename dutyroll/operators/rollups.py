@@ -11,14 +11,14 @@ Stored state is one table for any set of rollups: ``rollup, created_date,
 dim_id``, ``rows`` (the signed row count) and, per source amount, the exact
 sum ``s_<amount>`` and the count of non-NULL amounts ``n_<amount>``.  The
 counts tell when a retraction has emptied a group or left it with only NULL
-amounts.  Several rollups of one source are computed in one pass over it.
+amounts.  ``updated_at`` is the time of the last change that touched the group,
+NULL if none did.  Several rollups of one source are computed in one pass over it.
 :func:`publish` turns state into a public table: measures, calendar columns
 and lookup labels.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -166,7 +166,9 @@ def signed(rows: DataFrame, sign: int | Column = 1) -> DataFrame:
 # Amount sums and their non-NULL counts are kept per source amount.
 AMOUNTS = {"shipping": "total_shipping_amount", "waiver": "actual_waiver_amount"}
 STATE_KEYS = ["rollup", "created_date", "dim_id"]
-STATE_COLUMNS = STATE_KEYS + ["rows"] + [f"{p}_{a}" for a in AMOUNTS for p in ("s", "n")]
+STATE_COLUMNS = STATE_KEYS + ["rows"] + [f"{p}_{a}" for a in AMOUNTS for p in ("s", "n")] + ["updated_at"]
+# Users with more applications than this are joined to their type apart from the others.
+LARGE_FILER = 1_000_000
 
 
 def _amount_key(column: str) -> str:
@@ -196,97 +198,86 @@ def _sum_states() -> list[Column]:
             F.sum(f"s_{key}").cast(MONEY_SUM).alias(f"s_{key}"),
             F.sum(f"n_{key}").cast("bigint").alias(f"n_{key}"),
         ]
-    return aggs
+    return aggs + [F.max("updated_at").alias("updated_at")]
 
 
 def _branch(spec: RollupSpec) -> Column:
-    """The (rollup, key) a source row contributes to under ``spec``, or NULL."""
-    if spec.via_user:
-        key = F.col("user_id")
-    elif spec.dimension:
-        key = F.col(spec.dimension).cast("bigint")
-    else:
-        key = F.lit(None).cast("bigint")
-    branch = F.struct(F.lit(spec.name).alias("rollup"), key.alias("key"))
+    """The (rollup, member) a source row contributes to under ``spec``, or NULL."""
+    member = F.col(spec.dimension).cast("int") if spec.dimension else F.lit(None).cast("int")
+    branch = F.struct(F.lit(spec.name).alias("rollup"), member.alias("dim_id"))
     if spec.only_status is not None:
         return F.when(F.col("status_id") == F.lit(spec.only_status), branch)
     return branch
 
 
-def rollups_delta(specs: list[RollupSpec], signed_rows: DataFrame,
-                  users: DataFrame | None = None,
-                  stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def with_user_types(applications: DataFrame, users: DataFrame) -> DataFrame:
+    """Append the ``user_type_id`` of the filing user, NULL for unknown users."""
+    types = users.select(F.col("id").alias("_uid"), "user_type_id")
+    return applications.join(types, F.col("user_id") == F.col("_uid"), "left").drop("_uid")
+
+
+def with_user_types_of_all(applications: DataFrame, users: DataFrame) -> DataFrame:
+    """As :func:`with_user_types`, for a whole table in which some users file a large share of the rows.
+
+    The applications of one user would all meet in one task.  Users with more than
+    ``LARGE_FILER`` applications are few, at most one for each so many rows: their types are
+    broadcast, and their applications are dealt out by application id instead.
+    """
+    large = applications.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > LARGE_FILER).select(
+        F.col("user_id").alias("_large"))
+    types = users.select(F.col("id").alias("_uid"), "user_type_id", F.lit(0).alias("_in"))
+    large = large.join(types, F.col("_large") == F.col("_uid"), "left").select("_large", F.col("user_type_id").alias("_type"))
+    rows = applications.join(F.broadcast(large), F.col("user_id") == F.col("_large"), "left").withColumn(
+        "_part", F.when(F.col("_large").isNull(), 0).otherwise(1 + F.pmod("id", F.lit(1000))).cast("int"))
+    joined = rows.join(types, (F.col("user_id") == F.col("_uid")) & (F.col("_part") == F.col("_in")), "left")
+    return joined.select(*[rows[c] for c in applications.columns], F.coalesce("_type", "user_type_id").alias("user_type_id"))
+
+
+def rollups_delta(specs: list[RollupSpec], signed_rows: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """State rows of several rollups of one source from one pass over ``signed_rows``.
 
     Each row fans out to the rollups it belongs to and is summed per
-    (rollup, day, key) in the same stage, so the source is scanned once and
-    only partial aggregates are shuffled, however many rollups there are.
+    (rollup, day, member) in the same stage, so the source is scanned once and
+    only small partial aggregates are shuffled, however many rollups there are.
     The status filter of an approved-only rollup applies to each image on its
     own, which retracts an approval when a row leaves the status.
 
-    A rollup keyed by the filing user's type is first summed per (day, user)
-    and only then joined to ``users``: the join sees one row per active user
-    and day, so a user with a large share of all filings does not concentrate
-    in one join task.  When rollups of both kinds are asked for, the partial
-    aggregate feeds two branches; ``stage`` (e.g. write and read back) makes
-    it materialize once, otherwise each branch scans the source itself.
+    A rollup by the filing user's type looks the types up in ``users``, unless the rows
+    have them already.
     """
     if not specs:
         raise ValueError("no rollups given")
-    branches = F.array(*[_branch(spec) for spec in specs])
-    needed = {"status_id", "user_id", "created_at", SIGN, *AMOUNTS.values()}
-    needed |= {spec.dimension for spec in specs if spec.dimension and not spec.via_user}
+    needed = {"status_id", "created_at", SIGN, *AMOUNTS.values(), *[spec.dimension for spec in specs if spec.dimension]}
+    by_user = any(spec.via_user for spec in specs)
+    if by_user and "user_type_id" not in signed_rows.columns:
+        if users is None:
+            raise ValueError("rollups by user type need the users table")
+        signed_rows = with_user_types(signed_rows, users)
     present = [c for c in signed_rows.columns if c in needed]
     fanned = signed_rows.select(*present).select(
         day_of("created_at").alias("created_date"),
         SIGN,
         *[F.col(a) for a in AMOUNTS.values() if a in present],
-        F.explode(branches).alias("_b"),
+        F.explode(F.array(*[_branch(spec) for spec in specs])).alias("_b"),
     ).where(F.col("_b").isNotNull())
     for amount in AMOUNTS.values():
         if amount not in present:
             fanned = fanned.withColumn(amount, F.lit(None).cast(MONEY))
-    partial = fanned.groupBy(
-        F.col("_b.rollup").alias("rollup"), "created_date", F.col("_b.key").alias("key")
-    ).agg(*_sum_signed_rows())
-    by_user = [spec.name for spec in specs if spec.via_user]
-    if not by_user:
-        return partial.withColumn("dim_id", F.col("key").cast("int")).select(STATE_COLUMNS)
-    if stage is not None and len(by_user) < len(specs):
-        partial = stage(partial)
-    direct = partial.where(~F.col("rollup").isin(*by_user)).withColumn(
-        "dim_id", F.col("key").cast("int")
-    )
-    if users is None:
-        raise ValueError("rollups by user type need the users table")
-    types = users.select(F.col("id").alias("_uid"), F.col("user_type_id").alias("dim_id"))
-    per_user = partial.where(F.col("rollup").isin(*by_user))
-    typed = per_user.join(types, per_user["key"] == types["_uid"], "left").groupBy(
-        *STATE_KEYS
-    ).agg(*_sum_states())
-    return direct.select(STATE_COLUMNS).unionByName(typed.select(STATE_COLUMNS))
+    return fanned.groupBy("_b.rollup", "created_date", "_b.dim_id").agg(*_sum_signed_rows()).withColumn(
+        "updated_at", F.lit(None).cast("timestamp_ntz")).select(STATE_COLUMNS)
 
 
-def touched_keys(specs: list[RollupSpec], images: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """State keys that changed rows belong to, each with the last ``changed_at`` as ``updated_at``.
-
-    As in :func:`rollups_delta`, rows are summed up by user before they meet ``users``.
-    """
-    touched = images.select(
+def touched_state(specs: list[RollupSpec], images: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """State rows without content that carry the last ``changed_at`` of each group that changed rows belong to."""
+    if any(spec.via_user for spec in specs):
+        images = with_user_types(images, users)
+    stamps = images.select(
         day_of("created_at").alias("created_date"), "changed_at",
         F.explode(F.array(*[_branch(spec) for spec in specs])).alias("_b"),
-    ).where(F.col("_b").isNotNull()).groupBy(
-        F.col("_b.rollup").alias("rollup"), "created_date", F.col("_b.key").alias("key")
-    ).agg(F.max("changed_at").alias("updated_at"))
-    by_user = [spec.name for spec in specs if spec.via_user]
-    direct = touched.where(~F.col("rollup").isin(*by_user)) if by_user else touched
-    keyed = direct.withColumn("dim_id", F.col("key").cast("int")).select(*STATE_KEYS, "updated_at")
-    if not by_user:
-        return keyed
-    types = users.select(F.col("id").alias("key"), F.col("user_type_id").alias("dim_id"))
-    typed = touched.where(F.col("rollup").isin(*by_user)).join(types, "key", "left").groupBy(*STATE_KEYS).agg(
-        F.max("updated_at").alias("updated_at"))
-    return keyed.unionByName(typed)
+    ).where(F.col("_b").isNotNull()).groupBy("_b.rollup", "created_date", "_b.dim_id").agg(
+        F.max("changed_at").alias("updated_at"))
+    empty = [F.lit(0).cast(MONEY_SUM if c.startswith("s_") else "bigint").alias(c) for c in STATE_COLUMNS[3:-1]]
+    return stamps.select(*STATE_KEYS, *empty, "updated_at")
 
 
 def rollup_delta(spec: RollupSpec, signed_rows: DataFrame, users: DataFrame | None = None) -> DataFrame:
@@ -296,6 +287,8 @@ def rollup_delta(spec: RollupSpec, signed_rows: DataFrame, users: DataFrame | No
 
 def backfill_state(spec: RollupSpec, facts: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """State of ``spec`` over a snapshot of its source table."""
+    if spec.via_user:
+        facts = with_user_types_of_all(facts, users)
     return rollup_delta(spec, signed(facts, 1), users)
 
 
@@ -304,7 +297,8 @@ def merge_state(spec: RollupSpec | None, state: DataFrame, delta: DataFrame,
     """Add ``delta`` to ``state`` key by key (an additive upsert).
 
     New keys are created, existing keys are summed.  Under the net policy a
-    group whose row count returns to zero is removed (``keep_empty=False``);
+    group whose row count returns to zero is removed (``keep_empty=False``), unless
+    it has a stamp, which tells copies of the rollup to remove it too;
     the original trigger rules keep every key once it exists.  ``spec`` is
     unused: states of several rollups merge the same way.
     """
@@ -315,7 +309,7 @@ def merge_state(spec: RollupSpec | None, state: DataFrame, delta: DataFrame,
         .agg(*_sum_states())
     )
     if not keep_empty:
-        merged = merged.where(F.col("rows") != 0)
+        merged = merged.where((F.col("rows") != 0) | F.col("updated_at").isNotNull())
     return merged
 
 

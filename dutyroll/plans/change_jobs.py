@@ -29,9 +29,10 @@ from dutyroll.operators.rollups import (
     spec_state,
 )
 from dutyroll.plans.context import start_run
-from dutyroll.plans.ingest import check_unique_key
+from dutyroll.plans.ingest import check_columns_of_files, check_unique_key
 from dutyroll.plans.maintain import RollupMaintainer
 from dutyroll.plans.report_jobs import write_figures
+from dutyroll.sources.readers import table_path
 from dutyroll.sources.schemas import APPLICATION_COLUMNS, LOOKUPS, MONEY_SUM, MONEY_TOTAL, USER_COLUMNS
 from dutyroll.sources.tables import SourceTables
 
@@ -285,8 +286,9 @@ def refresh_dashboard(spark: SparkSession, source_dir: str, root: str | None = N
     maintainer = RollupMaintainer(run.store, run.tables)
     if maintainer.latest_version() < 0:
         for table in ("applications", "users", *LOOKUPS.values()):
+            check_columns_of_files(spark, table_path(source_dir, table), run.tables.read(table).columns)
             check_unique_key(run.tables.read(table), table)
-    version = maintainer.apply_feeds(run.tables.application_changes, run.tables.user_changes)
+    version = maintainer.apply_feeds()
     # Figures read the maintained rollups rather than rebuilding them.
     rollups = {name: maintainer.rollup(name, version) for name in
                ("status_daily", "sector_approved_daily", "sector_daily", "user_type_daily")}

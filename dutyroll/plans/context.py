@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from dutyroll.plans.store import TableStore, files_digest, job_root
+from dutyroll.plans.store import TableStore, job_root
+from dutyroll.sources.files import files_digest
 from dutyroll.sources.readers import table_path
 from dutyroll.sources.schemas import LOOKUPS
 from dutyroll.sources.tables import SourceTables

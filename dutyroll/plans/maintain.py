@@ -3,16 +3,23 @@
 State lives in a :class:`~dutyroll.plans.store.TableStore`:
 
 * ``applications_state`` / ``users_state``: current facts, merge-on-read.
-  Version 0 is the source snapshot, committed by reference without a copy;
-  each later version is a small overlay of the rows its batch wrote, with
-  the seq that wrote them and tombstones for deleted ids.  The facts at a
-  version are the base plus its overlays, the highest seq winning per id.
-  A batch therefore writes only what it changed, never the whole facts, and
-  finds the rows it replaces with a semi join on its own ids.  Every
-  ``compact_every`` layers the overlays are folded into a new base.
+  Version 0 is the source snapshot; each later version is a small overlay of
+  the rows its batch wrote, with the seq that wrote them and tombstones for
+  deleted ids.  The facts at a version are the base plus its overlays, the
+  highest seq winning per id.  A batch therefore writes only what it changed,
+  never the whole facts.  Every ``compact_every`` overlays are folded into one,
+  and every ``compact_every`` of those again, so a row is rewritten a few times
+  at most and a batch meets few layers.
 * ``rollup_state``: the state of all kept rollups in one table, partitioned
   by rollup, so a batch updates every rollup with one aggregation and one
-  write, and a reader of one rollup prunes to its partition.
+  write, and a reader of one rollup prunes to its partition.  Its rows keep the
+  time of the last change that touched them, also when a group is empty again.
+* ``feed_files``: the files that the batches so far were made of.
+
+A batch finds the rows that it replaces by their ids.  Batch jobs commit the
+snapshot by reference, without a copy, and scan it for them.  With ``by_id``, for
+streams of many small batches, the snapshot is copied once into folders by range
+of ids, and a batch reads only the folders that its ids lie in.
 
 Version ``n`` applies one batch of changes to version ``n - 1`` of every
 table.  Each version is computed only from committed earlier versions, so a
@@ -28,7 +35,9 @@ lineage, and the rollup delta and the next facts state are derived from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dutyroll.operators import changes as ch
@@ -39,8 +48,12 @@ from dutyroll.operators.rollups import (
     publish,
     rollups_delta,
     signed,
+    touched_state,
+    with_user_types_of_all,
 )
-from dutyroll.plans.store import TableStore, files_digest
+from dutyroll.plans.ledger import FeedLedger
+from dutyroll.plans.store import TableStore
+from dutyroll.sources.files import files_digest
 from dutyroll.sources.readers import conform, table_path
 from dutyroll.sources.schemas import APPLICATION_COLUMNS, APPLICATION_SCHEMA, USER_COLUMNS, USER_SCHEMA
 from dutyroll.sources.tables import SourceTables
@@ -48,6 +61,11 @@ from dutyroll.sources.tables import SourceTables
 ROLLUP_STATE = "rollup_state"
 # Largest number of changed ids per batch that is broadcast (8 bytes each).
 BROADCAST_MAX_IDS = 1_000_000
+# Rows of the facts in one folder, when they are stored by id.
+FOLDER_ROWS = 1_000_000
+# A batch that touches more folders than this reads all of them.
+MAX_FOLDERS = 10_000
+ID_RANGE = "id_range"
 FACTS = {
     "applications": ("applications_state", "application_transitions",
                      "application_changes_quarantine", APPLICATION_COLUMNS, APPLICATION_SCHEMA),
@@ -60,10 +78,10 @@ class SnapshotChanged(RuntimeError):
 
 
 def source_delta(specs: list[RollupSpec], old_rows: DataFrame, new_rows: DataFrame,
-                 users: DataFrame | None, stage=None) -> DataFrame:
+                 users: DataFrame | None) -> DataFrame:
     """Net delta of several rollups of one source: retract old rows, add new rows."""
     rows = signed(old_rows, -1).unionByName(signed(new_rows, 1))
-    return rollups_delta(specs, rows, users, stage)
+    return rollups_delta(specs, rows, users)
 
 
 class RollupMaintainer:
@@ -76,8 +94,9 @@ class RollupMaintainer:
     def __init__(self, store: TableStore, tables: SourceTables,
                  specs: list[RollupSpec] | None = None,
                  sources: tuple[str, ...] | None = None,
-                 compact_every: int = 50):
+                 compact_every: int = 20, by_id: bool = False):
         self.compact_every = compact_every
+        self.by_id = by_id
         self.store = store
         self.tables = tables
         self.spark: SparkSession = store.spark
@@ -85,45 +104,31 @@ class RollupMaintainer:
         self.sources = set(sources or ()) | {s.source for s in self.specs}
         self.user_types = tables.users
 
-    def _stager(self, version: int, source: str):
-        """Materialize a partial aggregate once, as a table of this version."""
-        table = f"{source}_partial_rollups"
-
-        def stage(df: DataFrame) -> DataFrame:
-            if not self.store.is_committed(table, version):
-                self.store.write(table, df, version)
-            return self.store.read(table, version)
-
-        return stage
-
     def specs_of(self, source: str) -> list[RollupSpec]:
         return [s for s in self.specs if s.source == source]
 
-    def _layers(self, source: str, version: int) -> list[DataFrame]:
-        """Base and overlays making up the facts of ``source`` at ``version``."""
+    def _layers(self, source: str, version: int, after: int = -1) -> list[DataFrame]:
+        """Layers of the facts of ``source`` at ``version``, newest first; the last one is the base.
+
+        Only layers that begin after version ``after`` are given.
+        """
         table, _, _, _, schema = FACTS[source]
-        layers, seen = [], set()
-        v = version
-        while v >= 0:
-            meta = self.store.metadata(table, v)
-            if meta["path"] not in seen:
-                seen.add(meta["path"])
-                df = self.store.read(table, v)
-                if ch.APPLIED_SEQ not in df.columns:
-                    df = ch.snapshot_state(conform(df, schema, source))
-                layers.append(df)
-            if meta.get("base", v == 0):
+        layers = []
+        while version >= 0:
+            meta = self.store.metadata(table, version)
+            if meta["from"] <= after:
                 break
-            v -= 1
+            df = self.store.read(table, version)
+            if ch.APPLIED_SEQ not in df.columns:
+                df = ch.snapshot_state(conform(df, schema, source))
+            layers.append(df)
+            version = meta["from"] - 1
         return layers
 
-    def facts_rows(self, source: str, version: int) -> DataFrame:
-        """All state rows of the layers at ``version`` (several per changed id)."""
-        layers = self._layers(source, version)
-        out = layers[0]
-        for layer in layers[1:]:
-            out = out.unionByName(layer)
-        return out
+    def _id_range(self, source: str) -> Column | None:
+        """Folder of a row of ``source``, None if the facts are not stored by id."""
+        width = self.store.metadata(FACTS[source][0], 0).get("id_width")
+        return F.floor(F.col("id") / width).cast("bigint") if width else None
 
     def facts_state(self, source: str, version: int) -> DataFrame:
         """Facts state of ``source`` at ``version``: one row per id, tombstones kept.
@@ -133,7 +138,7 @@ class RollupMaintainer:
         small overlays are resolved per id; the base is kept where no overlay
         touches it, with an anti join instead of a shuffle of the whole base.
         """
-        layers = self._layers(source, version)
+        layers = [layer.drop(ID_RANGE) for layer in self._layers(source, version)]
         base, overlays = layers[-1], layers[:-1]
         if not overlays:
             return base
@@ -143,8 +148,17 @@ class RollupMaintainer:
         resolved = ch.resolve(changed, FACTS[source][3])
         return base.join(resolved.select("id"), "id", "left_anti").unionByName(resolved)
 
+    def _write_by_id(self, source: str, digest: str) -> None:
+        """Copy the snapshot of ``source`` into folders that each hold a range of ids."""
+        facts = conform(self.tables.read(source), FACTS[source][4], source)
+        span = facts.agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("rows")).first()
+        width = max(1, ((span["high"] or 0) - (span["low"] or 0) + 1) * FOLDER_ROWS // max(1, span["rows"]))
+        rows = ch.snapshot_state(facts).withColumn(ID_RANGE, F.floor(F.col("id") / width).cast("bigint"))
+        self.store.write(FACTS[source][0], rows.repartitionByRange(ID_RANGE, "id"), 0,
+                         {"position": "snapshot", "files": digest, "from": 0, "id_width": width}, partition_by=[ID_RANGE])
+
     def backfill(self) -> None:
-        """Version 0: the snapshots by reference and the rollups over them, in one pass per source.
+        """Version 0: the snapshots and the rollups over them, in one pass per source.
 
         Later versions retract rows of the snapshot, so a store refuses to go on
         when the files it refers to have been replaced.
@@ -153,21 +167,39 @@ class RollupMaintainer:
             table, path = FACTS[source][0], table_path(self.tables.source_dir, source)
             digest = files_digest(self.spark, [path])
             if not self.store.is_committed(table, 0):
-                self.store.link(table, 0, path, {"position": "snapshot", "files": digest})
+                if self.by_id:
+                    self._write_by_id(source, digest)
+                else:
+                    self.store.link(table, 0, path, {"position": "snapshot", "files": digest, "from": 0})
             elif self.store.metadata(table, 0).get("files") != digest:
                 raise SnapshotChanged(f"{path} has changed since {self.store.root} was built; start a new store")
         if self.specs and not self.store.is_committed(ROLLUP_STATE, 0):
-            self.write_snapshot_state(0)
-
-    def write_snapshot_state(self, version: int) -> None:
-        """Compute all kept rollups from the snapshots and commit them as ``version``."""
-        parts = [
-            rollups_delta(self.specs_of(source), signed(self.tables.read(source), 1),
-                          self.user_types, self._stager(version, source))
-            for source in ("applications", "users") if self.specs_of(source)
-        ]
-        state = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        self.store.write(ROLLUP_STATE, state, version, {"position": "snapshot"}, partition_by=["rollup"])
+            self.store.write(ROLLUP_STATE, self.snapshot_state(), 0, {"position": "snapshot"}, partition_by=["rollup"])
+
+    def snapshot_state(self) -> DataFrame:
+        """State of all kept rollups over the snapshots."""
+        state = None
+        for source in ("applications", "users"):
+            specs, rows = self.specs_of(source), self.tables.read(source)
+            if not specs:
+                continue
+            if any(spec.via_user for spec in specs):
+                rows = with_user_types_of_all(rows, self.user_types)
+            part = rollups_delta(specs, signed(rows, 1))
+            state = part if state is None else state.unionByName(part)
+        return state
+
+    def rows_near(self, source: str, version: int, latest: DataFrame) -> DataFrame:
+        """State rows (all layers) at ``version`` from the folders that hold the ids of ``latest``."""
+        layers, folder = self._layers(source, version), self._id_range(source)
+        if folder is not None:
+            near = [row[0] for row in latest.select(folder).distinct().limit(MAX_FOLDERS + 1).collect()]
+            if len(near) <= MAX_FOLDERS:
+                layers = [layer.where(F.col(ID_RANGE).isin(near)) if ID_RANGE in layer.columns else layer for layer in layers]
+        out = layers[0].drop(ID_RANGE)
+        for layer in layers[1:]:
+            out = out.unionByName(layer.drop(ID_RANGE))
+        return out
 
     def touched_rows(self, source: str, version: int, latest: DataFrame) -> DataFrame:
         """State rows (all layers) at ``version`` of the ids a batch changes.
@@ -178,10 +210,10 @@ class RollupMaintainer:
         adaptive execution would switch to a broadcast only after the facts
         had been shuffled.
         """
-        ids = latest.select("id")
+        rows, ids = self.rows_near(source, version, latest), latest.select("id")
         if ids.count() <= BROADCAST_MAX_IDS:
             ids = F.broadcast(ids)
-        return self.facts_rows(source, version).join(ids, "id", "left_semi")
+        return rows.join(ids, "id", "left_semi")
 
     def _transitions(self, version: int, source: str, feed: DataFrame) -> DataFrame:
         table, transitions, quarantine, columns, _ = FACTS[source]
@@ -196,6 +228,23 @@ class RollupMaintainer:
                 latest.unpersist()
         return self.store.read(transitions, version)
 
+    def _write_overlay(self, source: str, version: int, written: DataFrame) -> None:
+        """Write the rows of a batch; at every ``compact_every`` versions, together with the overlays before it."""
+        table, _, _, columns, _ = FACTS[source]
+        span = 1
+        while self.compact_every > 1 and version % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        begin = version - span + 1
+        folded = self._layers(source, version - 1, after=max(0, begin - 1)) if span > 1 else []
+        if not folded:
+            self.store.write(table, written, version, {"from": version})
+            return
+        rows = reduce(DataFrame.unionByName, [layer.drop(ID_RANGE) for layer in folded], written)
+        rows, folder = ch.resolve(rows, columns), self._id_range(source)
+        if folder is not None:
+            rows = rows.withColumn(ID_RANGE, folder).repartitionByRange(ID_RANGE, "id")
+        self.store.write(table, rows, version, {"from": begin}, partition_by=None if folder is None else [ID_RANGE])
+
     def apply_batch(self, version: int, application_feed: DataFrame | None,
                     user_feed: DataFrame | None) -> None:
         """Apply one batch of both feeds as ``version`` (version >= 1)."""
@@ -222,39 +271,37 @@ class RollupMaintainer:
                 # The transition table is small and already written, so the
                 # rollups can read it twice without staging.
                 deltas.append(source_delta(specs, old_rows, new_rows, self.user_types))
+                deltas.append(touched_state(specs, ch.stamped_images(feed), self.user_types))
             if not self.store.is_committed(table, version):
-                if self.compact_every and len(self._layers(source, version - 1)) >= self.compact_every:
-                    written = ch.written_rows(transitions, columns)
-                    prior = self.facts_state(source, version - 1)
-                    merged = prior.join(written.select("id"), "id", "left_anti").unionByName(written)
-                    self.store.write(table, merged, version, {"base": True})
-                else:
-                    self.store.write(table, ch.written_rows(transitions, columns), version)
+                self._write_overlay(source, version, ch.written_rows(transitions, columns))
         if self.specs and not self.store.is_committed(ROLLUP_STATE, version):
             if not deltas:
                 self.store.carry(ROLLUP_STATE, version)
                 return
-            delta = deltas[0] if len(deltas) == 1 else deltas[0].unionByName(deltas[1])
+            delta = reduce(DataFrame.unionByName, deltas)
             merged = merge_state(None, self.store.read(ROLLUP_STATE, version - 1), delta)
             self.store.write(ROLLUP_STATE, merged, version, {"feed_seq": position},
                              partition_by=["rollup"])
 
-    def apply_feeds(self, application_feed: DataFrame, user_feed: DataFrame) -> int:
-        """Apply whole feeds as the next version, which is returned.
+    def apply_feeds(self) -> int:
+        """Apply the feed files that no earlier version was made of; returns the last version.
 
-        Changes that earlier versions applied have no effect, so a feed may be
-        given again with new rows at any place.  If a stopped run had begun that
-        version from an older feed, it is finished first and the feeds follow it.
+        If a run stops midway, the next one finishes its version from the same files and
+        then goes on.  A late file is a new file, whatever changes it holds: per id, the
+        highest seq decides, also across versions.
         """
         self.backfill()
-        version = self.latest_version() + 1
-        names = [name for source in self.sources for name in FACTS[source][:3]] + [ROLLUP_STATE]
-        begun = any(self.store.is_committed(name, version) for name in names)
-        self.apply_batch(version, application_feed, user_feed)
-        if begun:
-            version += 1
-            self.apply_batch(version, application_feed, user_feed)
-        return version
+        ledger = FeedLedger(self.store, self.tables.source_dir, self.sources)
+
+        def apply(version: int) -> int:
+            feeds = [ledger.read(source, version) if source in self.sources else None for source in ("applications", "users")]
+            self.apply_batch(version, *feeds)
+            return version
+
+        version = self.latest_version()
+        if ledger.is_planned(version + 1):
+            version = apply(version + 1)
+        return apply(version + 1) if ledger.plan(version + 1) else version
 
     def feed_position(self, version: int | None = None) -> dict:
         """Highest seq applied per feed by the rollup state at ``version``."""
@@ -267,7 +314,8 @@ class RollupMaintainer:
         return -1 if any(v is None for v in versions) else min(versions)
 
     def state(self, version: int | None = None) -> DataFrame:
-        return self.store.read(ROLLUP_STATE, version)
+        """State rows at ``version``, without groups that are kept only for their stamp."""
+        return self.store.read(ROLLUP_STATE, version).where("rows != 0")
 
     def row_counts(self, version: int | None = None) -> DataFrame:
         """Rows of each kept rollup at ``version``, 0 for an empty one.

@@ -17,11 +17,11 @@ folder, HDFS or an object store.
 from __future__ import annotations
 
 import datetime
-import hashlib
 import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def work_root(spark: SparkSession) -> str:
@@ -38,23 +38,13 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def files_digest(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the names, sizes and times of all files under ``paths``; it changes with their content."""
-    path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    found = []
-    for path in map(path_class, paths):
-        fs = path.getFileSystem(conf)
-        files = fs.listFiles(path, True) if fs.exists(path) else None
-        while files is not None and files.hasNext():
-            file = files.next()
-            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+#: Changes when the tables in a store change their layout, so that stores of an older one are not gone on with.
+LAYOUT = 2
 
 
 def job_root(spark: SparkSession, job: str, snapshot: str) -> str:
     """The lasting folder of ``job`` for one snapshot of its sources, under the work root."""
-    return f"{work_root(spark)}/dutyroll/{job}/{snapshot}"
+    return f"{work_root(spark)}/dutyroll-{LAYOUT}/{job}/{snapshot}"
 
 
 #: Versions whose plan and metadata a store keeps at hand.
@@ -147,7 +137,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        self._commit(table, version, attempt, {"path": target, **(meta or {})})
+        self._commit(table, version, attempt, {"path": target, "schema": df.schema.jsonValue(), **(meta or {})})
         return target
 
     def replace(self, table: str, df: DataFrame, meta: dict | None = None) -> int:
@@ -189,7 +179,17 @@ class TableStore:
             raise FileNotFoundError(f"no committed version of {table} under {self.root}")
         if (table, version) in self._plans:
             return self._plans[(table, version)]
-        return _remember(self._plans, (table, version), self.spark.read.parquet(self.version_path(table, version)))
+        return _remember(self._plans, (table, version), self._reader(table, version).parquet(self.version_path(table, version)))
+
+    def _reader(self, table: str, version: int):
+        """A reader that knows the columns of a version, which a table without rows may not tell by its files."""
+        schema = self.metadata(table, version).get("schema")
+        return self.spark.read.schema(StructType.fromJson(schema)) if schema else self.spark.read
+
+    def read_all(self, table: str) -> DataFrame:
+        """The rows of all versions of ``table`` together."""
+        versions = self.committed_versions(table)
+        return self._reader(table, versions[-1]).parquet(*[self.version_path(table, v) for v in versions])
 
     def exists(self, table: str) -> bool:
         return self.latest_version(table) is not None

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dutyroll.operators import reports
 from dutyroll.operators.rollups import ROLLUPS
 from dutyroll.plans.context import Run, start_run
+from dutyroll.plans.ledger import FEED_TABLES
 from dutyroll.plans.maintain import RollupMaintainer
 from dutyroll.plans.report_jobs import REPORT_NAMES
 from dutyroll.plans.store import TableStore
@@ -23,12 +24,11 @@ from dutyroll.sources.readers import table_path
 from dutyroll.sources.schemas import MONEY_TOTAL
 from dutyroll.streaming.runner import StreamingMaintainer
 
-FEED_TABLES = {"applications": "application_changes", "users": "user_changes"}
 
 
 def run_stream(run: Run, source_dir: str, specs: list[str], sources: tuple[str, ...],
                trigger: dict | None = None, after_batch=None) -> RollupMaintainer:
-    maintainer = RollupMaintainer(run.store, run.tables, [ROLLUPS[n] for n in specs], sources)
+    maintainer = RollupMaintainer(run.store, run.tables, [ROLLUPS[n] for n in specs], sources, by_id=True)
     runner = StreamingMaintainer(maintainer, f"{run.store.root}/_checkpoint", after_batch)
     feeds = {s: table_path(source_dir, FEED_TABLES[s]) for s in sources}
     query = runner.start(feeds, trigger or {"availableNow": True})
@@ -125,7 +125,7 @@ def stream_dashboard_feed(spark: SparkSession, source_dir: str, every: str = "15
             if not run.store.is_committed(name, version):
                 run.store.write(name, figures[name], version)
 
-    maintainer = RollupMaintainer(run.store, run.tables, list(ROLLUPS.values()), ("applications", "users"))
+    maintainer = RollupMaintainer(run.store, run.tables, list(ROLLUPS.values()), ("applications", "users"), by_id=True)
     holder["m"] = maintainer
     maintainer.backfill()
     publish(0)

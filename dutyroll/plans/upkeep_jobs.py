@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dutyroll.operators import changes as ch
+from dutyroll.functions.calendar import day_of
+from dutyroll.operators.marks import differing_days, fact_marks, rollup_marks
 from dutyroll.operators.rollups import (
     APPLICATION_ROLLUPS,
     REGISTERED_USERS_DAILY,
@@ -17,23 +18,16 @@ from dutyroll.operators.rollups import (
     publish,
     rollups_delta,
     signed,
-    touched_keys,
+    with_user_types_of_all,
 )
 from dutyroll.plans.change_jobs import current_applications, current_users
 from dutyroll.plans.context import Run, start_run
-from dutyroll.plans.maintain import RollupMaintainer
-from dutyroll.plans.rollup_jobs import write_backfill
+from dutyroll.plans.maintain import ROLLUP_STATE, RollupMaintainer
+from dutyroll.plans.rollup_jobs import write_backfill, write_marks
 from dutyroll.plans.store import work_root
 from dutyroll.sources.schemas import MONEY_SUM
 
 
-def _stamped_images(feed: DataFrame) -> DataFrame:
-    """All rows that valid changes took away or wrote, each with the time of its change."""
-    before, after = F.when(F.col("op") != "I", F.col("before")), F.when(F.col("op") != "D", F.col("after"))
-    return ch.valid_rows(feed).select("changed_at", F.explode(F.array(before, after)).alias("image")).where(
-        F.col("image").isNotNull()).select("changed_at", "image.*")
-
-
 def _keeps(measure) -> Column:
     """Whether the rollup of a state row has a measure, given as a test of its definition."""
     return F.col("rollup").isin(*[name for name, spec in ROLLUPS.items() if measure(spec)])
@@ -47,34 +41,32 @@ def export_rollup_changes(spark: SparkSession, source_dir: str, root: str | None
     keep the stamp; rows that no change touched have none.
     """
     run = start_run(spark, source_dir, "export_rollup_changes", root)
-    feeds = run.tables.application_changes, run.tables.user_changes
     maintainer = RollupMaintainer(run.store, run.tables)
-    state = maintainer.state(maintainer.apply_feeds(*feeds)).withColumn("present", F.lit(True))
-    touched = touched_keys(APPLICATION_ROLLUPS, _stamped_images(feeds[0]), run.tables.users).unionByName(
-        touched_keys([REGISTERED_USERS_DAILY], _stamped_images(feeds[1])))
-    same_key = [state[k].eqNullSafe(touched[k]) for k in STATE_KEYS]
-    stamped = state.join(touched, same_key[0] & same_key[1] & same_key[2], "full_outer").select(
-        *[F.coalesce(state[k], touched[k]).alias(k) for k in STATE_KEYS],
-        "updated_at", F.col("present").isNull().alias("removed"), "rows", "s_shipping", "n_shipping", "s_waiver", "n_waiver")
-    version = run.store.replace("stamped_rollups", stamped)
+    touched = run.store.read(ROLLUP_STATE, maintainer.apply_feeds()).where("updated_at IS NOT NULL").withColumn(
+        "removed", F.col("rows") == 0)
 
     def amount(key: str, column: str) -> Column:
         kept = _keeps(lambda spec: column in [source for _, source in spec.sums])
         return F.when(kept & (F.col(f"n_{key}") > 0), F.col(f"s_{key}")).cast(MONEY_SUM).alias(f"{key}_value")
 
-    return run.store.read("stamped_rollups", version).where("updated_at IS NOT NULL").select(
+    return touched.select(
         "rollup", "created_date", F.col("dim_id").alias("dimension_id"), "updated_at", "removed",
-        F.when(_keeps(lambda spec: spec.count), F.col("rows")).alias("row_count"),
+        F.when(_keeps(lambda spec: spec.count) & ~F.col("removed"), F.col("rows")).alias("row_count"),
         amount("shipping", "total_shipping_amount"), amount("waiver", "actual_waiver_amount"))
 
 
-def _rebuild(run: Run) -> dict[str, DataFrame]:
-    """All six rollups over the current facts, from a state that is computed and written once."""
-    def stage(partial: DataFrame) -> DataFrame:
-        return run.store.read("audit_partials", run.store.replace("audit_partials", partial))
+def _on(days: DataFrame, source: str, rows: DataFrame, day: Column) -> DataFrame:
+    """Rows of the given days; days are few, one row each."""
+    wanted = days.where(F.col("source") == source).select(F.col("created_date").alias("_wanted"))
+    return rows.join(F.broadcast(wanted), day.eqNullSafe(F.col("_wanted")), "left_semi")
 
-    state = rollups_delta(APPLICATION_ROLLUPS, signed(current_applications(run.tables)), run.tables.users, stage).unionByName(
-        rollups_delta([REGISTERED_USERS_DAILY], signed(current_users(run.tables))))
+
+def _rebuild(run: Run, days: DataFrame, applications: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
+    """All six rollups on some days, from a state that is computed and written once."""
+    day = day_of("created_at")
+    filed = with_user_types_of_all(_on(days, "applications", applications, day), run.tables.users)
+    state = rollups_delta(APPLICATION_ROLLUPS, signed(filed)).unionByName(
+        rollups_delta([REGISTERED_USERS_DAILY], signed(_on(days, "users", users, day))))
     written = run.store.read("audit_state", run.store.replace("audit_state", state))
     return {name: publish(spec, written, run.tables.lookup(spec.lookup) if spec.lookup else None)
             for name, spec in ROLLUPS.items()}
@@ -97,15 +89,25 @@ def audit_stored_rollups(spark: SparkSession, source_dir: str, root: str | None
 
     ``root`` is the store to check.  Without it, a new store is made that holds the
     rollups of the snapshots, so the result shows what the feeds have changed.
+
+    The store keeps a mark of the facts and of the stored rows of each day.  Only days
+    with another mark than before are rebuilt and compared.
     """
     run = start_run(spark, source_dir, "audit_stored_rollups",
                     root or f"{work_root(spark)}/dutyroll/audit_stored_rollups/{uuid.uuid4().hex}")
     if root is None:
         write_backfill(run)
-    rebuilt = _rebuild(run)
+    applications, users = current_applications(run.tables), current_users(run.tables)
+    facts = fact_marks(applications, users, run.tables.users)
+    facts = run.store.read("fact_marks", run.store.replace("fact_marks", facts))
+    now = facts.unionByName(rollup_marks({name: run.store.read(name) for name in ROLLUPS}))
+    kept = run.store.read("marks") if run.store.exists("marks") else now.limit(0)
+    days = run.store.read("open_days", run.store.replace("open_days", differing_days(kept, now)))
+    rebuilt = _rebuild(run, days, applications, users)
     rows = None
     for name, spec in ROLLUPS.items():
-        both = _keyed_measures(spec, run.store.read(name), True).unionByName(_keyed_measures(spec, rebuilt[name], False))
+        stored = _on(days, spec.source, run.store.read(name), F.col("created_date"))
+        both = _keyed_measures(spec, stored, True).unionByName(_keyed_measures(spec, rebuilt[name], False))
         rows = both if rows is None else rows.unionByName(both)
     keys = rows.groupBy(*STATE_KEYS).agg(
         F.count_if("stored").alias("stored"), F.count_if(~F.col("stored")).alias("rebuilt"),
@@ -120,4 +122,5 @@ def audit_stored_rollups(spark: SparkSession, source_dir: str, root: str | None
         stored, is_wrong = run.store.read(name), F.col("created_date").eqNullSafe(F.col("wrong_date"))
         mended = stored.join(days, is_wrong, "left_anti").unionByName(rebuilt[name].join(days, is_wrong, "left_semi"))
         run.store.replace(name, mended, {"position": "feed"})
+    write_marks(run, facts)
     return report

@@ -18,6 +18,7 @@ from golden import write_folder
 from dutyroll.functions.labels import fold_label, fold_label_py
 from dutyroll.operators.changes import current_rows
 from dutyroll.operators.forecast import waiver_cost_forecast
+from dutyroll.operators import rollups
 from dutyroll.operators.rollups import APPLICATION_ROLLUPS, rollups_delta, signed
 from dutyroll.plans import analysis_jobs as aj
 from dutyroll.plans import ingest
@@ -165,3 +166,13 @@ def test_small_batch_scans_facts_without_shuffling_them(spark, scratch):
     assert "SortMergeJoin" not in final
     # The only shuffle is the de-duplication of the batch's ids, not the facts.
     assert final.count("Exchange hashpartitioning") == 1
+
+
+def test_large_filers_are_joined_apart(spark, monkeypatch):
+    tables = SourceTables(spark, data_dir("sf0.001"))
+    plain = rollups.with_user_types(tables.applications, tables.users)
+    monkeypatch.setattr(rollups, "LARGE_FILER", 10)
+    assert not tables.applications.groupBy("user_id").count().where("count > 10").isEmpty()
+    apart = rollups.with_user_types_of_all(tables.applications, tables.users)
+    assert apart.columns == plain.columns
+    assert apart.exceptAll(plain).isEmpty() and plain.exceptAll(apart).isEmpty()

@@ -12,9 +12,10 @@ from compare import same_rows
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from dutyroll.plans import change_jobs, ingest, report_jobs, rollup_jobs, stream_jobs, upkeep_jobs
+from dutyroll.plans import change_jobs, ingest, ledger, report_jobs, rollup_jobs, stream_jobs, upkeep_jobs
 from dutyroll.plans.context import start_run
-from dutyroll.plans.maintain import SnapshotChanged
+from dutyroll.plans.maintain import RollupMaintainer, SnapshotChanged
+from dutyroll.sources import files as files_module
 from dutyroll.sources.readers import SchemaMismatch
 
 TABLES = ["applications", "users", "lk_application_types", "lk_sectors", "lk_status", "lk_user_types"]
@@ -48,14 +49,56 @@ def test_refresh_applies_what_was_added(spark, source):
     assert after == rebuilt != before
 
 
-def test_second_run_builds_on_the_first(spark, source):
+@pytest.mark.parametrize("job, store", [
+    (rollup_jobs.incr_sector, "net_sector_daily"), (rollup_jobs.posted_status_daily, "posted_status_daily"),
+    (rollup_jobs.incr_status_insert, "insert_status_daily")])
+def test_second_run_reads_only_new_files(spark, source, monkeypatch, job, store):
     folder, grow = source
-    rollup_jobs.incr_sector(spark, folder).collect()
+    read = []
+
+    def read_files(session, table, files):
+        read.append({row.path for row in files.collect()})
+        return files_module.read_files(session, table, files)
+
+    monkeypatch.setattr(ledger, "read_files", read_files)
+    job(spark, folder).collect()
+    grow()
+    # A change that is delivered again in a later file counts once.
+    feed = f"{folder}/application_changes.parquet"
+    spark.read.parquet(feed).limit(50).checkpoint().write.mode("append").parquet(feed)
+    after = job(spark, folder).collect()
+    assert len(read) == 2 and read[0] and read[1] and not read[0] & read[1]
+    assert same_rows(after, job(spark, data_dir("sf0.001")).collect())[0]
+    assert same_rows(after, job(spark, folder).collect())[0] and len(read) == 3
+    assert start_run(spark, folder, store).store.committed_versions("feed_files") == [1, 2]
+
+
+def test_stopped_run_is_finished_from_its_own_files(spark, source, monkeypatch):
+    folder, grow = source
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(rollup_jobs, "merge_state", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            rollup_jobs.posted_status_daily(spark, folder)
+    grow()
+    after = rollup_jobs.posted_status_daily(spark, folder).collect()
+    assert same_rows(after, rollup_jobs.posted_status_daily(spark, data_dir("sf0.001")).collect())[0]
+
+
+@pytest.mark.parametrize("job", [rollup_jobs.maintain_rollups, change_jobs.refresh_dashboard])
+def test_backfill_does_not_disturb_maintenance(spark, source, scratch, job):
+    folder, grow = source
+    root = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
+    job(spark, folder, root).collect()
+    rollup_jobs.backfill_rollups(spark, folder, root).collect()
     grow()
-    after = rollup_jobs.incr_sector(spark, folder).collect()
-    assert same_rows(after, rollup_jobs.incr_sector(spark, data_dir("sf0.001")).collect())[0]
-    store = start_run(spark, folder, "net_sector_daily").store
-    assert [store.metadata("sector_daily_state", v)["position"] for v in (0, 1, 2)] == ["snapshot", "feed", "feed"]
+    assert job(spark, folder, root).collect() == job(spark, data_dir("sf0.001")).collect()
+    run = start_run(spark, folder, "check", root)
+    kept = RollupMaintainer(run.store, run.tables).rollup("sector_daily").collect()
+    assert same_rows(kept, rollup_jobs.incr_sector(spark, data_dir("sf0.001")).collect())[0]
 
 
 def test_backfill_and_reports_replace_earlier_versions(spark, source):
@@ -118,6 +161,7 @@ def test_audit_finds_damage_and_mends_it(spark, source, scratch):
     assert upkeep_jobs.audit_stored_rollups(spark, folder, root).count() > 0
     assert upkeep_jobs.audit_stored_rollups(spark, folder, root).isEmpty()
     store = start_run(spark, folder, "audit", root).store
+    assert store.read("open_days").isEmpty() and store.read("audit_state").isEmpty()
     table = store.read("status_daily")
     day = table.where("created_date IS NOT NULL").agg(F.min("created_date")).first()[0]
     rows = table.where(F.col("created_date") == day)
@@ -126,6 +170,9 @@ def test_audit_finds_damage_and_mends_it(spark, source, scratch):
     assert [tuple(r) for r in upkeep_jobs.audit_stored_rollups(spark, folder, root).collect()] == [
         ("status_daily", day, 0, 0, 1)]
     assert same_rows(store.read("status_daily").collect(), table.collect())[0]
+    # Only that day was computed again.
+    assert [tuple(r) for r in store.read("open_days").collect()] == [("applications", day)]
+    assert [r[0] for r in store.read("audit_state").select("created_date").distinct().collect()] == [day]
 
 
 def test_batches_go_on_from_the_last_day(spark, scratch):

@@ -13,9 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows
+from conftest import data_dir
 from golden import USERS, app_by_id, app_row, delete, insert, ts, update, write_folder
 from dutyroll.operators import changes as ch
 from dutyroll.operators.rollups import ROLLUPS, build
+from dutyroll.plans import maintain
 from dutyroll.plans.maintain import RollupMaintainer
 from dutyroll.plans.store import TableStore
 from dutyroll.sources.schemas import APPLICATION_CHANGE_SCHEMA, APPLICATION_COLUMNS, USER_CHANGE_SCHEMA, USER_COLUMNS
@@ -158,9 +160,8 @@ def test_compaction_keeps_facts_and_rollups(spark, scratch, source):
         maintainer.apply_batch(
             version, spark.createDataFrame(rows, APPLICATION_CHANGE_SCHEMA),
             spark.createDataFrame(users, USER_CHANGE_SCHEMA) if users is not None else None)
-    assert maintainer.store.metadata("applications_state", 2).get("base") is True
-    assert len(maintainer._layers("applications", 3)) == 2
-    assert len(maintainer._layers("applications", 4)) == 1
+    # Versions 1 and 2 are folded into one layer, and later versions 1 to 4.
+    assert [len(maintainer._layers("applications", version)) for version in range(5)] == [1, 2, 2, 3, 2]
     expected, current = _rebuilt(spark, source, sum(HISTORY, []), sum(USER_HISTORY, []))
     ok, msg = same_rows([tuple(r) for r in maintainer.current("applications").collect()],
                         [tuple(r) for r in current.collect()])
@@ -198,3 +199,26 @@ def test_dashboard_feed_on_a_processing_time_trigger(spark, scratch, source):
     assert figures[("status_counts", "Approved", "status_counter")] == 5
     assert figures[("status_counts", "Pending", "status_counter")] == 2
     assert figures[("top_approved_sectors", "Manufacturing", "total_waiver")] == 130
+
+
+def test_small_batch_reads_a_small_part_of_the_facts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(maintain, "FOLDER_ROWS", 50)
+    root = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
+    tables = SourceTables(spark, data_dir("sf0.001"))
+    maintainer = RollupMaintainer(TableStore(spark, root), tables, [ROLLUPS["sector_daily"]], compact_every=2, by_id=True)
+    maintainer.backfill()
+    feed = tables.application_changes
+    changed = ch.valid_rows(feed).where("id < 100")
+    for version in (1, 2, 3):
+        batch = feed.join(changed.where(F.col("seq") % 3 == version - 1).select("seq"), "seq", "left_semi")
+        latest = ch.latest_changes(batch)
+        near = maintainer.rows_near("applications", version - 1, latest)
+        files = near.select(F.input_file_name()).distinct().count()
+        assert near.count() <= 400 < tables.applications.count() and files <= 12
+        assert latest.join(near, "id", "left_semi").count() == maintainer.touched_rows(
+            "applications", version - 1, latest).select("id").distinct().count()
+        maintainer.apply_batch(version, batch, None)
+    expected = ch.current_rows(tables.applications, feed.join(changed.select("seq"), "seq", "left_semi"), APPLICATION_COLUMNS)
+    assert same_rows([tuple(r) for r in maintainer.current().collect()], [tuple(r) for r in expected.collect()])[0]
+    rebuilt = build(ROLLUPS["sector_daily"], expected, tables.lookup("sector"))
+    assert same_rows([tuple(r) for r in maintainer.rollup("sector_daily").collect()], [tuple(r) for r in rebuilt.collect()])[0]
