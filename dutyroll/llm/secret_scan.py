@@ -42,6 +42,10 @@ _ASSIGNMENT = re.compile(r"""(?<![\w.$-])(?P<name>[A-Za-z_][\w.-]*+)["']?\]?[ \t
     (?P<value>"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|\$\{[A-Za-z_][\w.-]*+\}|[^\s"',;(){}\[\]<>]++)""", re.VERBOSE | re.ASCII)
 #: ``$NAME`` or ``${NAME}``.
 _REFERENCE = re.compile(r"\$(?:([A-Za-z_]\w*)|\{([A-Za-z_][\w.-]*)\})", re.ASCII)
+#: An unquoted name, also of an attribute; without a digit it is code rather than a key.
+_NAME = re.compile(r"[A-Za-z_]+(?:\.\w+)*|[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)+", re.ASCII)
+#: An address without a user, a password or parameters.
+_ADDRESS = re.compile(r"[a-z][a-z0-9+.-]*://[^\s@?]*", re.IGNORECASE | re.ASCII)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 #: How strongly each part of a name suggests a secret.
 NAME_SCORES = {
@@ -71,6 +75,11 @@ def literal_score(literal: str) -> float:
     return min(1.0, bits / 40)
 
 
+def _is_code(text: str, start: int, end: int) -> bool:
+    """Whether an unquoted value is a name, a call or an element of something, and no literal."""
+    return text[end:end + 1] in ("(", "[") or _NAME.fullmatch(text, start, end) is not None
+
+
 def _follow_constants(text: str) -> Iterator[Span]:
     """Literals whose name, or a name they are passed on to, is sensitive.
 
@@ -97,7 +106,8 @@ def _follow_constants(text: str) -> Iterator[Span]:
             sources[number] = [last[name]]
         elif name in named:
             sources[number] = [name]
-        if number not in sources or not reference and name not in last:
+        is_plain = not quoted and _is_code(text, start, end) or _ADDRESS.fullmatch(text, start, end)
+        if (number not in sources or not reference and name not in last) and not is_plain:
             literals[number] = (start, end)
         last[match["name"]] = number
     reached: set[int | str] = set()
@@ -146,15 +156,15 @@ def scan_documents(documents: DataFrame) -> DataFrame:
             plain = [[s for s in spans if s.kind != "literal"] for spans in found]
             counts = {f"n_{kind}": pa.array([sum(s.kind == kind for s in spans) for spans in found], pa.int64())
                       for kind in KINDS}
+            followed = counts.pop("n_literal")
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), **counts,
                 "base_sha256": pa.array([hashlib.sha256(_join(s).encode()).hexdigest() for s in plain], pa.string()),
-                "spans": pa.array([_join(s) for s in found], pa.string())})
+                "spans": pa.array([_join(s) for s in found], pa.string()), "n_literal": followed})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    counts = ", ".join(f"n_{name} long" for name in KINDS)
     return documents.select("doc_id", "text").mapInArrow(
-        scan, f"doc_id {kind}, {counts}, base_sha256 string, spans string")
+        scan, f"doc_id {kind}, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_literal long")
 
 
 def redact(text: str, mark: str = "[SECRET]") -> str:

@@ -46,6 +46,20 @@ def test_references_are_followed():
     assert [s.kind for s in find_secrets("pwd = hunter2xyz99\nhunter2xyz99 = 1")] == ["literal"]
 
 
+def test_source_code_stays_as_it_is():
+    code = """auth_key = load_key_from_vault()
+credentials = settings.vault2.credentials
+private_key = keys[0]
+self.auth_key = auth_key_of_user
+authKey: https://vault.example.org/keys/v2
+pwd = os.getcwd()
+"""
+    assert redact(code) == code
+    # Literals beside it are found, whether quoted or not.
+    for secret in ("auth_key = 'zT9qL0vX2mB7'", "authKey: zT9qL0vX2mB7", "credentials = https://me:zT9qL0vX2mB7@example.org"):
+        assert "zT9qL0vX2mB7" not in redact(code + secret) and redact(code + secret).startswith(code)
+
+
 def test_names():
     assert name_score("clientSecret") == name_score("DB_PASSWORD") == 1 and name_score("password_length") == 0
 
