@@ -24,6 +24,8 @@ from dutyroll.llm.tables import training_rows
 #: Room for some 350 bytes of each text if all training rows are of one kind.
 DICTIONARY_BYTES = 4 << 20
 LEVEL = 6
+#: Places of a dictionary that the compressor can look up, as a power of two: all of them.
+LOOKUP_LOG = DICTIONARY_BYTES.bit_length() - 1
 #: Bytes of text compressed at a time.
 FRAME_BYTES = 4 << 10
 MAX_TRAINING_ROWS = 12_000
@@ -40,9 +42,12 @@ class QualityModel(NamedTuple):
 
 def _sizes_with(dictionary: bytes):
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    content.precompute_compress(level=LEVEL)
-    compressor = zstandard.ZstdCompressor(dict_data=content, write_content_size=False, write_checksum=False,
-                                          write_dict_id=False)
+    # The usual tables of this level hold only the last part of a large dictionary.
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        LEVEL, window_log=LOOKUP_LOG + 1, hash_log=LOOKUP_LOG, chain_log=LOOKUP_LOG,
+        write_content_size=False, write_checksum=False, write_dict_id=False)
+    content.precompute_compress(compression_params=settings)
+    compressor = zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
     return lambda text: sum(len(compressor.compress(text[at:at + FRAME_BYTES])) for at in range(0, len(text), FRAME_BYTES))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -74,3 +76,16 @@ def test_every_text_adds_to_the_dictionary():
     assert 0.99 * quality_model.DICTIONARY_BYTES < len(content) <= quality_model.DICTIONARY_BYTES
     assert all(b"%06d" % i in content for i in range(12_000))
     assert quality_model._build_dictionary([b"a", b"", b"bcd"]) == b"a\n\nbcd" and quality_model._build_dictionary([]) == b""
+
+
+def test_every_text_is_found_in_the_dictionary():
+    """A passage from any training text compresses as well as one from the last text."""
+    choice = random.Random(1)
+    vocabulary = ["".join(choice.choices("abcdefghijklmnop", k=choice.randint(3, 9))) for _ in range(60_000)]
+    texts = [" ".join(choice.choices(vocabulary, k=60)).encode() for _ in range(12_000)]
+    content = quality_model._build_dictionary(texts)
+    size = quality_model._sizes_with(content)
+    passages = [piece[40:290] for piece in content.split(b"\n")]
+    sizes = [size(passages[number]) for number in (0, 1, 10, 100, 1000, 3000, 6000, 9000, -1)]
+    unseen = size(" ".join(choice.choices(vocabulary, k=60)).encode()[40:290])
+    assert max(sizes) < unseen / 2 and sum(sizes) / len(sizes) < unseen / 4
