@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dutyroll.functions.calendar import day_of, weekday_name
 from dutyroll.functions.durations import elapsed_minutes
 from dutyroll.functions.labels import with_label
-from dutyroll.operators.rollups import APPROVED_STATUS, OPEN_STATUSES
+from dutyroll.operators.rollups import APPROVED_STATUS, OPEN_STATUSES, with_user_types
 from dutyroll.sources.schemas import MONEY, MONEY_SUM, MONEY_TOTAL
 
 
@@ -208,12 +208,6 @@ def sector_waiver_share_quarterly(applications: DataFrame) -> DataFrame:
     )
 
 
-def with_user_type(applications: DataFrame, users: DataFrame) -> DataFrame:
-    """Applications with ``user_type_id`` of their user (NULL when unknown)."""
-    types = users.select(F.col("id").alias("_uid"), "user_type_id")
-    return applications.join(types, applications["user_id"] == types["_uid"], "left").drop("_uid")
-
-
 def user_type_approval_rate(applications: DataFrame, users: DataFrame, user_types: DataFrame) -> DataFrame:
     """Applications, approvals and approval rate per filing user's type.
 
@@ -224,7 +218,7 @@ def user_type_approval_rate(applications: DataFrame, users: DataFrame, user_type
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("status_id") == F.lit(APPROVED_STATUS)).alias("ok"),
     )
-    typed = with_user_type(per_user, users)
+    typed = with_user_types(per_user, users)
     agg = typed.groupBy("user_type_id").agg(
         F.sum("n").cast("bigint").alias("applications"),
         F.sum("ok").cast("bigint").alias("approved"),

@@ -7,7 +7,8 @@ sector's approval rate among decided ones.
 
 ``trend_waiver`` is a least-squares line through these quarterly costs,
 extrapolated one quarter ahead and floored at zero; with fewer than two quarters,
-the mean of what there is.  It is the forecast.  ``pipeline_waiver`` tells how much
+the mean of what there is.  It is the forecast.  A last quarter whose filings stop more than
+a week before its end is unfinished: it is left out, and is the one forecast.  ``pipeline_waiver`` tells how much
 open applications of past quarters are still expected to cost; as part
 of those quarters it is not added again.
 """
@@ -36,11 +37,16 @@ def waiver_cost_forecast(applications: DataFrame, sectors: DataFrame) -> DataFra
     quarterly = (
         applications.where(F.col("created_at").isNotNull())
         .groupBy("sector_id", _quarter_index("created_at").alias("q"))
-        .agg(F.count_if(is_approved).alias("approved"),
+        .agg(F.max("created_at").alias("latest"), F.count_if(is_approved).alias("approved"),
              F.count_if(F.col("status_id").isin(*DECIDED_STATUSES)).alias("decided"),
              total(is_approved).alias("approved_waiver"),
              total(F.col("status_id").isin(*OPEN_STATUSES)).alias("open_waiver"))
     )
+    # One row per sector and quarter.
+    latest = F.max("latest").over(Window.partitionBy())
+    quarter_end = F.date_add(F.add_months(F.to_date(F.date_trunc("quarter", latest)), 3), -1)
+    unfinished = F.when(F.datediff(quarter_end, F.to_date(latest)) > 7, _quarter_index(latest))
+    quarterly = quarterly.withColumn("unfinished", unfinished).where("unfinished IS NULL OR q < unfinished")
     in_sector = Window.partitionBy("sector_id")
     rate = F.coalesce(F.try_divide(F.sum("approved").over(in_sector), F.sum("decided").over(in_sector)), F.lit(0.0))
     expected = quarterly.withColumn("rate", rate).withColumn("y", F.col("approved_waiver") + F.col("open_waiver") * F.col("rate"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from dutyroll.functions.calendar import day_of
 from dutyroll.functions.labels import with_label
 from dutyroll.operators import analysis, reports
 from dutyroll.operators import changes as ch
-from dutyroll.operators.maintenance import net_delta, posted_delta
+from dutyroll.operators.maintenance import posted_delta
 from dutyroll.operators.replay import Measure, from_parts, replay_steps, replay_totals, running_parts, total_parts
 from dutyroll.operators.rollups import (
     APPROVED_STATUS,
@@ -27,13 +29,14 @@ from dutyroll.operators.rollups import (
     rollups_delta,
     signed,
     spec_state,
+    with_user_types_of_all,
 )
 from dutyroll.plans.context import start_run
 from dutyroll.plans.ingest import check_columns_of_files, check_unique_key
-from dutyroll.plans.maintain import RollupMaintainer
+from dutyroll.plans.maintain import RollupMaintainer, source_delta
 from dutyroll.plans.report_jobs import write_figures
 from dutyroll.sources.readers import table_path
-from dutyroll.sources.schemas import APPLICATION_COLUMNS, LOOKUPS, MONEY_SUM, MONEY_TOTAL, USER_COLUMNS
+from dutyroll.sources.schemas import APPLICATION_COLUMNS, LOOKUPS, MONEY, MONEY_SUM, MONEY_TOTAL, USER_COLUMNS
 from dutyroll.sources.tables import SourceTables
 
 
@@ -240,37 +243,16 @@ def rerate_waivers(spark: SparkSession, source_dir: str) -> DataFrame:
 def rerate_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approved rollup after the re-rating under the net rule and the original rule.
 
-    The re-rating is fed through maintenance as one update per application:
-    the net rule retracts each old row and adds its re-rated row; the
-    original rule only adds re-rated waivers of approved rows on top.
+    The net rule replaces each old waiver by the re-rated one; the original rule adds
+    the re-rated waivers of approved rows on top.  Both need only two sums, of the old and
+    of the re-rated waivers, which one pass over the approved applications gives.
     """
     tables = SourceTables(spark, source_dir)
-    spec = SECTOR_APPROVED_DAILY
-    snapshot = tables.applications
-    rated = analysis.rerate_waivers(snapshot)
-    changes = rerate_changes(snapshot, tables.application_changes)
-    base = backfill_state(spec, snapshot)
-    net = merge_state(spec, base, net_delta(spec, snapshot, rated))
-    posted = merge_state(spec, base, posted_delta(spec, changes, APPLICATION_COLUMNS), keep_empty=True)
-
-    def value(state: DataFrame, out: str) -> DataFrame:
-        return spec_state(spec, state).select(
-            "created_date", "sector_id",
-            F.when(F.col("n_waiver") > 0, F.col("s_waiver"))
-            .cast(MONEY_TOTAL).alias(out),
-        )
-
-    keys = ["created_date", "sector_id"]
-    n = value(net, "net_waiver_value")
-    p = value(posted, "posted_waiver_value").withColumnsRenamed({k: f"p_{k}" for k in keys})
-    joined = n.join(p, n["created_date"].eqNullSafe(p["p_created_date"])
-                    & n["sector_id"].eqNullSafe(p["p_sector_id"]), "full_outer")
-    out = joined.select(
-        F.coalesce("created_date", "p_created_date").alias("created_date"),
-        F.coalesce("sector_id", "p_sector_id").alias("sector_id"),
-        "net_waiver_value",
-        "posted_waiver_value",
-    )
+    old, rated = F.sum("actual_waiver_amount"), F.sum("rated")
+    out = tables.applications.where(F.col("status_id") == APPROVED_STATUS).withColumn(
+        "rated", analysis.rerated_waiver().cast(MONEY)).groupBy(day_of("created_at").alias("created_date"), "sector_id").agg(
+        rated.cast(MONEY_TOTAL).alias("net_waiver_value"),
+        F.coalesce(old + rated, old, rated).cast(MONEY_TOTAL).alias("posted_waiver_value"))
     return with_label(out, "sector_id", tables.lookup("sector"), "sector").select(
         "created_date", "sector_id", "sector", "net_waiver_value", "posted_waiver_value"
     )
@@ -350,15 +332,12 @@ def rollup_drift_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
     # Every rule reads the feed, so its rows are fetched from the source once.
     snapshot, feed, users = tables.applications, tables.application_changes.checkpoint(), tables.users
     specs = [s for s in ROLLUPS.values() if s.source == "applications"]
-    deltas = None
-    for spec in specs:
-        part = posted_delta(spec, feed, APPLICATION_COLUMNS, users)
-        deltas = part if deltas is None else deltas.unionByName(part)
-    base = rollups_delta(specs, signed(snapshot, 1), users)
-    stored = merge_state(None, base, deltas, keep_empty=True)
-    current = ch.current_rows(snapshot, feed, APPLICATION_COLUMNS)
-    rebuilt = rollups_delta(specs, signed(current, 1), users)
-    # Both states are small; once written, each measure reads them without computing them again.
+    # Both states start from the snapshot's, which is small once it is written.
+    base = rollups_delta(specs, signed(with_user_types_of_all(snapshot, users)))
+    base = run.store.read("base", run.store.replace("base", base))
+    posted = reduce(DataFrame.unionByName, [posted_delta(spec, feed, APPLICATION_COLUMNS, users) for spec in specs])
+    net = source_delta(specs, *ch.changed_snapshot_rows(snapshot, feed, APPLICATION_COLUMNS), users)
+    stored, rebuilt = merge_state(None, base, posted, keep_empty=True), merge_state(None, base, net)
     stored = run.store.read("stored", run.store.replace("stored", stored))
     rebuilt = run.store.read("rebuilt", run.store.replace("rebuilt", rebuilt))
     keys = ["rollup", "created_date", "dim_id", "measure"]

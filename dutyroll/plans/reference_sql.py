@@ -655,6 +655,64 @@ WHERE s.rollup IS NULL OR r.rollup IS NULL
   OR (s.row_count, s.shipping_value, s.waiver_value) IS DISTINCT FROM (r.row_count, r.shipping_value, r.waiver_value)
 GROUP BY ALL"""
 
+APPLICANT_RETENTION_SQL = """
+WITH registered AS (SELECT id, date_trunc('quarter', created_at) AS cohort FROM users WHERE created_at IS NOT NULL),
+filed AS (
+  SELECT DISTINCT r.id, r.cohort, datediff('quarter', r.cohort, a.created_at) AS since
+  FROM registered r JOIN applications a ON a.user_id = r.id
+  WHERE a.created_at IS NOT NULL AND date_trunc('quarter', a.created_at) >= r.cohort
+),
+places AS (SELECT DISTINCT cohort, since FROM filed UNION SELECT DISTINCT cohort, 0 FROM registered)
+SELECT p.cohort::DATE, p.since::INT,
+       (SELECT count(*) FROM registered r WHERE r.cohort = p.cohort),
+       (SELECT count(*) FROM filed f WHERE f.cohort = p.cohort AND f.since = p.since),
+       (SELECT count(*) FROM (SELECT cohort, min(since) AS since FROM filed GROUP BY id, cohort) f
+        WHERE f.cohort = p.cohort AND f.since = p.since)
+FROM places p
+"""
+
+DASHBOARD_CUBE_SQL = """
+WITH a AS (
+  SELECT date_trunc('quarter', a.created_at)::DATE AS filing_quarter, a.application_type_id, a.sector_id, a.status_id,
+         u.user_type_id, a.user_id, a.total_shipping_amount, a.actual_waiver_amount
+  FROM applications a LEFT JOIN users u ON u.id = a.user_id
+),
+cubed AS (
+  SELECT concat_ws(',', CASE WHEN grouping(filing_quarter) = 0 THEN 'filing_quarter' END,
+                   CASE WHEN grouping(application_type_id) = 0 THEN 'application_type_id' END,
+                   CASE WHEN grouping(sector_id) = 0 THEN 'sector_id' END,
+                   CASE WHEN grouping(status_id) = 0 THEN 'status_id' END,
+                   CASE WHEN grouping(user_type_id) = 0 THEN 'user_type_id' END) AS dimensions,
+         filing_quarter, application_type_id, sector_id, status_id, user_type_id, count(*) AS applications,
+         count(DISTINCT user_id) AS applicants, sum(total_shipping_amount) AS shipping, sum(actual_waiver_amount) AS waiver
+  FROM a GROUP BY CUBE (filing_quarter, application_type_id, sector_id, status_id, user_type_id)
+)
+SELECT dimensions, filing_quarter,
+       application_type_id, CASE WHEN dimensions LIKE '%application_type_id%' THEN coalesce(t.name, 'Not Specified') END,
+       sector_id, CASE WHEN dimensions LIKE '%sector_id%' THEN coalesce(s.name, 'Not Specified') END,
+       status_id, CASE WHEN dimensions LIKE '%status_id%' THEN coalesce(st.name, 'Not Specified') END,
+       user_type_id, CASE WHEN dimensions LIKE '%user_type_id%' THEN coalesce(ut.name, 'Not Specified') END,
+       applications, applicants, shipping, waiver
+FROM cubed LEFT JOIN lk_application_types t ON t.id = application_type_id LEFT JOIN lk_sectors s ON s.id = sector_id
+LEFT JOIN lk_status st ON st.id = status_id LEFT JOIN lk_user_types ut ON ut.id = user_type_id
+"""
+
+EXCESS_WAIVERS_SQL = """
+WITH units AS (
+  SELECT *, (actual_waiver_amount * 10000)::HUGEINT AS w, (total_shipping_amount * 10000)::HUGEINT AS s
+  FROM applications WHERE status_id = 5 AND actual_waiver_amount IS NOT NULL AND total_shipping_amount > 0
+),
+rated AS (
+  SELECT *, (sign(w) * ((2000000 * abs(w) + s) // (2 * s)))::DECIMAL(22,0) * 0.000001::DECIMAL(6,6) AS rate FROM units
+),
+limits AS (
+  SELECT sector_id, quantile_disc(rate, 0.75) + 3 * (quantile_disc(rate, 0.75) - quantile_disc(rate, 0.25)) AS rate_limit
+  FROM rated GROUP BY sector_id
+)
+SELECT r.id, r.user_id, r.sector_id, r.total_shipping_amount, r.actual_waiver_amount, r.rate, l.rate_limit
+FROM rated r JOIN limits l ON l.sector_id IS NOT DISTINCT FROM r.sector_id WHERE r.rate > l.rate_limit
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "ingest_applications": "SELECT * FROM applications",
     "ingest_users": "SELECT * FROM users",
@@ -736,4 +794,7 @@ REFERENCE_SQL: dict[str, str] = {
     "find_feed_gaps": FEED_GAPS_SQL,
     "export_rollup_changes": TOUCHED_ROLLUP_ROWS_SQL,
     "audit_stored_rollups": OUTDATED_ROLLUP_DAYS_SQL,
+    "applicant_retention": APPLICANT_RETENTION_SQL,
+    "build_dashboard_cube": DASHBOARD_CUBE_SQL,
+    "find_excess_waivers": EXCESS_WAIVERS_SQL,
 }

@@ -21,7 +21,7 @@ from dutyroll.operators.forecast import waiver_cost_forecast
 from dutyroll.operators import rollups
 from dutyroll.operators.rollups import APPLICATION_ROLLUPS, rollups_delta, signed
 from dutyroll.plans import analysis_jobs as aj
-from dutyroll.plans import ingest
+from dutyroll.plans import change_jobs, ingest
 from dutyroll.sources.readers import SchemaMismatch, conform, read_table
 from dutyroll.sources.schemas import APPLICATION_COLUMNS, APPLICATION_SCHEMA
 from dutyroll.sources.tables import SourceTables
@@ -117,6 +117,21 @@ def test_forecast_of_a_past_quarter(spark):
     assert row.forecast_waiver == pytest.approx(600, rel=0.01)
 
 
+def test_forecast_leaves_out_an_unfinished_quarter(spark):
+    """Filings that stop in the first month of a quarter say little about its cost."""
+    days = [dt.datetime(2023 + q // 4, q % 4 * 3 + 1 + month, 28) for q in range(5) for month in range(3)]
+    rows = [(day, 1, 5, Decimal(10)) for day in [*days, dt.datetime(2024, 4, 2)]]
+    filed = spark.createDataFrame(rows, "created_at timestamp_ntz, sector_id int, status_id int, actual_waiver_amount decimal(18,4)")
+    (row,) = waiver_cost_forecast(filed, spark.createDataFrame([(1, "Mining")], "id int, name string")).collect()
+    assert (row.forecast_quarter_start, row.quarters_observed) == (dt.date(2024, 4, 1), 5)
+    assert row.forecast_waiver == pytest.approx(30)
+
+
+def test_rerating_reads_applications_once(spark):
+    plan = change_jobs.rerate_propagation(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2 and plan.count("lk_sectors.parquet") == 1
+
+
 def test_backfill_scans_applications_once_and_prunes(spark):
     source = data_dir("sf0.01")
     tables = SourceTables(spark, source)

@@ -10,10 +10,11 @@ import pytest
 
 from compare import ORDERED, duckdb_over, same_rows
 from conftest import data_dir
-from dutyroll.plans import analysis_jobs, change_jobs, history_jobs, ingest, report_jobs, rollup_jobs, stream_jobs, upkeep_jobs
+from dutyroll.plans import (analysis_jobs, change_jobs, history_jobs, ingest, insight_jobs, report_jobs, rollup_jobs,
+                            stream_jobs, upkeep_jobs)
 from dutyroll.plans.reference_sql import REFERENCE_SQL
 
-MODULES = [ingest, rollup_jobs, change_jobs, report_jobs, analysis_jobs, stream_jobs, history_jobs, upkeep_jobs]
+MODULES = [ingest, rollup_jobs, change_jobs, report_jobs, analysis_jobs, stream_jobs, history_jobs, upkeep_jobs, insight_jobs]
 
 
 def job(name: str):
