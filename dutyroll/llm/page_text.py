@@ -41,6 +41,8 @@ VOID = set("area base col embed hr img input link meta param source track wbr br
 #: Elements that an opening tag of the same kind closes.
 CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 LABELS = (0, 1)
+#: Letters that names of the same kind have in common.
+BEGINNING = 7
 
 
 class Block(NamedTuple):
@@ -49,6 +51,19 @@ class Block(NamedTuple):
     link_characters: int
 
 
+def _names(attributes: str) -> Iterator[str]:
+    """Words of the class, id and role of an element, their beginnings, and pairs of neighbouring words.
+
+    Names in the plural or run together begin alike; pairs tell ``related-work`` from ``related-posts``.
+    """
+    for value in _CONTEXT.findall(attributes):
+        for name in value.strip("\"'").split():
+            words = [word.lower() for word in _NAME_WORDS.findall(name)]
+            yield from words
+            yield from (f"{word[:BEGINNING]}*" for word in words if len(word) >= BEGINNING)
+            yield from (f"{first}-{second}" for first, second in zip(words, words[1:]))
+
+
 def cut_blocks(page: str) -> list[Block]:
     """The leaf blocks of a page in order, without blank ones; broken and unclosed markup is tolerated."""
     blocks: list[Block] = []
@@ -87,8 +102,7 @@ def cut_blocks(page: str) -> list[Block]:
         elif tag not in VOID:
             if tag in CLOSED_BY_NEXT and depth is not None and depth == len(open_tags) - 1:
                 del open_tags[depth:]
-            names = [word.lower() for value in _CONTEXT.findall(match["attributes"]) for word in _NAME_WORDS.findall(value)]
-            open_tags.append((tag, (f"<{tag}>", *names)))
+            open_tags.append((tag, (f"<{tag}>", *_names(match["attributes"]))))
     pieces.append(page[at:])
     finish()
     return blocks

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
 import pytest
 from conftest import data_dir
@@ -12,10 +13,15 @@ from pyspark.sql import functions as F
 from dutyroll.llm.components import connect
 from dutyroll.llm.fingerprints import add_fingerprints, add_likeness
 from dutyroll.llm.page_labels import labelled_pages
-from dutyroll.llm.page_text import cut_blocks, extract_pages, fit_page_model, label_blocks, main_text
+from dutyroll.llm.page_text import block_features, cut_blocks, extract_pages, fit_page_model, label_blocks, main_text
 from dutyroll.llm.shingle_join import group_similar
 
 
+@pytest.fixture(scope="module")
+def page_model():
+    return fit_page_model(labelled_pages())
+
+
 def brute_groups(rows, words, percent):
     sets = {}
     for key, text in rows:
@@ -94,3 +100,31 @@ def test_articles_of_the_page_table(spark):
 def test_formulas_stay_in_their_paragraph():
     page = "<p>Let <math><mrow><mi>x</mi><mo>=</mo><msup><mn>3</mn><mi>k</mi></msup></mrow></math> be odd.</p><p>Next</p>"
     assert [b.text for b in cut_blocks(page)] == ["Let x=3k be odd.", "Next"]
+
+
+SENTENCES = "This says something of use to those who read it. And it goes on for a while, as texts do."
+
+
+@pytest.mark.parametrize("page, blocks", [
+    ('<article><p>{}</p><section class="related-theorems"><p>{}</p></section><p>{}</p></article>', 3),
+    ('<article><p>{}</p><div class="ad-hoc-rules"><p>{}</p></div><p>{}</p></article>', 3),
+    ('<main><p>{}</p><div class="commentary-on-law"><p>{}</p></div></main>', 2),
+    ('<article><p>{}</p><p>{}</p></article><ol class="commentlist"><li><p>{}</p></li><li><p>{}</p></li></ol>', 2),
+    ('<main><p>{}</p><p>{}</p></main><section class="reader-comments"><div><p>{}</p></div></section>', 2),
+])
+def test_names_that_training_never_saw(page_model, page, blocks):
+    assert not any(name in str(labelled_pages()) for name in re.findall('class="([^"]*)"', page))
+    assert main_text(f"<html><body>{page.replace('{}', SENTENCES)}</body></html>", page_model) == "\n\n".join([SENTENCES] * blocks)
+
+
+def test_labels_are_the_likeliest_of_all_sequences(page_model):
+    for page, _ in labelled_pages(60, seed=3):
+        blocks = cut_blocks(page)[:9]
+        scores = [sum(page_model.weights.get(f, 0.0) for f in block_features(b)) for b in blocks]
+
+        def likelihood(labels):
+            return sum(label * score for label, score in zip(labels, scores)) + sum(
+                page_model.moves[a][b] for a, b in zip(labels, labels[1:]))
+
+        best = max(product((0, 1), repeat=len(blocks)), key=likelihood)
+        assert likelihood(label_blocks(blocks, page_model)) == pytest.approx(likelihood(best))
