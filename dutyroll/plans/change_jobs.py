@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dutyroll.functions.calendar import day_of
@@ -31,7 +32,7 @@ from dutyroll.operators.rollups import (
     spec_state,
     with_user_types_of_all,
 )
-from dutyroll.plans.context import start_run
+from dutyroll.plans.context import Run, start_run
 from dutyroll.plans.ingest import check_columns_of_files, check_unique_key
 from dutyroll.plans.maintain import RollupMaintainer, source_delta
 from dutyroll.plans.report_jobs import write_figures
@@ -107,43 +108,72 @@ BATCH_MEASURES = [
 ]
 
 
-def apply_changes_in_batches(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Approved totals after each day-batch of the feed, replayed onto the snapshot.
+def _group_days(days: list[Row], most: int) -> list[list[Row]]:
+    """Runs of consecutive days with at most ``most`` changes together; a larger day stands alone."""
+    groups: list[list[Row]] = [[]]
+    for day in days:
+        if groups[-1] and sum(d.changes for d in groups[-1]) + day.changes > most:
+            groups.append([])
+        groups[-1].append(day)
+    return groups
 
-    Batches are the calendar days of ``changed_at``.  A run goes on from the
-    first day whose changes differ from those that earlier runs applied, so new
-    days are added and a late change reopens its own day.  All open days are
-    computed in one pass (see :mod:`dutyroll.operators.replay`).  The rows that
-    each day replaced are stored with their day, beside the totals after it.
-    """
-    run = start_run(spark, source_dir, "apply_changes_in_batches", root)
+
+def _apply_days(run: Run, changes: DataFrame, days: list[Row], kept: DataFrame | None) -> DataFrame:
+    """Replay ``days`` onto the facts after the ``kept`` days, commit them and return the totals of all days so far."""
+    dates = [day["_period"] for day in days]
+    first, last = min(dates, default=datetime.date.max), max(dates, default=datetime.date.max)
+    in_days = F.col("_period") >= F.lit(first)
     snapshot = run.tables.applications
-    changes = ch.valid_rows(run.tables.application_changes).withColumn("_period", day_of("changed_at"))
-    # Tells whether a day has the same changes as before; the remainder keeps the sum in range.
-    marks = changes.groupBy("_period").agg(F.sum(F.xxhash64("seq") % (1 << 31)).alias("mark"))
-    kept = None
-    if run.store.exists("batch_totals"):
-        stored = run.store.read("batch_totals")
-        both = marks.join(stored.select("_period", F.col("mark").alias("applied")), "_period", "full_outer")
-        first = both.where(~F.col("mark").eqNullSafe(F.col("applied"))).agg(F.min("_period")).first()[0]
-        if first is None:
-            return from_parts(stored.drop("mark"), BATCH_MEASURES, "batch_date")
-        is_open = F.col("_period") >= F.lit(first)
-        kept = stored.where(~is_open)
-        changes = changes.join(changes.where(is_open).select("id").distinct(), "id", "left_semi")
-        marks = marks.where(is_open)
+    changes = changes.where(F.coalesce(F.col("_period") <= F.lit(last), F.lit(True)))
+    if kept is not None:
+        changes = changes.join(changes.where(in_days).select("id").distinct(), "id", "left_semi")
     steps = replay_steps(snapshot, changes.drop("_period", "id"), APPLICATION_COLUMNS, day_of("changed_at"))
     if kept is not None:
-        steps = steps.where(is_open)
+        steps = steps.where(in_days)
     version = run.store.replace("batch_rows", steps.withColumnRenamed("_period", "batch_date"))
     steps = run.store.read("batch_rows", version).withColumnRenamed("batch_date", "_period")
-    if kept is None or kept.isEmpty():
+    if kept is None:
         base = total_parts(snapshot, APPLICATION_COLUMNS, BATCH_MEASURES)
     else:
         base = kept.agg(F.max_by(F.struct(*kept.columns), "_period").alias("last")).select("last.*")
+    marks = run.spark.createDataFrame([(day["_period"], day.mark) for day in days], "_period date, mark long")
     totals = running_parts(base, steps, marks.select("_period"), BATCH_MEASURES).join(marks, "_period")
     run.store.replace("batch_totals", totals if kept is None else kept.unionByName(totals), {"position": "feed"})
-    return from_parts(run.store.read("batch_totals"), BATCH_MEASURES, "batch_date")
+    return run.store.read("batch_totals")
+
+
+def apply_changes_in_batches(spark: SparkSession, source_dir: str, root: str | None = None,
+                             changes_at_once: int = 500_000_000) -> DataFrame:
+    """Approved totals after each day-batch of the feed, replayed onto the snapshot.
+
+    Batches are the calendar days of ``changed_at``.  They are committed in order,
+    and a run goes on from the first day whose changes differ from those that
+    earlier runs committed: a stopped run is resumed, new days are added, and a late
+    change reopens its own day.  Each pass (see :mod:`dutyroll.operators.replay`)
+    reads the feed and commits as many days as hold ``changes_at_once`` changes
+    together, one day at least, so a stopped run has no more than that to repeat.
+    The rows that each day replaced are stored with their day, beside the totals after it.
+    """
+    run = start_run(spark, source_dir, "apply_changes_in_batches", root)
+    changes = ch.valid_rows(run.tables.application_changes).withColumn("_period", day_of("changed_at"))
+    # The mark tells whether a day has the same changes as before; the remainder keeps the sum in range.
+    days = changes.where("_period IS NOT NULL").groupBy("_period").agg(
+        F.sum(F.xxhash64("seq") % (1 << 31)).alias("mark"), F.count("*").alias("changes")).orderBy("_period").collect()
+    kept = None
+    if run.store.exists("batch_totals"):
+        stored = run.store.read("batch_totals")
+        marks = {day["_period"]: day.mark for day in days}
+        applied = {day["_period"]: day.mark for day in stored.select("_period", "mark").collect()}
+        differing = [day for day in marks.keys() | applied.keys() if marks.get(day) != applied.get(day)]
+        if not differing:
+            return from_parts(stored, BATCH_MEASURES, "batch_date")
+        first = min(differing)
+        days = [day for day in days if day["_period"] >= first]
+        if min(applied, default=first) < first:
+            kept = stored.where(F.col("_period") < F.lit(first))
+    for group in _group_days(days, changes_at_once):
+        kept = _apply_days(run, changes, group, kept)
+    return from_parts(kept, BATCH_MEASURES, "batch_date")
 
 
 def waiver_backlog_ageing(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,11 +10,13 @@ from decimal import Decimal
 import pytest
 from compare import same_rows
 from conftest import data_dir
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from dutyroll.plans import change_jobs, ingest, ledger, report_jobs, rollup_jobs, stream_jobs, upkeep_jobs
 from dutyroll.plans.context import start_run
 from dutyroll.plans.maintain import RollupMaintainer, SnapshotChanged
+from dutyroll.plans.store import TableStore
 from dutyroll.sources import files as files_module
 from dutyroll.sources.readers import SchemaMismatch
 
@@ -193,3 +195,31 @@ def test_batches_go_on_from_the_last_day(spark, scratch):
     assert same_rows(totals, change_jobs.apply_changes_in_batches(spark, origin).collect())[0]
     assert same_rows(totals, change_jobs.apply_changes_in_batches(spark, folder).collect())[0]
     assert store.committed_versions("batch_totals") == [0, 1, 2]
+
+
+def test_stopped_batches_are_resumed(spark, scratch, monkeypatch):
+    source, root = data_dir("sf0.001"), os.path.join(scratch, f"batches-{uuid.uuid4().hex[:8]}")
+    apply_days, passes = change_jobs._apply_days, []
+
+    def stop_at_third(run, changes, days, kept):
+        if len(passes) == 2:
+            raise InterruptedError
+        passes.append(days)
+        return apply_days(run, changes, days, kept)
+
+    monkeypatch.setattr(change_jobs, "_apply_days", stop_at_third)
+    with pytest.raises(InterruptedError):
+        change_jobs.apply_changes_in_batches(spark, source, root, changes_at_once=250)
+    monkeypatch.setattr(change_jobs, "_apply_days", apply_days)
+    store = TableStore(spark, root)
+    committed = {row[0] for row in store.read("batch_totals").select("_period").collect()}
+    assert committed == {day["_period"] for days in passes for day in days}
+    totals = change_jobs.apply_changes_in_batches(spark, source, root).collect()
+    assert same_rows(totals, change_jobs.apply_changes_in_batches(spark, source, f"{root}-whole").collect())[0]
+    # The second run took up the first day that was not committed.
+    assert store.read("batch_rows").agg(F.min("batch_date")).first()[0] > max(committed)
+
+
+def test_each_large_day_is_committed_alone():
+    days = [Row(_period=i, changes=n) for i, n in enumerate([5, 4, 2, 30, 1, 9])]
+    assert [[d.changes for d in group] for group in change_jobs._group_days(days, 10)] == [[5, 4], [2], [30], [1, 9]]
