@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dutyroll.llm.components import connect
@@ -189,11 +189,12 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     return (entries.join(leaders.where("leader < last"), "entry").select("leader", "set_key").distinct())
 
 
-def link_sets(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
+def link_sets(keys: np.ndarray, sets: list[np.ndarray], percent: int, guests: np.ndarray | None = None) -> np.ndarray:
     """The smallest key that each set is linked to within this group, directly or through others.
 
     After the first set is compared with all, only sets outside the largest class
-    need to be: pairs inside one class are linked already.
+    need to be: pairs inside one class are linked already.  If places of ``guests``
+    are given, only they are compared with all.
     """
     sizes = np.array([len(s) for s in sets])
     offsets = np.concatenate([[0], np.cumsum(sizes)])[:-1]
@@ -207,37 +208,88 @@ def link_sets(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndar
         linked = np.unique(root[100 * both >= percent * (sizes + sizes[i] - both)])
         root[np.isin(root, linked)] = linked[0]
 
-    compare(0)
-    largest = np.bincount(root).argmax()
-    for i in np.flatnonzero(root != largest):
+    if guests is None:
+        compare(0)
+        guests = np.flatnonzero(root != np.bincount(root).argmax())
+    for i in guests:
         compare(i)
     least = np.full(len(sets), np.iinfo(np.int64).max)
     np.minimum.at(least, root, keys)
     return least[root]
 
 
-def _links(sets: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
-    """``set_key, other``: links that connect all similar sets.
+def _count_blocks(members: DataFrame, sizes: DataFrame, name: str) -> DataFrame:
+    """``leader`` and how many blocks of shingles its ``members`` fill."""
+    return members.join(sizes, "set_key").groupBy("leader").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias(name))
+
+
+def _block(number: str) -> Column:
+    return F.pmod(F.xxhash64("set_key"), F.col(number)).cast("int")
+
+
+def _all_blocks(number: str) -> Column:
+    return F.sequence(F.lit(0), F.col(number) - 1)
 
-    A group that is too large for one task is dealt into blocks, and every two
-    blocks meet in a task.
+
+def compare_in_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """``leader, set_key, other, apart``: links within each block of a group.
+
+    The leader is in every block, so all sets linked to it are linked to each
+    other.  ``apart`` marks the rest of a group of several blocks.
     """
-    members = candidates.join(sets, "set_key")
-    blocks = (candidates.join(sets.select("set_key", "n_shingles"), "set_key").groupBy("leader")
-              .agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    dealt = (members.join(blocks, "leader").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     "set_key", "shingles"))
+    homes = F.when(F.col("set_key") == F.col("leader"), _all_blocks("blocks")).otherwise(F.array(_block("blocks")))
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("set_key")
         keys = group["set_key"].to_numpy()
         others = link_sets(keys, [np.frombuffer(value, np.uint64) for value in group["shingles"]], percent)
+        apart = (group["blocks"].to_numpy() > 1) & (others != group["leader"].to_numpy())
+        found = pd.DataFrame({"leader": group["leader"].to_numpy(), "set_key": keys, "other": others, "apart": apart})
+        return found[(others != keys) | apart]
+
+    return members.withColumn("block", F.explode(homes)).groupBy("leader", "block").applyInPandas(
+        link, "leader long, set_key long, other long, apart boolean")
+
+
+def compare_guests(guests: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """``set_key, other``: links between ``guests`` and all ``members`` of their groups.
+
+    Guests are dealt into parts, and every part meets every block.
+    """
+    columns = ["leader", "block", "part", "set_key", "shingles", "guest"]
+    meeting = (guests.withColumn("part", _block("parts")).withColumn("block", F.explode(_all_blocks("blocks")))
+               .withColumn("guest", F.lit(True)).select(columns)
+               .unionByName(members.withColumn("block", _block("blocks")).withColumn("part", F.explode(_all_blocks("parts")))
+                            .withColumn("guest", F.lit(False)).select(columns)))
+
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        keys = group["set_key"].to_numpy()
+        others = link_sets(keys, [np.frombuffer(value, np.uint64) for value in group["shingles"]], percent,
+                           np.flatnonzero(group["guest"]))
         return pd.DataFrame({"set_key": keys, "other": others})[others != keys]
 
-    return dealt.groupBy("leader", "low", "high").applyInPandas(link, "set_key long, other long").distinct()
+    return meeting.groupBy("leader", "block", "part").applyInPandas(link, "set_key long, other long")
+
+
+def _links(sets: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """``set_key, other``: links that connect all similar sets.
+
+    A group that is too large for one task is dealt into blocks.  Near copies of its
+    leader are settled there; only sets that are no such copies go on to meet
+    the other blocks, so the work for a large group of copies grows with its size.
+    """
+    sizes = sets.select("set_key", "n_shingles")
+    members = (candidates.join(sets.select("set_key", "shingles"), "set_key")
+               .join(_count_blocks(candidates, sizes, "blocks"), "leader"))
+    found = compare_in_blocks(members, percent).checkpoint()
+    links = found.where("other != set_key").select("set_key", "other")
+    apart = found.where("apart").select("leader", "set_key")
+    if not apart.isEmpty():
+        members = members.join(_count_blocks(apart, sizes, "parts"), "leader")
+        guests = members.join(apart, ["leader", "set_key"], "left_semi")
+        links = links.unionByName(compare_guests(guests, members, percent))
+    return links.distinct()
 
 
 def group_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -8,8 +8,10 @@ from itertools import product
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dutyroll.llm import shingle_join
 from dutyroll.llm.components import connect
 from dutyroll.llm.fingerprints import add_fingerprints, add_likeness
 from dutyroll.llm.page_labels import labelled_pages
@@ -55,6 +57,34 @@ def test_groups_match_brute_force(spark, words, percent):
     assert {tuple(r) for r in found} == brute_groups(rows, words, percent) and len(found) == len(rows)
 
 
+def test_work_for_a_large_group_grows_with_its_size(spark, monkeypatch):
+    draw = random.Random(8)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(120):
+        copy = list(base)
+        # A few texts are too far from the base to be linked to it directly.
+        for place in draw.sample(range(60), 3 if i % 40 == 7 else i % 2):
+            copy[place] = f"x{draw.randrange(5)}"
+        texts.append(" ".join(copy))
+    rows = list(enumerate(texts))
+    sent = []
+
+    def counted(compare):
+        def run(*args):
+            sent.append([frame.count() for frame in args if isinstance(frame, DataFrame)])
+            return compare(*args)
+        return run
+
+    monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", 600)
+    for name in ("compare_in_blocks", "compare_guests"):
+        monkeypatch.setattr(shingle_join, name, counted(getattr(shingle_join, name)))
+    found = group_similar(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert {tuple(r) for r in found} == brute_groups(rows, 5, 80)
+    (members,), (guests, hosts) = sent
+    assert 0 < guests < members / 4 and hosts <= members
+
+
 def test_no_documents(spark):
     assert group_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
