@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 8
-#: Rates that a group's limit is set for, each with the least limit it can have.
-RATES = {"symbol_rate": 0.05, "duplicate_line_rate": 0.5, "repeat_rate": 0.25, "word_length": 15.0}
+#: Rates that a group's limit is set for, each with the least limit it can have.  Those that are zero in
+#: most texts need one, or a single symbol or repeated line would fail a text.
+RATES = {"symbol_rate": 0.05, "duplicate_line_rate": 0.5, "repeat_rate": 0.25, "word_length": 0.0}
 SPREADS = 6.0
+#: The least spread of a rate as a share of its upper quartile, for groups whose texts are all alike.
+LEAST_SPREAD = 0.05
 #: Documents that a group borrows at most from its source, from its language and from the whole, each.
 BORROWED = 20
 #: Evenly spaced quantiles that stand for the values in a sketch.
@@ -93,7 +96,8 @@ def _upper_limit(values: Column, least: float) -> Column:
             return F.struct(s["total"].alias("total"), reached.alias("sum"), first(s["low"], 0.25).alias("low"),
                             first(s["high"], 0.75).alias("high"))
 
-        return F.aggregate(ordered, start, step, lambda s: s["high"] + SPREADS * (s["high"] - s["low"]))
+        return F.aggregate(ordered, start, step, lambda s: s["high"] + SPREADS * F.greatest(
+            s["high"] - s["low"], LEAST_SPREAD * s["high"]))
 
     return F.greatest(_bind(F.sort_array(values), quartiles), F.lit(least))
 
