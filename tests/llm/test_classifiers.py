@@ -89,3 +89,38 @@ def test_every_text_is_found_in_the_dictionary():
     sizes = [size(passages[number]) for number in (0, 1, 10, 100, 1000, 3000, 6000, 9000, -1)]
     unseen = size(" ".join(choice.choices(vocabulary, k=60)).encode()[40:290])
     assert max(sizes) < unseen / 2 and sum(sizes) / len(sizes) < unseen / 4
+
+
+def test_weights_match_the_plain_formulas():
+    """Follow the regularised leader, one coordinate of one text at a time."""
+    import math
+    from collections import Counter
+
+    import numpy as np
+
+    draw = random.Random(4)
+    rows = [sorted(draw.sample(range(40), draw.randint(0, 12))) for _ in range(150)]
+    labels = [int(3 in row or draw.random() < 0.1) for row in rows]
+    seen = Counter(feature for row in rows for feature in row)
+    pull, squares = Counter(), Counter()
+    prior = math.log((sum(labels) + 1) / (len(labels) - sum(labels) + 9))
+
+    def weight(feature):
+        z = pull[feature]
+        if abs(z) <= toxicity.L1:
+            return 0.0
+        rate = (toxicity.SMOOTHING + math.sqrt(squares[feature])) / toxicity.RATE
+        return (math.copysign(toxicity.L1, z) - z) / (rate + toxicity.L2)
+
+    for _ in range(toxicity.EPOCHS):
+        for row, label in zip(rows, labels):
+            row = [f for f in row if seen[f] >= toxicity.MIN_TEXTS]
+            weights = {f: weight(f) for f in row}
+            error = 1 / (1 + math.exp(-(sum(weights.values()) + prior))) - label
+            for f in row:
+                step = (math.sqrt(squares[f] + error ** 2) - math.sqrt(squares[f])) / toxicity.RATE
+                pull[f] += error - step * weights[f]
+                squares[f] += error ** 2
+    model = toxicity.fit_toxicity_model([np.array(row, np.int32) for row in rows], labels)
+    found = dict(zip(model.features.tolist(), model.weights.tolist()))
+    assert found == pytest.approx({f: weight(f) for f in seen if weight(f)}, abs=1e-5) and found[3] > 1

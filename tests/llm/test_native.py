@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -95,3 +97,38 @@ def test_targets_share_the_excess(spark):
     got = {r.source_size: r.target for r in mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert got == {1000: 1100 - 30 - 270, 10: 30, 90: 270, 0: 0}
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_sampled_documents_match_a_plain_sort(spark):
+    """Pareto order by a sort of each source; one copy per source may then change to close the gap."""
+    draw = random.Random(6)
+    rows = [(i, "w " * draw.randint(1, 90), draw.choice("aaaaaabc")) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    hashes = {r[0]: r[1] for r in docs.select("doc_id", F.xxhash64("doc_id", F.lit(0))).collect()}
+    sources = defaultdict(list)
+    for row in mix_sources(docs).collect():
+        sources[row.source_size].append(row)
+    assert len(sources) == 3
+    for size, members in sources.items():
+        share = min(members[0].target / size, 3)
+        whole, chance = divmod(share, 1)
+        rest = members[0].target - whole * size
+        uniform = {m.doc_id: (hashes[m.doc_id] % (1 << 52) + 0.5) / (1 << 52) for m in members}
+        odds = {key: u / (1 - u) / (chance / (1 - chance)) if chance else 0 for key, u in uniform.items()}
+        wanted, used = {}, 0
+        for member in sorted(members, key=lambda m: odds[m.doc_id]):
+            used += member.size
+            wanted[member.doc_id] = whole + (chance > 0 and used - member.size / 2 <= rest)
+        assert sum(wanted[m.doc_id] != m.copies for m in members) <= 1
+
+
+def test_limits_match_exact_quantiles(spark):
+    """One source, so that all levels agree; word length has no least limit and decides alone."""
+    draw = random.Random(7)
+    lengths = [min(60, int(draw.paretovariate(4) * 5)) for _ in range(190)]
+    rows = [(i, " ".join(f"{word:0{length}d}" for word in range(25)), "s", "en") for i, length in enumerate(lengths)]
+    kept = {r.doc_id: r.kept for r in apply_quality_rules(
+        spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")).collect()}
+    low, high = np.quantile([max(2, n) for n in lengths], [0.25, 0.75], method="inverted_cdf")
+    limit = high + 6 * max(high - low, 0.05 * high)
+    assert kept == {i: max(2, n) <= limit for i, n in enumerate(lengths)} and len(set(kept.values())) == 2

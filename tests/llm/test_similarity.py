@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dutyroll.llm import shingle_join
 from dutyroll.llm.components import connect
-from dutyroll.llm.fingerprints import add_fingerprints, add_likeness
+from dutyroll.llm.fingerprints import add_fingerprints, add_likeness, phrase_set
 from dutyroll.llm.page_labels import labelled_pages
 from dutyroll.llm.page_text import block_features, cut_blocks, extract_pages, fit_page_model, label_blocks, main_text
 from dutyroll.llm.shingle_join import group_similar
@@ -105,6 +105,36 @@ def test_fingerprints(spark):
     assert near[1] == near[4] == 1 and 0.2 < near[2] < 0.6 and near[3] < 0.15 and near[5] < 0.1
 
 
+def plain_phrases(words):
+    """Phrases as tuples of words: the longest one known so far and one more word."""
+    phrases, at = set(), 0
+    while at < len(words):
+        end = at + 1
+        while end < len(words) and tuple(words[at:end]) in phrases:
+            end += 1
+        phrases.add(tuple(words[at:end]))
+        at = end
+    return phrases
+
+
+def test_phrases_and_likeness_match_brute_force(spark):
+    draw = random.Random(5)
+    rows = []
+    for number in range(40):
+        own = [draw.randrange(1, 400) for _ in range(draw.choice([0, 1, 30, 900, 2500]))]
+        other = own[:int(len(own) * draw.random())] + [draw.randrange(1, 400) for _ in range(300)]
+        assert len(phrase_set(own)) == len(plain_phrases(own))
+        rows.append((number, own, other))
+    texts = [(number, *(" ".join(f"w{word}" for word in words) for words in pair)) for number, *pair in rows]
+    prints = add_fingerprints(spark.createDataFrame(texts, "id long, a string, b string"), {"a": "x", "b": "y"})
+    near = {r.id: r.near for r in add_likeness(prints, {"near": ("x", "y")}).collect()}
+    errors = []
+    for number, own, other in rows:
+        a, b = plain_phrases(own), plain_phrases(other)
+        errors.append(abs(near[number] - len(a & b) / len(a | b)))
+    assert max(errors) < 0.2 and sum(errors) / len(errors) < 0.05
+
+
 def test_unseen_pages():
     model = fit_page_model(labelled_pages())
     for page, labels in labelled_pages(100, seed=99):
