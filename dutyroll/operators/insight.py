@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dutyroll.functions.labels import with_label
-from dutyroll.operators.rollups import APPROVED_STATUS, with_user_types
+from dutyroll.operators.rollups import APPROVED_STATUS, with_user_types, with_user_types_of_all
+from dutyroll.operators.spread import spread_by
 from dutyroll.sources.schemas import MONEY_SUM
 
 
@@ -50,33 +51,54 @@ CUBE_DIMENSIONS = {
     "user_type_id": ("user_type", "user_category"),
 }
 
+#: Applications among which one task finds the distinct combinations of user and dimensions.
+FILINGS_PER_TASK = 1_000_000
+#: Such combinations that one task multiplies by all subsets of the dimensions.
+CUBE_ROWS_PER_TASK = 50_000
+
+
+def _in_subset(name: str) -> Column:
+    """Whether the dimension is in ``subset``, a number with one bit for each dimension."""
+    return F.col("subset").bitwiseAND(1 << list(CUBE_DIMENSIONS).index(name)) != 0
+
+
+def _for_all_subsets(rows: DataFrame) -> DataFrame:
+    """Each row once for every subset of the dimensions, with NULL in those outside it."""
+    repeated = rows.withColumn("subset", F.explode(F.array(*[F.lit(n) for n in range(1 << len(CUBE_DIMENSIONS))])))
+    return repeated.withColumns({name: F.when(_in_subset(name), F.col(name)) for name in CUBE_DIMENSIONS})
+
 
 def dashboard_cube(applications: DataFrame, users: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Totals for every combination of the dimensions, with all subtotals.
 
-    Applications are first summed up per user and combination, so a user with many of
-    them is a few rows, both for the join with ``users`` and for the distinct count.
+    Counts and amounts add up, so their subtotals come from the totals of the full combinations.
+    Applicants don't: a user's combinations are brought together in one task, which finds
+    the distinct ones of each subset and passes on only their numbers.
     """
-    filed = ["filing_quarter", "application_type_id", "sector_id", "status_id"]
-
-    def amounts(*names: str) -> list[Column]:
-        return [F.sum(name).cast(MONEY_SUM).alias(alias) for name, alias in zip(names, ("shipping_value", "waiver_value"))]
-
-    per_user = applications.withColumn("filing_quarter", F.to_date(F.date_trunc("quarter", "created_at"))).groupBy(
-        *filed, "user_id").agg(F.count(F.lit(1)).alias("n"), *amounts("total_shipping_amount", "actual_waiver_amount"))
     names = list(CUBE_DIMENSIONS)
-    cube = with_user_types(per_user, users).cube(*names).agg(
-        F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in names]).alias("dimensions"),
-        F.sum("n").alias("applications"), F.count_distinct("user_id").alias("applicants"),
-        *amounts("shipping_value", "waiver_value"))
-    columns = ["dimensions"]
+    filed = applications.withColumn("filing_quarter", F.to_date(F.date_trunc("quarter", "created_at")))
+    sums = {"shipping_value": "total_shipping_amount", "waiver_value": "actual_waiver_amount"}
+    totals = with_user_types_of_all(filed, users).groupBy(*names).agg(
+        F.count(F.lit(1)).alias("applications"), *[F.sum(amount).cast(MONEY_SUM).alias(name) for name, amount in sums.items()])
+
+    count = applications.count()
+    keys = ["user_id", *[name for name in names if name != "user_type_id"]]
+    combinations = spread_by(filed.where("user_id IS NOT NULL").select(*keys), keys, count, FILINGS_PER_TASK).distinct()
+    by_user = spread_by(with_user_types(combinations, users), ["user_id"], count, CUBE_ROWS_PER_TASK)
+    applicants = _for_all_subsets(by_user).select("subset", *names, "user_id").distinct().groupBy("subset", *names).agg(
+        F.count(F.lit(1)).alias("applicants"))
+
+    cube = _for_all_subsets(totals).withColumn("applicants", F.lit(0)).unionByName(
+        applicants, allowMissingColumns=True).groupBy("subset", *names).agg(
+        F.sum("applications").alias("applications"), F.sum("applicants").alias("applicants"),
+        *[F.sum(name).cast(MONEY_SUM).alias(name) for name in sums])
+    columns = [F.concat_ws(",", *[F.when(_in_subset(name), name) for name in names]).alias("dimensions")]
     for name, labelled in CUBE_DIMENSIONS.items():
-        columns.append(name)
+        columns.append(F.col(name))
         if labelled:
             lookup, label = labelled
-            inside = F.array_contains(F.split("dimensions", ","), name)
-            cube = with_label(cube, name, lookups[lookup], label).withColumn(label, F.when(inside, F.col(label)))
-            columns.append(label)
+            cube = with_label(cube, name, lookups[lookup], label).withColumn(label, F.when(_in_subset(name), F.col(label)))
+            columns.append(F.col(label))
     return cube.select(*columns, "applications", "applicants", "shipping_value", "waiver_value")
 
 
