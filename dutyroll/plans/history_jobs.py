@@ -9,6 +9,7 @@ from dutyroll.functions.durations import minutes_since
 from dutyroll.functions.labels import with_label
 from dutyroll.operators import changes as ch
 from dutyroll.operators.rollups import APPROVED_STATUS
+from dutyroll.operators.spread import spread_by
 from dutyroll.plans.context import start_run
 from dutyroll.sources.schemas import APPLICATION_COLUMNS, MONEY_SUM, USER_COLUMNS
 from dutyroll.sources.tables import SourceTables
@@ -75,6 +76,10 @@ def _quarter(time: str) -> Column:
     return F.to_date(F.date_trunc("quarter", F.col(time)))
 
 
+#: Entries of the lines of applications that one task sorts.
+ENTRIES_PER_TASK = 1_000_000
+
+
 def time_in_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """How long applications stay in each status, by the quarter in which they entered it.
 
@@ -92,10 +97,12 @@ def time_in_status(spark: SparkSession, source_dir: str) -> DataFrame:
         "id", F.lit(2).alias("part"), F.col("seq").alias("place"),
         F.when(F.col("op") != "D", F.col("after.status_id")).alias("status_id"),
         F.col("changed_at").alias("entered"), (F.col("op") == "D").alias("deleted"))
+    count = sum(tables.read(name).count() for name in ("application_status_log", "applications", "application_changes"))
     in_order = Window.partitionBy("id").orderBy("part", "place")
-    known = F.max("part").over(Window.partitionBy("id")) > 0
+    # All windows have one order, so the entries are sorted once.
+    known = F.max("part").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) > 0
     entries = (
-        logged.unionByName(filed).unionByName(changed)
+        spread_by(logged.unionByName(filed).unionByName(changed), ["id"], count, ENTRIES_PER_TASK)
         .withColumn("known", known).where("known AND (deleted OR status_id IS NOT NULL)")
         # A change that was delivered twice repeats its own status or deletion.
         .withColumn("last", F.lag(F.struct("status_id", "deleted")).over(in_order))
